@@ -39,7 +39,7 @@ def align_predictions(scores: DataFrame, loan_returns: DataFrame) -> DataFrame:
     per id). Scores are hash partitioned by id once; the latest-score window,
     the completeness count and the join to the loans then reuse it.
     """
-    n_models = scores.select(F.countDistinct("model")).scalar()
+    n_models = scores.select(F.countDistinct("model")).first()[0]
     by_id = scores.select("model", "id", "prob", "scored_at").repartition("id")
     w_latest = Window.partitionBy("id", "model").orderBy(F.col("scored_at").desc())
     latest = by_id.withColumn("_rn", F.row_number().over(w_latest)).filter(F.col("_rn") == 1)

@@ -8,12 +8,19 @@ then sorted within each partition. A per-partition position comes from
 ``monotonically_increasing_id`` (partition index in the upper bits), and a
 small table of per-``(partition, group)`` counts turns it into a global rank
 within the group. The count table has at most ``partitions + groups`` rows.
+
+Spark seeds the range partitioner's sampling with the RDD id, so two
+evaluations of the same range exchange may cut at different boundaries. The
+sorted, range-partitioned frame is therefore persisted, and both the counts and
+the positions are read from that one materialization; a lost block is rebuilt
+from the same shuffle output, so it keeps its rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -40,6 +47,7 @@ def exact_rank(df: DataFrame, order: Sequence[str | Column], groups: Sequence[st
         .sortWithinPartitions(*keys)
         .withColumn(_POS, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_POS), 33))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     extra = [F.count(count_non_null).alias("_seg_valid")] if count_non_null else []
     segments = tagged.groupBy(_PART, *groups).agg(

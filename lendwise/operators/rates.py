@@ -173,6 +173,7 @@ def rate_spread(loans: DataFrame, rate_col: str = "int_rate", rf_col: str = "ris
                 out_col: str = "int_rate_spread") -> DataFrame:
     """``int_rate - risk_free_rate``; the rate is first divided by 100 when its
     mean over all rows exceeds 1 (i.e. it is in percent)."""
-    mean_rate = loans.select(F.avg(rate_col)).scalar()
-    r = F.when(mean_rate > 1, F.col(rate_col) / 100.0).otherwise(F.col(rate_col))
+    mean_rate = loans.select(F.avg(rate_col)).first()[0]
+    in_percent = mean_rate is not None and mean_rate > 1
+    r = F.col(rate_col) / 100.0 if in_percent else F.col(rate_col)
     return loans.withColumn(out_col, r - F.col(rf_col))

@@ -10,7 +10,7 @@ from lendwise.functions.parsing import parse_month, parse_percent, parse_term
 from lendwise.operators import rates, returns
 from lendwise.operators.portfolio import return_profile
 from lendwise.operators.snapshots import latest_loans
-from lendwise.session import new_run_dir
+from lendwise.session import cut_lineage, new_run_dir
 from lendwise.sources.tables import IRR_CACHE, RATE_OBSERVATIONS, read_loans, read_table
 
 IRR_INPUTS = ["loan_status", "issue_d", "last_pymnt_d", "funded_amnt", "installment", "total_pymnt"]
@@ -114,9 +114,10 @@ def loan_returns(spark: SparkSession, folder: str) -> DataFrame:
         "id", "actual_irr", "risk_free_rate",
         F.coalesce(F.col("loan_amnt"), F.col("funded_amnt")).alias("amount"),
     )
-    # Persisted: the IRR fold is the costly expression, and consumers filter
-    # on it; reading the stored rows keeps those filters from re-running it.
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    # Checkpointed: the IRR fold is the costly expression, and consumers
+    # filter on it; reading the stored rows keeps those filters from re-running
+    # it and keeps later plans small.
+    return cut_lineage(out)
 
 
 def return_profile_job(spark: SparkSession, folder: str) -> DataFrame:
