@@ -81,11 +81,16 @@ def drop_leakage_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def latest_loan_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per loan id, written as the loan table and read back."""
+    """One current row per loan id, written as the loan table (all columns) and
+    read back; returns the key, status and return-relevant columns."""
     current = latest_loan_snapshot(read_loans(spark, folder))
     path = new_run_dir(spark, "loan_table")
     current.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
+
+
+SNAPSHOT_COLUMNS = ["id", "loaded_at", "loan_status", "issue_d", "last_pymnt_d", "total_pymnt", "funded_amnt",
+                    "installment"]
 
 
 def validate_loans_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -125,3 +125,20 @@ def run_summaries_job(spark: SparkSession, folder: str) -> DataFrame:
 def reshape_runs_wide_job(spark: SparkSession, folder: str) -> DataFrame:
     """Run-by-model table of Sharpe ratios."""
     return runs.reshape_runs_wide(eval_runs(spark, folder))
+
+
+def write_report_tables_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
+    """Write the curve, recommendation and run tables as CSV under a new run folder.
+
+    Returns one row per written table with its row count, read back from the
+    files.
+    """
+    from lendwise.session import new_run_dir
+    from lendwise.sources.reports import write_report_tables
+
+    tables = dict(curve_tables(spark, folder))
+    runs_table = eval_runs(spark, folder)
+    tables["stability_leaderboard"] = runs.stability_leaderboard(runs_table)
+    tables["run_summaries"] = runs.run_summaries(runs_table)
+    tables["reshape_runs_wide"] = runs.reshape_runs_wide(runs_table)
+    return write_report_tables(spark, tables, run_dir or new_run_dir(spark, "report_tables"))

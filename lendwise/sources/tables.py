@@ -131,3 +131,25 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(jvm_path))
+
+
+def is_directory(spark: SparkSession, path: str) -> bool:
+    jvm_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = jvm_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return bool(fs.exists(jvm_path) and fs.getFileStatus(jvm_path).isDirectory())
+
+
+def stream_loans(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
+    """Raw loan files as a stream with the declared schema.
+
+    ``path`` is a folder of Parquet files, or one Parquet file; a single file
+    is streamed from its folder with a file-name filter, because the file
+    source watches folders.
+    """
+    reader = spark.readStream.schema(loans_raw_schema())
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    folder, _, name = path.rstrip("/").rpartition("/")
+    return reader.option("pathGlobFilter", name).parquet(folder or "/")
