@@ -35,7 +35,7 @@ def enrich(processed: DataFrame, series: DataFrame, store: DataFrame) -> DataFra
 
 
 def enriched_loans(spark: SparkSession, folder: str, write_store: bool = True) -> DataFrame:
-    """Preprocessed labeled loans, enriched and persisted once.
+    """Preprocessed labeled loans, enriched and stored once in the shared folder.
 
     With ``write_store`` the IRR store is refreshed first (a new version is
     written; the store being read is never overwritten).
@@ -44,7 +44,7 @@ def enriched_loans(spark: SparkSession, folder: str, write_store: bool = True) -
         refresh_store(spark, folder)
     processed = cleaning.preprocess(read_loans(spark, folder))
     out = enrich(processed, rate_series(spark, folder), read_table(spark, folder, IRR_CACHE))
-    return out.persist(StorageLevel.MEMORY_AND_DISK)
+    return cut_lineage(out)
 
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lendwise.operators import models, portfolio, recommend, runs, sampling
 from lendwise.plans.enrich_jobs import enriched_loans
-from lendwise.session import new_run_dir
+from lendwise.session import cut_lineage, new_run_dir
 from lendwise.sources.reports import write_report_tables
 
 
@@ -34,7 +34,7 @@ class ModelSettings:
 
 
 FULL_SETTINGS = ModelSettings(max_trees=None, holdout_runs=100, tuning_trials=10)
-COMPACT_SETTINGS = ModelSettings(max_trees=12, holdout_runs=3, tuning_trials=2)
+COMPACT_SETTINGS = ModelSettings(max_trees=4, holdout_runs=2, tuning_trials=2)
 
 
 def prepared_frame(spark: SparkSession, folder: str, seed: int = 42) -> tuple[DataFrame, list[str]]:
@@ -46,7 +46,11 @@ def prepared_frame(spark: SparkSession, folder: str, seed: int = 42) -> tuple[Da
     # Repeated rows of one loan share an id; split labels are assigned per id.
     ids = frame.groupBy("id").agg(F.min("issue_date").alias("issue_date"))
     split = sampling.train_val_test_split(ids, seed).select("id", "split")
-    out = frame.join(split, "id").persist(StorageLevel.MEMORY_AND_DISK)
+    # Written to the shared folder: every fit, score and split below starts
+    # from these stored rows instead of re-planning the cleaning, enrichment
+    # and split lineage, which each later join would otherwise duplicate.
+    out = cut_lineage(frame.join(split, "id"))
+    frame.unpersist()
     return out, features
 
 
@@ -169,7 +173,8 @@ def tune_for_sharpe_job(spark: SparkSession, folder: str, settings: ModelSetting
     train = frame.filter(F.col("split") == "train")
     val = frame.filter(F.col("split") == "val")
     bank = sampling.bootstrap_bank(train.select("id", "issue_date").dropDuplicates(["id"]),
-                                   settings.tuning_trials, settings.replicates, settings.seed).persist()
+                                   settings.tuning_trials, settings.replicates, settings.seed)
+    bank = cut_lineage(bank)
     results = []
     for name in models.MODEL_NAMES:
         selector = models.SELECTOR_PRESETS[name].scaled(settings.max_trees)
@@ -236,7 +241,7 @@ def repeated_holdout(frame: DataFrame, features: list[str], settings: ModelSetti
             model = models.fit_default_model(train, chosen[name], preset.scaled(settings.max_trees), settings.seed)
             s = models.score_loans(model, test, name).withColumn("run", F.lit(run))
             scored_runs = s if scored_runs is None else scored_runs.unionByName(s)
-    scored_runs = scored_runs.dropDuplicates(["run", "model", "id"]).persist(StorageLevel.MEMORY_AND_DISK)
+    scored_runs = cut_lineage(scored_runs.dropDuplicates(["run", "model", "id"]))
     vote = scored_runs.filter(F.col("model").isin("gbt_large_leaf", "gbt_deep")).groupBy("run", "id").agg(
         F.avg("prob").alias("prob"), F.count(F.lit(1)).alias("_n")
     ).filter(F.col("_n") == 2).select("run", F.lit("soft_vote").alias("model"), "id", "prob")
@@ -266,7 +271,7 @@ def robustness_report_job(spark: SparkSession, folder: str, settings: ModelSetti
     """Repeated hold-out runs, then leaderboard, run summaries and wide run
     tables written as CSV under a new run folder; returns the written tables."""
     frame, features = prepared_frame(spark, folder)
-    run_table = repeated_holdout(frame, features, settings).persist(StorageLevel.MEMORY_AND_DISK)
+    run_table = cut_lineage(repeated_holdout(frame, features, settings))
     tables = {
         "run_metrics": run_table,
         "stability_leaderboard": runs.stability_leaderboard(run_table),
@@ -288,12 +293,12 @@ def approval_report_job(spark: SparkSession, folder: str, settings: ModelSetting
     for name, (model, _chosen) in fitted.items():
         s = models.score_loans(model, val, name)
         scored = s if scored is None else scored.unionByName(s)
-    scored = scored.persist(StorageLevel.MEMORY_AND_DISK)
+    scored = cut_lineage(scored)
     vote = portfolio.soft_vote(scored.withColumn("scored_at", F.lit(0)))
     all_scores = scored.unionByName(vote).withColumn("scored_at", F.lit(0))
     meta = val.select("id", "actual_irr", "risk_free_rate", "amount").dropDuplicates(["id"])
-    aligned = portfolio.align_predictions(all_scores, meta).persist(StorageLevel.MEMORY_AND_DISK)
-    curve = portfolio.approval_sweep(portfolio.rank_by_risk(aligned)).persist(StorageLevel.MEMORY_AND_DISK)
+    aligned = cut_lineage(portfolio.align_predictions(all_scores, meta))
+    curve = cut_lineage(portfolio.approval_sweep(portfolio.rank_by_risk(aligned)))
     scored_curve = recommend.composite_score(curve)
     rec = recommend.recommend_per_model(scored_curve, aligned.select("model").distinct())
     cross = recommend.cross_model_curve(scored_curve)

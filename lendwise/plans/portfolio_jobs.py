@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import portfolio, recommend, runs
 from lendwise.plans.return_jobs import loan_returns
+from lendwise.session import cut_lineage
 from lendwise.sources.tables import EVAL_RUNS, RISK_SCORES, read_table
 
 
@@ -14,7 +15,7 @@ def aligned_predictions(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluation rows; persisted because every curve job reuses them, and an
     empty result is an error."""
     aligned = portfolio.align_predictions(read_table(spark, folder, RISK_SCORES), loan_returns(spark, folder))
-    aligned = aligned.persist(StorageLevel.MEMORY_AND_DISK)
+    aligned = cut_lineage(aligned)
     if aligned.isEmpty():
         raise ValueError("no loan is scored by every model with a known return and amount")
     return aligned
@@ -62,7 +63,7 @@ def soft_vote_job(spark: SparkSession, folder: str) -> DataFrame:
 def curve_tables(spark: SparkSession, folder: str) -> dict[str, DataFrame]:
     """The curve and every table derived from it, sharing one persisted curve."""
     aligned = aligned_predictions(spark, folder)
-    curve = portfolio.approval_sweep(portfolio.rank_by_risk(aligned)).persist(StorageLevel.MEMORY_AND_DISK)
+    curve = cut_lineage(portfolio.approval_sweep(portfolio.rank_by_risk(aligned)))
     scored = recommend.composite_score(curve)
     models = aligned.select("model").distinct()
     rec = recommend.recommend_per_model(scored, models)
