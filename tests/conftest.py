@@ -38,6 +38,15 @@ def sf0001() -> str:
     return os.path.join(data_root(), "sf0.001")
 
 
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copy of the tables with nulls, repeated rows and repeated keys."""
+    folder = os.path.join(data_root(), "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd-rows tables next to the scale folders")
+    return folder
+
+
 TABLES = ["loans_raw", "rate_observations", "irr_cache", "risk_scores", "eval_runs"]
 
 

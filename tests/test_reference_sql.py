@@ -61,8 +61,17 @@ CASES = {
 
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_reference_sql(spark, sf001, name):
+    check_job(spark, sf001, name)
+
+
+@pytest.mark.parametrize("name", sorted(CASES))
+def test_job_matches_reference_sql_on_odd_rows(spark, odd, name):
+    check_job(spark, odd, name)
+
+
+def check_job(spark, folder, name):
     job, sql = CASES[name]
-    df = job(spark, sf001)
-    names, expected = duck_rows(sf001, sql)
+    df = job(spark, folder)
+    names, expected = duck_rows(folder, sql)
     assert df.columns == names
     same_rows([tuple(r) for r in df.collect()], expected, rel=1e-7, abs_tol=1e-9)
