@@ -8,12 +8,16 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CATEGORY_COLUMNS = ["home_ownership", "purpose", "initial_list_status", "verification_status"]
+# Code tables up to this many values are broadcast to the rows; larger ones
+# are joined with a shuffle.
+MAX_BROADCAST_CODES = 1_000_000
 
 
 def category_codes(fit_on: DataFrame, column: str) -> DataFrame:
     """``(value, code)``: distinct non-null values in binary text order, coded 0, 1, ...
 
-    The table has one row per category value, so it is broadcast to the rows.
+    The table has one row per category value. Codes are ranks in the sorted
+    value list, computed on the distinct values only.
     """
     values = fit_on.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
     return values.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
@@ -28,7 +32,9 @@ def encode_categories(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
         if c not in rows.columns:
             continue
         codes = category_codes(basis, c).withColumnRenamed("value", f"_v_{c}").withColumnRenamed("code", f"_c_{c}")
-        out = out.join(F.broadcast(codes), out[c] == F.col(f"_v_{c}"), "left").withColumn(
+        codes = codes.cache()
+        side = F.broadcast(codes) if codes.count() <= MAX_BROADCAST_CODES else codes
+        out = out.join(side, out[c] == F.col(f"_v_{c}"), "left").withColumn(
             c, F.coalesce(F.col(f"_c_{c}"), F.lit(-1))
         ).drop(f"_v_{c}", f"_c_{c}")
     return out
