@@ -55,26 +55,34 @@ def cashflow_terms(loans: DataFrame, issue_col: str = "issue_d", last_col: str =
 
 
 def realized_irr(loans: DataFrame, out_col: str = "actual_irr", keep_terms: bool = False,
-                 **terms_kwargs) -> DataFrame:
+                 prefer: str | None = None, **terms_kwargs) -> DataFrame:
     """Add ``actual_irr``: annualized realized IRR of eligible loans, else null.
 
-    The original ``installment`` column is replaced by its cent-rounded value
-    only when ``keep_terms`` is set; otherwise the helper columns are dropped and
-    the input columns are unchanged.
+    With ``prefer``, a non-null value of that column is taken instead and the
+    root search runs only on the other rows (a stored result is never solved
+    again). The original ``installment`` column is replaced by its
+    cent-rounded value only when ``keep_terms`` is set; otherwise the helper
+    columns are dropped and the input columns are unchanged.
     """
     original = loans.columns
     with_terms = cashflow_terms(loans.withColumn("_orig_inst", F.col("installment")), **terms_kwargs)
-    out = with_irr_columns(with_terms, out_col)
+    out = with_irr_columns(with_terms, out_col, prefer)
     if keep_terms:
         return out.drop("_orig_inst")
     out = out.drop("installment").withColumnRenamed("_orig_inst", "installment")
     return out.select(*[c for c in original if c != out_col], out_col)
 
 
-def with_irr_columns(terms: DataFrame, out_col: str = "actual_irr") -> DataFrame:
-    """Add the annualized IRR of eligible rows of a :func:`cashflow_terms` frame."""
-    irr = annualized_irr("principal", "installment", "n_months", "total_paid")
-    return terms.withColumn(out_col, F.when(F.col("eligible"), irr))
+def with_irr_columns(terms: DataFrame, out_col: str = "actual_irr", prefer: str | None = None) -> DataFrame:
+    """Add the annualized IRR of eligible rows of a :func:`cashflow_terms` frame.
+
+    With ``prefer``, ``coalesce(prefer, irr)`` in one expression: coalesce
+    evaluates its arguments in order, so the fold runs only where ``prefer``
+    is null.
+    """
+    irr = F.when(F.col("eligible"), annualized_irr("principal", "installment", "n_months", "total_paid"))
+    value = irr if prefer is None else F.coalesce(F.col(prefer), irr)
+    return terms.withColumn(out_col, value)
 
 
 def irr_distinct_terms(terms: DataFrame) -> DataFrame:
@@ -126,6 +134,24 @@ def refresh_irr_store(loan_irr: DataFrame, store: DataFrame, force_recompute: bo
     return per_loan, new_store
 
 
+def irr_with_store(loans: DataFrame, store: DataFrame, force_recompute: bool = False,
+                   **terms_kwargs) -> tuple[DataFrame, DataFrame]:
+    """Per-loan realized IRR that reuses the store, and the new store.
+
+    ``loans`` has one row per ``id`` with the return inputs. A loan with a
+    usable stored value keeps it (unless ``force_recompute``) and is not
+    solved; the others are solved. Returns ``(per_loan, new_store)`` as
+    :func:`refresh_irr_store` defines them.
+    """
+    stored = latest_irr_per_key(store).select("id", F.col("actual_irr").alias("_stored"))
+    joined = loans.join(stored, "id", "left")
+    prefer = None if force_recompute else "_stored"
+    per_loan = realized_irr(joined, prefer=prefer, **terms_kwargs).select("id", "actual_irr")
+    kept = stored.join(loans.select("id"), "id", "left_anti").select("id", F.col("_stored").alias("actual_irr"))
+    new_store = per_loan.filter(F.col("actual_irr").isNotNull()).unionByName(kept)
+    return per_loan, new_store
+
+
 SURROGATE_KEY_FIELDS = ["issue_d", "last_pymnt_d", "funded_amnt", "installment", "loan_status", "total_pymnt"]
 
 

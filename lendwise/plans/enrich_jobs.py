@@ -26,9 +26,8 @@ def enrich(processed: DataFrame, series: DataFrame, store: DataFrame) -> DataFra
     """
     with_rf = rates.asof_risk_free_rate(processed, series)
     stored = returns.latest_irr_per_key(store).select("id", F.col("actual_irr").alias("_stored_irr"))
-    with_irr = returns.realized_irr(with_rf, out_col="_own_irr").join(stored, "id", "left").withColumn(
-        "actual_irr", F.coalesce(F.col("_stored_irr"), F.col("_own_irr"))
-    ).drop("_stored_irr", "_own_irr")
+    # The stored value wins, so the root search runs only on rows without one.
+    with_irr = returns.realized_irr(with_rf.join(stored, "id", "left"), prefer="_stored_irr").drop("_stored_irr")
     base = cut_lineage(with_irr)
     spread = rates.rate_spread(base)
     return cost_weights(spread)

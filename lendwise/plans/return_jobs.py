@@ -61,11 +61,10 @@ def refresh_store(spark: SparkSession, folder: str, force_recompute: bool = Fals
     table and the new version goes to a new path, never the one being read.
     """
     loans = current_loans(spark, folder, IRR_INPUTS)
-    computed = returns.realized_irr(loans).select("id", "actual_irr")
     store = spark.read.parquet(store_path) if store_path else read_table(spark, folder, IRR_CACHE)
     if "written_at" not in store.columns:
         store = store.withColumn("written_at", F.current_timestamp())
-    per_loan, new_store = returns.refresh_irr_store(computed, store, force_recompute)
+    per_loan, new_store = returns.irr_with_store(loans, store, force_recompute)
     out = new_run_dir(spark, "irr_store")
     new_store.withColumn("written_at", F.current_timestamp()).write.mode("errorifexists").parquet(out)
     return per_loan, out

@@ -98,3 +98,20 @@ def test_surrogate_key_treats_null_as_its_own_value(spark):
     assert keys[0] == keys[1]
     assert len({keys[0], keys[2], keys[3]}) == 3
     assert not math.isnan(float(keys[0]))
+
+
+def test_store_is_reused_and_only_missing_loans_are_solved(spark):
+    loans = spark.createDataFrame(
+        [(1, "Fully Paid", "Jan-2015", "Jan-2016", 1000.0, 0.0, 1100.0),
+         (2, "Fully Paid", "Jan-2015", "Jan-2016", 1000.0, 0.0, 1100.0),
+         (3, "Current", "Jan-2015", "Jan-2016", 1000.0, 0.0, 1100.0)],
+        "id long, loan_status string, issue_d string, last_pymnt_d string, funded_amnt double, "
+        "installment double, total_pymnt double")
+    at = dt.datetime(2020, 1, 1)
+    store = spark.createDataFrame([(1, 0.5, at), (7, 0.25, at)], "id long, actual_irr double, written_at timestamp")
+    per_loan, new_store = returns.irr_with_store(loans, store)
+    got = {r["id"]: r["actual_irr"] for r in per_loan.collect()}
+    assert got[1] == 0.5 and got[2] == pytest.approx(0.1, abs=1e-9) and got[3] is None
+    assert sorted(r["id"] for r in new_store.collect()) == [1, 2, 7]
+    forced, _ = returns.irr_with_store(loans, store, force_recompute=True)
+    assert {r["id"]: r["actual_irr"] for r in forced.collect()}[1] == pytest.approx(0.1, abs=1e-9)
