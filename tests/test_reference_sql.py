@@ -4,6 +4,7 @@ import pytest
 
 from lendwise.plans import (
     enrich_jobs,
+    enrich_sql,
     loan_jobs,
     loan_sql,
     portfolio_jobs,
@@ -41,6 +42,8 @@ CASES = {
     "rate_spread": (return_jobs.rate_spread_job, return_sql.RATE_SPREAD_SQL),
     "return_profile": (return_jobs.return_profile_job, return_sql.RETURN_PROFILE_SQL),
     "cost_weights": (enrich_jobs.cost_weights_job, split_sql.COST_WEIGHTS_SQL),
+    "enrich_loans": (enrich_jobs.enrich_loans_job, enrich_sql.ENRICH_LOANS_SQL),
+    "irr_report": (enrich_jobs.irr_report_job, enrich_sql.IRR_REPORT_SQL),
     "out_of_time_split": (split_jobs.out_of_time_split_job, split_sql.OUT_OF_TIME_SPLIT_SQL),
     "month_cohorts": (split_jobs.month_cohorts_job, split_sql.MONTH_COHORTS_SQL),
     "vintage_performance": (split_jobs.vintage_performance_job, split_sql.VINTAGE_PERFORMANCE_SQL),
