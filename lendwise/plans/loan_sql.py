@@ -137,3 +137,14 @@ LEFT JOIN pu ON r.purpose = pu.v
 LEFT JOIN il ON r.initial_list_status = il.v
 LEFT JOIN vs ON r.verification_status = vs.v
 """
+
+# Restartable preprocessing ends with the cleaned rows of every labeled input row.
+PREPROCESS_RESTARTABLE_SQL = """
+SELECT id, CAST(CASE WHEN loan_status = 'Charged Off' THEN 1 ELSE 0 END AS TINYINT) AS target,
+  CASE WHEN regexp_full_match(issue_d, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+       THEN CAST(strptime(issue_d, '%b-%Y') AS DATE) END AS issue_date,
+  TRY_CAST(trim(term, ' months') AS INTEGER) AS term,
+  TRY_CAST(trim(int_rate, ' %') AS DOUBLE) AS int_rate
+FROM loans_raw
+WHERE loan_status IN ('Charged Off', 'Fully Paid')
+"""

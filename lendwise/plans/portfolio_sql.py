@@ -157,7 +157,7 @@ COMPOSITE_SCORE_SQL = "WITH" + COMPOSITE_CTES + """
 SELECT * FROM scored
 """
 
-RECOMMEND_PER_MODEL_SQL = "WITH" + COMPOSITE_CTES + """,
+RECOMMEND_CTES = COMPOSITE_CTES + """,
 tiers AS (
   SELECT *,
     CASE WHEN bool_or(is_feasible) OVER (PARTITION BY model) THEN 1
@@ -169,13 +169,89 @@ best AS (
   SELECT * FROM tiers
   WHERE (tier = 1 AND is_feasible) OR (tier = 2 AND coalesce(sharpe > 0 AND roi > 0, false)) OR tier = 3
   QUALIFY row_number() OVER (PARTITION BY model ORDER BY score DESC, approval_rate) = 1
+),
+rec AS (
+  SELECT m.model, b.approval_rate AS recommended_k, b.sharpe AS recommended_sharpe,
+    b.total_profit AS recommended_total_profit, b.roi AS recommended_roi,
+    b.n_selected AS recommended_n_selected, b.score AS recommended_score,
+    CASE b.tier WHEN 1 THEN 'feasible_score_max' WHEN 2 THEN 'fallback_positive_score_max'
+                WHEN 3 THEN 'fallback_band_score_max' ELSE 'no_band_data' END AS method
+  FROM (SELECT DISTINCT model FROM aligned) m LEFT JOIN best b USING (model)
+),
+cross_curve AS (
+  SELECT k_input, avg(score) AS mean_score, min(score) AS min_score, avg(sharpe) AS mean_sharpe,
+    avg(total_profit) AS mean_total_profit, avg(roi) AS mean_roi, avg(approval_rate) AS mean_approval_rate,
+    count(*) FILTER (WHERE is_feasible) AS feasible_models, count(*) AS model_count,
+    count(*) = (SELECT count(DISTINCT model) FROM scored) AS all_models_covered,
+    count(*) FILTER (WHERE is_feasible) = (SELECT count(DISTINCT model) FROM scored) AS all_models_feasible
+  FROM scored GROUP BY k_input
+)"""
+
+RECOMMEND_PER_MODEL_SQL = "WITH" + RECOMMEND_CTES + """
+SELECT * FROM rec
+"""
+
+CROSS_MODEL_CURVE_SQL = "WITH" + RECOMMEND_CTES + """
+SELECT * FROM cross_curve
+"""
+
+RECOMMEND_GLOBAL_SQL = "WITH" + RECOMMEND_CTES + """,
+candidates AS (
+  SELECT *, CASE WHEN all_models_covered AND all_models_feasible THEN 1 WHEN all_models_covered THEN 2 ELSE 3 END
+    AS tier
+  FROM cross_curve WHERE mean_score IS NOT NULL
+),
+chosen AS (
+  SELECT * FROM candidates WHERE tier <= (SELECT min(tier) FROM candidates)
+  QUALIFY row_number() OVER (ORDER BY mean_score DESC, k_input) = 1
+)
+SELECT k_input AS global_k_input, mean_approval_rate AS global_approval_rate_mean, mean_score AS global_mean_score,
+  min_score AS global_min_score, mean_sharpe AS global_mean_sharpe, mean_total_profit AS global_mean_total_profit,
+  mean_roi AS global_mean_roi, feasible_models, model_count,
+  CASE (SELECT min(tier) FROM candidates) WHEN 1 THEN 'all_models_feasible_mean_score_max'
+       WHEN 2 THEN 'all_models_covered_mean_score_max' ELSE 'fallback_mean_score_max' END AS method
+FROM chosen
+"""
+
+CURVE_PEAKS_SQL = "WITH" + RECOMMEND_CTES + """,
+peak_sharpe AS (
+  SELECT model, sharpe AS max_sharpe, approval_rate AS k_at_max_sharpe FROM curve WHERE sharpe IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY model ORDER BY sharpe DESC, approval_rate) = 1
+),
+peak_profit AS (
+  SELECT model, total_profit AS max_total_profit, approval_rate AS k_at_max_profit FROM curve
+  WHERE total_profit IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY model ORDER BY total_profit DESC, approval_rate) = 1
+),
+peak_roi AS (
+  SELECT model, roi AS max_roi, approval_rate AS k_at_max_roi FROM curve WHERE roi IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY model ORDER BY roi DESC, approval_rate) = 1
+)
+SELECT rec.model, recommended_k, recommended_sharpe, recommended_total_profit, recommended_roi,
+  recommended_n_selected, recommended_score, method AS recommend_method,
+  max_sharpe, k_at_max_sharpe, max_total_profit, k_at_max_profit, max_roi, k_at_max_roi
+FROM rec
+LEFT JOIN peak_sharpe USING (model) LEFT JOIN peak_profit USING (model) LEFT JOIN peak_roi USING (model)
+"""
+
+CURVE_SNAPSHOTS_SQL = "WITH" + RECOMMEND_CTES + """,
+targets AS (SELECT CAST(t AS DOUBLE) AS k_target FROM (VALUES (0.05), (0.10), (0.15), (0.20), (0.25)) v(t)),
+near_curve AS (
+  SELECT c.model, t.k_target, c.approval_rate AS k_used, c.n_selected, c.invested_amount, c.sharpe,
+    c.total_profit, c.roi
+  FROM curve c CROSS JOIN targets t
+  QUALIFY row_number() OVER (PARTITION BY c.model, t.k_target
+                             ORDER BY abs(c.approval_rate - t.k_target), c.approval_rate) = 1
+),
+near_scored AS (
+  SELECT s.model, t.k_target, s.score, s.is_feasible, s.approval_rate AS score_k
+  FROM scored s CROSS JOIN targets t
+  QUALIFY row_number() OVER (PARTITION BY s.model, t.k_target
+                             ORDER BY abs(s.approval_rate - t.k_target), s.approval_rate) = 1
 )
-SELECT m.model, b.approval_rate AS recommended_k, b.sharpe AS recommended_sharpe,
-  b.total_profit AS recommended_total_profit, b.roi AS recommended_roi,
-  b.n_selected AS recommended_n_selected, b.score AS recommended_score,
-  CASE b.tier WHEN 1 THEN 'feasible_score_max' WHEN 2 THEN 'fallback_positive_score_max'
-              WHEN 3 THEN 'fallback_band_score_max' ELSE 'no_band_data' END AS method
-FROM (SELECT DISTINCT model FROM aligned) m LEFT JOIN best b USING (model)
+SELECT n.model, n.k_target, n.k_used, n.n_selected, n.invested_amount, n.sharpe, n.total_profit, n.roi,
+  s.score, s.is_feasible, s.score_k
+FROM near_curve n LEFT JOIN near_scored s USING (model, k_target)
 """
 
 STABILITY_LEADERBOARD_SQL = """

@@ -56,6 +56,11 @@ CASES = {
     "approval_sweep": (portfolio_jobs.approval_sweep_job, portfolio_sql.APPROVAL_SWEEP_SQL),
     "composite_score": (portfolio_jobs.composite_score_job, portfolio_sql.COMPOSITE_SCORE_SQL),
     "recommend_per_model": (portfolio_jobs.recommend_per_model_job, portfolio_sql.RECOMMEND_PER_MODEL_SQL),
+    "cross_model_curve": (portfolio_jobs.cross_model_curve_job, portfolio_sql.CROSS_MODEL_CURVE_SQL),
+    "recommend_global": (portfolio_jobs.recommend_global_job, portfolio_sql.RECOMMEND_GLOBAL_SQL),
+    "curve_peaks": (portfolio_jobs.curve_peaks_job, portfolio_sql.CURVE_PEAKS_SQL),
+    "curve_snapshots": (portfolio_jobs.curve_snapshots_job, portfolio_sql.CURVE_SNAPSHOTS_SQL),
+    "preprocess_restartable": (stream_jobs.preprocess_restartable_job, loan_sql.PREPROCESS_RESTARTABLE_SQL),
     "stability_leaderboard": (portfolio_jobs.stability_leaderboard_job, portfolio_sql.STABILITY_LEADERBOARD_SQL),
     "run_summaries": (portfolio_jobs.run_summaries_job, portfolio_sql.RUN_SUMMARIES_SQL),
     "reshape_runs_wide": (portfolio_jobs.reshape_runs_wide_job, portfolio_sql.RESHAPE_RUNS_WIDE_SQL),
