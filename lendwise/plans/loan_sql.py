@@ -148,3 +148,45 @@ SELECT id, CAST(CASE WHEN loan_status = 'Charged Off' THEN 1 ELSE 0 END AS TINYI
 FROM loans_raw
 WHERE loan_status IN ('Charged Off', 'Fully Paid')
 """
+
+# The cleaned, labeled loan table: one row per labeled input row (repeats
+# kept), with the parsed fields, ratios, flags and never-imputed columns.
+# The job also passes other raw columns through; this states the named ones.
+PREPROCESS_LOANS_SQL = """
+WITH labeled AS (
+  SELECT *,
+    CASE WHEN regexp_full_match(issue_d, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+         THEN CAST(strptime(issue_d, '%b-%Y') AS DATE) END AS issue_date,
+    CASE WHEN regexp_full_match(earliest_cr_line, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+         THEN CAST(strptime(earliest_cr_line, '%b-%Y') AS DATE) END AS earliest_cr_date
+  FROM loans_raw WHERE loan_status IN ('Charged Off', 'Fully Paid')
+)
+SELECT id, member_id, loan_status,
+  CAST(CASE WHEN loan_status = 'Charged Off' THEN 1 ELSE 0 END AS TINYINT) AS target,
+  issue_date,
+  TRY_CAST(trim(term, ' months') AS INTEGER) AS term,
+  TRY_CAST(trim(int_rate, ' %') AS DOUBLE) AS int_rate,
+  installment, grade, sub_grade, funded_amnt, funded_amnt_inv, total_pymnt, total_rec_prncp, total_rec_int,
+  recoveries, collection_recovery_fee, last_pymnt_d, loan_amnt,
+  TRY_CAST(trim(revol_util, ' %') AS DOUBLE) AS revol_util,
+  coalesce(TRY_CAST(nullif(regexp_extract(replace(replace(emp_length, '< 1 year', '0'), '10+ years', '10'),
+                                          '([0-9]+)', 1), '') AS INTEGER), 0) AS emp_length_int,
+  coalesce(annual_inc_joint, annual_inc) AS effective_annual_inc,
+  coalesce(dti_joint, dti) AS effective_dti,
+  datediff('day', earliest_cr_date, issue_date) / 365.25 AS credit_hist_years,
+  CASE WHEN annual_inc / 12 + 1 <> 0 THEN installment / (annual_inc / 12 + 1) END AS installment_ratio,
+  CASE WHEN annual_inc + 1 <> 0 THEN loan_amnt / (annual_inc + 1) END AS lti_ratio,
+  CAST(application_type = 'Joint App' AS TINYINT) AS is_joint_app,
+  CAST(tax_liens > 0 AS TINYINT) AS has_tax_liens,
+  CAST(pub_rec > 0 AS TINYINT) AS has_pub_rec,
+  coalesce(mths_since_last_delinq, 9999) AS mths_since_last_delinq,
+  CAST(mths_since_last_delinq IS NULL AS TINYINT) AS is_never_mths_since_last_delinq,
+  coalesce(mths_since_last_record, 9999) AS mths_since_last_record,
+  CAST(mths_since_last_record IS NULL AS TINYINT) AS is_never_mths_since_last_record,
+  coalesce(mths_since_recent_inq, 9999) AS mths_since_recent_inq,
+  CAST(mths_since_recent_inq IS NULL AS TINYINT) AS is_never_mths_since_recent_inq,
+  coalesce(mths_since_last_major_derog, 9999) AS mths_since_last_major_derog,
+  CAST(mths_since_last_major_derog IS NULL AS TINYINT) AS is_never_mths_since_last_major_derog,
+  home_ownership, purpose, verification_status, initial_list_status, dti, fico_range_low
+FROM labeled
+"""
