@@ -123,38 +123,3 @@ def months_on_book(issue_date: str | Column, last_payment_date: str | Column) ->
     d0, d1 = col(issue_date), col(last_payment_date)
     months = F.greatest(F.lit(1.0), F.rint(F.datediff(d1, d0) / F.lit(30.4375)))
     return F.when(d0.isNotNull() & d1.isNotNull(), months).otherwise(F.lit(0.0)).cast("int")
-
-
-def irr_sql(principal: str, installment: str, n_months: str, total_paid: str) -> str:
-    """The same root search written in DuckDB SQL, for independent checks."""
-
-    def ann(m: str, r: str) -> str:
-        return (
-            f"(CASE WHEN abs({r}) < {SERIES_RADIUS!r} THEN ({m}) * (1.0 - (({m}) + 1) / 2.0 * ({r}) "
-            f"+ (({m}) + 1) * (({m}) + 2) / 6.0 * ({r}) * ({r}) "
-            f"- (({m}) + 1) * (({m}) + 2) * (({m}) + 3) / 24.0 * ({r}) * ({r}) * ({r})) "
-            f"ELSE (1.0 - pow(1.0 + ({r}), -({m}))) / ({r}) END)"
-        )
-
-    n = f"CAST({n_months} AS DOUBLE)"
-    bal = f"({total_paid} - {installment} * ({n} - 1))"
-
-    def pv(r: str) -> str:
-        return (
-            f"(CASE WHEN {bal} > 0 THEN {installment} * {ann(f'{n} - 1', r)} + {bal} * pow(1.0 + ({r}), -{n}) "
-            f"ELSE ({total_paid} / {n}) * {ann(n, r)} END)"
-        )
-
-    widths = "[" + ", ".join(repr(w) for w in STEP_WIDTHS) + "]"
-    fold = (
-        f"list_reduce({widths}, lambda lo, w: CASE WHEN {pv('lo + w')} > {principal} "
-        f"THEN lo + w ELSE lo END, {LOWER_BOUND!r})"
-    )
-    r = (
-        f"(CASE WHEN NOT coalesce({pv(repr(LOWER_BOUND))} >= {principal}, false) THEN NULL "
-        f"WHEN {pv(repr(UPPER_BOUND))} > {principal} AND {pv(repr(WIDEST_UPPER_BOUND))} > {principal} THEN NULL "
-        f"WHEN {pv(repr(UPPER_BOUND))} > {principal} THEN {WIDEST_UPPER_BOUND!r} "
-        f"ELSE {fold} END)"
-    )
-    annual = f"(pow(1.0 + {r}, 12.0) - 1.0)"
-    return f"(CASE WHEN {annual} IS NULL THEN NULL ELSE least(greatest({annual}, -1.0), 3.0) END)"
