@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
-from lendwise.operators import portfolio, recommend, runs
+from lendwise.operators import monitoring, portfolio, recommend, runs
 from lendwise.plans.return_jobs import loan_returns
+from lendwise.plans.split_jobs import labeled_loans
 from lendwise.session import cut_lineage
 from lendwise.sources.tables import EVAL_RUNS, RISK_SCORES, read_table
 
@@ -143,3 +144,11 @@ def write_report_tables_job(spark: SparkSession, folder: str, run_dir: str | Non
     tables["run_summaries"] = runs.run_summaries(runs_table)
     tables["reshape_runs_wide"] = runs.reshape_runs_wide(runs_table)
     return write_report_tables(spark, tables, run_dir or new_run_dir(spark, "report_tables"))
+
+
+def score_drift_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per model and issue month: mean predicted default probability against the
+    realized default rate of finished loans, their gap and the Brier score, to
+    see calibration drift over vintages."""
+    scores = read_table(spark, folder, RISK_SCORES)
+    return monitoring.score_drift(scores, labeled_loans(spark, folder).select("id", "target", "issue_date"))

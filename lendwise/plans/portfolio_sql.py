@@ -1,6 +1,7 @@
 """Reference SQL (DuckDB dialect) for the portfolio and run-summary jobs."""
 
 from lendwise.plans.return_sql import LATEST_CTE, RATE_CTES, SOLVE_CTE, TERMS_CTE
+from lendwise.plans.split_sql import LABELED_CTE
 
 SOFT_VOTE_SQL = """
 WITH latest_scores AS (
@@ -288,3 +289,18 @@ SELECT run,
   max(sharpe) FILTER (WHERE model = 'soft_vote') AS soft_vote
 FROM runs GROUP BY run
 """
+
+# Calibration per (model, issue month): newest known score of each finished loan.
+SCORE_DRIFT_SQL = "WITH" + LATEST_CTE + "," + LABELED_CTE + """,
+newest AS (
+  SELECT model, id, prob FROM risk_scores
+  QUALIFY row_number() OVER (PARTITION BY model, id ORDER BY scored_at DESC, prob ASC NULLS LAST) = 1
+)
+SELECT s.model, date_trunc('month', l.issue_date)::DATE AS month, count(*) AS n_loans,
+  avg(s.prob) AS mean_prob, avg(CAST(l.target AS DOUBLE)) AS default_rate,
+  avg(s.prob) - avg(CAST(l.target AS DOUBLE)) AS calibration_gap,
+  avg(pow(s.prob - l.target, 2)) AS brier
+FROM newest s JOIN labeled l USING (id)
+WHERE s.prob IS NOT NULL
+GROUP BY 1, 2
+"""

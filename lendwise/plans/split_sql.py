@@ -55,3 +55,22 @@ raw AS (
 )
 SELECT id, target, w / (SELECT avg(w) FROM raw) AS sample_weight FROM raw
 """
+
+# Funded amount and default rate per (state, grade) of current finished loans.
+STATE_CONCENTRATION_SQL = "WITH" + LATEST_CTE + """,
+finished AS (
+  SELECT addr_state, grade, coalesce(funded_amnt, 0.0) AS funded,
+    CASE WHEN loan_status = 'Charged Off' THEN 1.0 ELSE 0.0 END AS target
+  FROM latest
+  WHERE loan_status IN ('Charged Off', 'Fully Paid')
+    AND regexp_full_match(issue_d, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+),
+groups AS (
+  SELECT addr_state, grade, count(*) AS n_loans, sum(funded) AS funded_amount, avg(target) AS default_rate
+  FROM finished GROUP BY 1, 2
+)
+SELECT addr_state, grade, n_loans, funded_amount,
+  CASE WHEN sum(funded_amount) OVER () > 0 THEN funded_amount / sum(funded_amount) OVER () END AS funded_share,
+  default_rate
+FROM groups
+"""

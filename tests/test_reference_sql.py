@@ -64,6 +64,8 @@ CASES = {
     "stability_leaderboard": (portfolio_jobs.stability_leaderboard_job, portfolio_sql.STABILITY_LEADERBOARD_SQL),
     "run_summaries": (portfolio_jobs.run_summaries_job, portfolio_sql.RUN_SUMMARIES_SQL),
     "reshape_runs_wide": (portfolio_jobs.reshape_runs_wide_job, portfolio_sql.RESHAPE_RUNS_WIDE_SQL),
+    "score_drift": (portfolio_jobs.score_drift_job, portfolio_sql.SCORE_DRIFT_SQL),
+    "state_concentration": (split_jobs.state_concentration_job, split_sql.STATE_CONCENTRATION_SQL),
 }
 
 
