@@ -66,7 +66,15 @@ def refresh_store(spark: SparkSession, folder: str, force_recompute: bool = Fals
         store = store.withColumn("written_at", F.current_timestamp())
     per_loan, new_store = returns.irr_with_store(loans, store, force_recompute)
     out = new_run_dir(spark, "irr_store")
-    new_store.withColumn("written_at", F.current_timestamp()).write.mode("errorifexists").parquet(out)
+    # The store keeps only non-null values, and Catalyst would push that filter
+    # below the projection, running the root search once in the filter and again
+    # in the projection. Reading the per-loan values from a persisted copy runs
+    # it once; a lost block is recomputed from lineage.
+    per_loan.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        new_store.withColumn("written_at", F.current_timestamp()).write.mode("errorifexists").parquet(out)
+    finally:
+        per_loan.unpersist()
     return per_loan, out
 
 
