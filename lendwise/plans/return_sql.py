@@ -143,7 +143,7 @@ WHERE c.eligible
 """
 
 LATEST_IRR_PER_KEY_SQL = """
-SELECT id, actual_irr, written_at FROM irr_cache
+SELECT id, actual_irr, written_at::TIMESTAMP AS written_at FROM irr_cache
 WHERE actual_irr IS NOT NULL AND isfinite(actual_irr)
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC, actual_irr DESC) = 1
 """
