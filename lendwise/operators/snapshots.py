@@ -42,27 +42,27 @@ def _row_fingerprint(df: DataFrame, exclude: Sequence[str]) -> Column:
 def latest_loan_snapshot(loans: DataFrame) -> DataFrame:
     """One current row per loan id, all columns unchanged; fails on conflicting copies.
 
-    Within the window ordered by ``loaded_at`` descending and a row fingerprint,
-    the newest row is compared with the next one: an equal ``loaded_at`` with a
-    different fingerprint means two different rows claim to be the same
-    snapshot, and the job raises.
+    One grouped aggregate per id keeps the newest row (ties broken by a row
+    fingerprint, so the pick does not depend on input order) and, separately,
+    the lowest fingerprint among rows of that same time. If the two
+    fingerprints differ, different rows claim to be the same snapshot and the
+    job raises. Both are ``max`` aggregates, so the partial aggregate before the
+    shuffle reduces an id with any number of copies or re-deliveries to one row
+    per map task.
     """
     fp = _row_fingerprint(loans, exclude=[])
-    w = Window.partitionBy("id").orderBy(F.col("loaded_at").desc(), F.col("_fp"))
-    ranked = (
-        loans.withColumn("_fp", fp)
-        .withColumn("_rn", F.row_number().over(w))
-        .withColumn("_next_at", F.lead("loaded_at").over(w))
-        .withColumn("_next_fp", F.lead("_fp").over(w))
-        .filter(F.col("_rn") == 1)
+    row = F.struct(*[F.col(c) for c in loans.columns])
+    per_id = loans.withColumn("_fp", fp).groupBy("id").agg(
+        F.max(F.struct(F.col("loaded_at"), F.col("_fp"), row.alias("row"))).alias("_hi"),
+        F.max(F.struct(F.col("loaded_at"), F.bitwise_not(F.col("_fp")).alias("nfp"))).alias("_lo"),
     )
-    conflict = (F.col("_next_at") == F.col("loaded_at")) & (F.col("_next_fp") != F.col("_fp"))
-    checked = ranked.withColumn(
+    conflict = F.col("_hi.loaded_at").isNotNull() & (F.col("_hi._fp") != F.bitwise_not(F.col("_lo.nfp")))
+    checked = per_id.withColumn(
         "_ok",
         F.when(conflict, F.raise_error(F.concat(F.lit("conflicting snapshots for loan id "),
                                                  F.col("id").cast("string")))).otherwise(F.lit(True)),
     )
-    return checked.filter(F.col("_ok").isNotNull()).drop("_fp", "_rn", "_next_at", "_next_fp", "_ok")
+    return checked.filter(F.col("_ok").isNotNull()).select("_hi.row.*")
 
 
 def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:

@@ -86,6 +86,28 @@ def test_conflicting_snapshots_fail(spark):
     assert latest_loan_snapshot(df.filter("id = 2")).count() == 1
 
 
+@pytest.mark.parametrize("statuses", [["Current", "Current", "Fully Paid"], ["Current", "Fully Paid", "Fully Paid"]])
+def test_conflict_is_found_behind_an_exact_copy(spark, statuses):
+    at = dt.datetime(2020, 1, 1)
+    df = spark.createDataFrame([(1, at, s) for s in statuses], "id long, loaded_at timestamp, loan_status string")
+    with pytest.raises(Exception, match="conflicting snapshots"):
+        latest_loan_snapshot(df.repartition(2)).collect()
+
+
+def test_hot_id_with_many_deliveries_matches_brute_force(spark):
+    base = dt.datetime(2020, 1, 1)
+    rows = [(7, base + dt.timedelta(hours=i % 500), f"s{i % 500}", float(i % 500)) for i in range(3000)]
+    rows += [(i, base + dt.timedelta(days=i % 3), f"s{i % 3}", float(i % 3)) for i in range(1, 1500)]
+    rows += [(9, None, "x", 1.0), (9, None, "x", 1.0)]
+    df = spark.createDataFrame(rows, "id long, loaded_at timestamp, loan_status string, total_pymnt double")
+    got = {r["id"]: tuple(r) for r in latest_loan_snapshot(df.repartition(8)).collect()}
+    want = {}
+    for r in rows:
+        if r[0] not in want or (r[1] is not None and (want[r[0]][1] is None or r[1] > want[r[0]][1])):
+            want[r[0]] = r
+    assert got == want
+
+
 def test_daily_grid_interpolates(spark):
     obs = spark.createDataFrame(
         [("GS3", dt.date(2015, 1, 1), None), ("GS3", dt.date(2015, 1, 3), 1.0), ("GS3", dt.date(2015, 1, 7), 3.0),

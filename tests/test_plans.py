@@ -18,6 +18,14 @@ def test_latest_snapshot_is_reduced_before_the_shuffle(spark, sf001):
     assert "WindowGroupLimit" in plan and "Partial" in plan
 
 
+def test_snapshot_merge_aggregates_before_the_shuffle(spark, sf001):
+    from lendwise.operators.snapshots import latest_loan_snapshot
+    from lendwise.sources.tables import read_loans
+
+    plan = plan_text(latest_loan_snapshot(read_loans(spark, sf001)))
+    assert "partial_max" in plan and "Window" not in plan
+
+
 def test_rate_grid_is_broadcast_and_scan_is_pruned(spark, sf001):
     plan = plan_text(return_jobs.asof_risk_free_rate_job(spark, sf001))
     assert "BroadcastHashJoin" in plan
