@@ -11,19 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.operators.snapshots import latest_per_key
+from lendwise.operators.portfolio import latest_scores
 
 
-def latest_scores(scores: DataFrame) -> DataFrame:
+def newest_known_scores(scores: DataFrame) -> DataFrame:
     """One ``(model, id, prob)`` per scored loan and model: the newest score,
-    kept only when its probability is known. Ties on ``scored_at`` take the
-    lower probability, so copies with different values give one answer."""
-    newest = latest_per_key(
-        scores.select("model", "id", "prob", "scored_at"),
-        ["model", "id"],
-        [F.col("scored_at").desc(), F.col("prob").asc_nulls_last()],
-    )
-    return newest.filter(F.col("prob").isNotNull()).select("model", "id", "prob")
+    kept only when its probability is known."""
+    return latest_scores(scores.select("model", "id", "prob", "scored_at")).filter(
+        F.col("prob").isNotNull()).select("model", "id", "prob")
 
 
 def score_drift(scores: DataFrame, labeled: DataFrame) -> DataFrame:
@@ -36,7 +31,7 @@ def score_drift(scores: DataFrame, labeled: DataFrame) -> DataFrame:
     """
     loans = labeled.select("id", "target", F.trunc("issue_date", "month").alias("month"))
     target = F.col("target").cast("double")
-    return latest_scores(scores).join(loans, "id").groupBy("model", "month").agg(
+    return newest_known_scores(scores).join(loans, "id").groupBy("model", "month").agg(
         F.count(F.lit(1)).alias("n_loans"),
         F.avg("prob").alias("mean_prob"),
         F.avg(target).alias("default_rate"),

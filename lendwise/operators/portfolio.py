@@ -27,8 +27,9 @@ def sweep_rates(steps: int = SWEEP_STEPS) -> list[float]:
 
 
 def latest_scores(scores: DataFrame) -> DataFrame:
-    """Per (model, id), the score row with the greatest ``scored_at``."""
-    return latest_per_key(scores, ["model", "id"], [F.col("scored_at").desc()])
+    """Per (model, id), the score row with the greatest ``scored_at``; ties take
+    the lower known probability."""
+    return latest_per_key(scores, ["model", "id"], [F.col("scored_at").desc(), F.col("prob").asc_nulls_last()])
 
 
 def align_predictions(scores: DataFrame, loan_returns: DataFrame) -> DataFrame:
@@ -36,14 +37,19 @@ def align_predictions(scores: DataFrame, loan_returns: DataFrame) -> DataFrame:
 
     Keeps ids with a non-null probability under every model present in
     ``scores`` and with a non-null return and amount in ``loan_returns`` (one row
-    per id). Scores are hash partitioned by id once; the latest-score window,
-    the completeness count and the join to the loans then reuse it.
+    per id). The newest score per (id, model) is a ``max`` aggregate (ties on
+    ``scored_at`` take the lower known probability), so an id scored any number
+    of times is reduced map-side. The completeness count then sees at most one
+    row per model and id, and its id partitioning is reused by the join to the
+    loans.
     """
     n_models = scores.select(F.countDistinct("model")).first()[0]
-    by_id = scores.select("model", "id", "prob", "scored_at").repartition("id")
-    w_latest = Window.partitionBy("id", "model").orderBy(F.col("scored_at").desc())
-    latest = by_id.withColumn("_rn", F.row_number().over(w_latest)).filter(F.col("_rn") == 1)
-    scored = latest.filter(F.col("prob").isNotNull()).withColumn(
+    newest = scores.groupBy("id", "model").agg(
+        F.max(F.struct(F.col("scored_at"), (-F.col("prob")).alias("neg_prob"))).alias("_newest")
+    )
+    scored = newest.select("model", "id", (-F.col("_newest.neg_prob")).alias("prob")).filter(
+        F.col("prob").isNotNull()
+    ).withColumn(
         "_models", F.count(F.lit(1)).over(Window.partitionBy("id"))
     ).filter(F.col("_models") == n_models)
     usable = loan_returns.filter(F.col("actual_irr").isNotNull() & F.col("amount").isNotNull()).select(

@@ -1,5 +1,6 @@
 """The one-pass sweep equals single cut-offs; results do not depend on partitioning."""
 
+import datetime as dt
 import math
 
 import pytest
@@ -60,3 +61,27 @@ def test_constant_returns_give_no_sharpe(spark):
     curve = portfolio.approval_sweep(portfolio.rank_by_risk(df)).filter("n_selected >= 10").collect()
     assert curve and all(r["sharpe"] is None for r in curve)
     assert all(close(r["roi"], 0.05) for r in curve)
+
+
+def test_alignment_reduces_a_hot_id_and_matches_brute_force(spark):
+    base = dt.datetime(2021, 1, 1)
+    rows = []
+    for i in range(4000):
+        rows.append(("m1", 1, round(0.001 * (i % 900), 3), base + dt.timedelta(minutes=i % 700)))
+        rows.append(("m2", 1, round(0.002 * (i % 400), 3), base + dt.timedelta(minutes=i % 300)))
+    rows += [("m1", 2, 0.4, base), ("m2", 2, 0.5, base), ("m2", 2, None, base + dt.timedelta(days=1))]
+    rows += [("m1", 3, 0.2, base), ("m2", 3, 0.3, base), ("m1", 4, 0.1, base)]
+    scores = spark.createDataFrame(rows, "model string, id long, prob double, scored_at timestamp")
+    loans = spark.createDataFrame([(i, 0.05 * i, 0.02, 1000.0 * i) for i in range(1, 5)],
+                                  "id long, actual_irr double, risk_free_rate double, amount double")
+    got = {(r["model"], r["id"]): r["prob"] for r in
+           portfolio.align_predictions(scores.repartition(8), loans).collect()}
+    newest = {}
+    for m, i, p, t in rows:
+        key = (t, -(p if p is not None else float("inf")))
+        if (m, i) not in newest or key > newest[(m, i)][0]:
+            newest[(m, i)] = (key, p)
+    known = {k: v[1] for k, v in newest.items() if v[1] is not None}
+    complete = {i for (_, i) in known if all((m, i) in known for m in ("m1", "m2"))}
+    assert got == {k: v for k, v in known.items() if k[1] in complete}
+    assert set(i for _, i in got) == {1, 3}
