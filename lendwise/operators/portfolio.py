@@ -228,6 +228,35 @@ def buy_all_benchmark(aligned: DataFrame, min_loans: int = MIN_SELECTED, min_std
     )
 
 
+def excess_return_by_group(rows: DataFrame, group_cols: Sequence[str], min_loans: int = MIN_SELECTED,
+                           min_std: float = 1e-9) -> DataFrame:
+    """Realized return over the risk-free rate per group: loans with a return,
+    mean return, mean risk-free rate, mean and sample deviation of the excess,
+    its Sharpe ratio (null under ``min_loans`` loans or a deviation below
+    ``min_std``) and the excess weighted by ``amount``.
+
+    Rows without a return are skipped by the aggregates rather than filtered
+    out first, so a costly return expression upstream is not evaluated twice.
+    Groups with no return are left out.
+    """
+    excess = F.col("actual_irr") - F.col("risk_free_rate")
+    weight = F.when(excess.isNotNull(), F.col("amount"))
+    agg = rows.groupBy(*group_cols).agg(
+        F.count("actual_irr").alias("n_loans"),
+        F.avg("actual_irr").alias("mean_irr"),
+        F.avg(F.when(F.col("actual_irr").isNotNull(), F.col("risk_free_rate"))).alias("mean_risk_free_rate"),
+        F.avg(excess).alias("mean_excess"),
+        F.stddev_samp(excess).alias("std_excess"),
+        (F.sum(excess * weight) / F.sum(weight)).alias("amount_weighted_excess"),
+    ).filter(F.col("n_loans") > 0)
+    enough = (F.col("n_loans") >= min_loans) & (F.col("std_excess") >= min_std)
+    return agg.select(
+        *group_cols, "n_loans", "mean_irr", "mean_risk_free_rate", "mean_excess", "std_excess",
+        F.when(enough, F.col("mean_excess") / F.col("std_excess")).alias("sharpe"),
+        "amount_weighted_excess",
+    )
+
+
 def soft_vote(scores: DataFrame, members: Sequence[str] = ("gbt_large_leaf", "gbt_deep"),
               name: str = "soft_vote") -> DataFrame:
     """Unweighted mean probability over ids that every member scored (non-null)."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lendwise.functions.parsing import parse_month, parse_percent, parse_term
 from lendwise.operators import rates, returns
-from lendwise.operators.portfolio import return_profile
+from lendwise.operators.portfolio import excess_return_by_group, return_profile
 from lendwise.operators.snapshots import latest_loans
 from lendwise.session import cut_lineage, new_run_dir
 from lendwise.sources.tables import IRR_CACHE, RATE_OBSERVATIONS, read_loans, read_table
@@ -145,3 +145,20 @@ def approx_irr_quantiles_job(spark: SparkSession, folder: str, accuracy: int = 1
         F.percentile_approx("actual_irr", qs, accuracy).alias("_q"),
     ).filter(F.col("n") > 0)
     return agg.select("grade", "term", "n", *[F.col("_q")[i].alias(f"p{int(q * 100):02d}") for i, q in enumerate(qs)])
+
+
+def vintage_excess_return_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue month and term of current loans: the realized return over the
+    risk-free rate of the loan's term on its issue date -- the risk premium each
+    vintage actually earned, with its spread, Sharpe ratio and the premium
+    weighted by amount invested."""
+    loans = current_loans(spark, folder, [*IRR_INPUTS, "term", "loan_amnt"])
+    with_irr = returns.realized_irr(loans).withColumn("issue_date", parse_month("issue_d"))
+    with_rf = rates.asof_risk_free_rate(with_irr, rate_series(spark, folder))
+    rows = with_rf.select(
+        F.trunc("issue_date", "month").alias("month"),
+        parse_term("term").alias("term_months"),
+        "actual_irr", "risk_free_rate",
+        F.coalesce(F.col("loan_amnt"), F.col("funded_amnt")).alias("amount"),
+    )
+    return excess_return_by_group(rows, ["month", "term_months"])

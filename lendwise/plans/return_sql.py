@@ -194,3 +194,28 @@ FROM latest l JOIN irr i USING (id)
 WHERE i.actual_irr IS NOT NULL
 GROUP BY l.grade
 """
+
+# Realized excess return per (issue month, term) of current loans with a return.
+VINTAGE_EXCESS_RETURN_SQL = "WITH" + LATEST_CTE + "," + TERMS_CTE + "," + SOLVE_CTE + "," + RATE_CTES + """,
+rows AS (
+  SELECT
+    CASE WHEN regexp_full_match(l.issue_d, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+         THEN CAST(strptime(l.issue_d, '%b-%Y') AS DATE) END AS month,
+    TRY_CAST(trim(l.term, ' months') AS INTEGER) AS term_months,
+    i.actual_irr, r.risk_free_rate, i.actual_irr - r.risk_free_rate AS excess,
+    coalesce(l.loan_amnt, l.funded_amnt) AS amount
+  FROM latest l JOIN irr i USING (id) JOIN loan_rf r USING (id)
+),
+agg AS (
+  SELECT month, term_months, count(actual_irr) AS n_loans, avg(actual_irr) AS mean_irr,
+    avg(CASE WHEN actual_irr IS NOT NULL THEN risk_free_rate END) AS mean_risk_free_rate,
+    avg(excess) AS mean_excess, stddev_samp(excess) AS std_excess,
+    sum(excess * CASE WHEN excess IS NOT NULL THEN amount END)
+      / sum(CASE WHEN excess IS NOT NULL THEN amount END) AS amount_weighted_excess
+  FROM rows GROUP BY 1, 2
+)
+SELECT month, term_months, n_loans, mean_irr, mean_risk_free_rate, mean_excess, std_excess,
+  CASE WHEN n_loans >= 10 AND std_excess >= 1e-9 THEN mean_excess / std_excess END AS sharpe,
+  amount_weighted_excess
+FROM agg WHERE n_loans > 0
+"""

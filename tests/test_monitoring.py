@@ -1,4 +1,4 @@
-"""Calibration drift and state concentration against plain Python on rows built here."""
+"""Calibration drift, state concentration and excess return against plain Python on rows built here."""
 
 import datetime as dt
 from collections import defaultdict
@@ -79,3 +79,27 @@ def test_state_concentration_share_is_null_without_funding(spark):
                                "id long, addr_state string, grade string, funded_amnt double, target tinyint")
     (row,) = monitoring.state_concentration(df).collect()
     assert row["funded_amount"] == 0.0 and row["funded_share"] is None
+
+
+def test_excess_return_by_group_matches_brute_force(spark):
+    import statistics
+
+    from lendwise.operators.portfolio import excess_return_by_group
+
+    rows = [("a", 0.01 * i, 0.02, float(100 * i)) for i in range(1, 13)]
+    rows += [("a", None, 0.02, 500.0), ("a", 0.05, 0.02, None)]
+    rows += [("b", 0.10, 0.03, 1000.0), ("b", -0.20, 0.03, 3000.0), ("c", None, 0.02, 100.0)]
+    df = spark.createDataFrame(rows, "g string, actual_irr double, risk_free_rate double, amount double")
+    out = {r["g"]: r for r in excess_return_by_group(df.repartition(3), ["g"]).collect()}
+    assert set(out) == {"a", "b"}
+    for g, r in out.items():
+        have = [x for x in rows if x[0] == g and x[1] is not None]
+        ex = [x[1] - x[2] for x in have]
+        assert r["n_loans"] == len(have)
+        assert r["mean_excess"] == pytest.approx(statistics.mean(ex))
+        assert r["std_excess"] == pytest.approx(statistics.stdev(ex))
+        assert r["mean_risk_free_rate"] == pytest.approx(statistics.mean(x[2] for x in have))
+        weighted = [(x[1] - x[2], x[3]) for x in have if x[3] is not None]
+        assert r["amount_weighted_excess"] == pytest.approx(sum(e * w for e, w in weighted) / sum(w for _, w in weighted))
+    assert out["a"]["sharpe"] == pytest.approx(out["a"]["mean_excess"] / out["a"]["std_excess"])
+    assert out["b"]["sharpe"] is None
