@@ -1,11 +1,13 @@
 """Calibration drift, state concentration and excess return against plain Python on rows built here."""
 
 import datetime as dt
+import statistics
 from collections import defaultdict
 
 import pytest
 
 from lendwise.operators import monitoring
+from lendwise.operators.portfolio import excess_return_by_group
 
 T0 = dt.datetime(2021, 1, 1)
 T1 = dt.datetime(2021, 2, 1)
@@ -82,10 +84,6 @@ def test_state_concentration_share_is_null_without_funding(spark):
 
 
 def test_excess_return_by_group_matches_brute_force(spark):
-    import statistics
-
-    from lendwise.operators.portfolio import excess_return_by_group
-
     rows = [("a", 0.01 * i, 0.02, float(100 * i)) for i in range(1, 13)]
     rows += [("a", None, 0.02, 500.0), ("a", 0.05, 0.02, None)]
     rows += [("b", 0.10, 0.03, 1000.0), ("b", -0.20, 0.03, 3000.0), ("c", None, 0.02, 100.0)]
