@@ -7,7 +7,8 @@ combine, so a value held by a third of all rows becomes one row per map task.
 The distinct values are then range partitioned. A count per range partition
 (at most ``partitions`` rows) shows which partition holds each wanted
 position. Only that partition gets a running count, and it is no larger than
-any other task's input.
+any other task's input. The session sizes the range exchange unless a count is
+given; adaptive coalescing merges neighboring ranges, which keeps their order.
 """
 
 from __future__ import annotations
@@ -28,8 +29,6 @@ def exact_order_statistics(df: DataFrame, value: str | Column,
     only after the per-partition counts. Positions outside ``[0, n)`` are left
     out of the result.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     v = F.col(value) if isinstance(value, str) else value
     counts = (
         df.select(v.cast("double").alias("_v"))
@@ -37,9 +36,9 @@ def exact_order_statistics(df: DataFrame, value: str | Column,
         .groupBy("_v")
         .agg(F.count(F.lit(1)).alias("_n"))
     )
+    ranged = counts.repartitionByRange(num_partitions, "_v") if num_partitions else counts.repartitionByRange("_v")
     ranged = (
-        counts.repartitionByRange(parts, "_v")
-        .withColumn("_p", F.spark_partition_id())
+        ranged.withColumn("_p", F.spark_partition_id())
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
     try:

@@ -8,6 +8,9 @@ then sorted within each partition. A per-partition position comes from
 ``monotonically_increasing_id`` (partition index in the upper bits), and a
 small table of per-``(partition, group)`` counts turns it into a global rank
 within the group. The count table has at most ``partitions + groups`` rows.
+Range partitions are sized by the session (see :func:`exact_rank`), so a cluster
+sets the shuffle partition count, or the adaptive initial partition number, to
+the data size instead of the code.
 
 Spark seeds the range partitioner's sampling with the RDD id, so two
 evaluations of the same range exchange may cut at different boundaries. The
@@ -38,12 +41,15 @@ def exact_rank(df: DataFrame, order: Sequence[str | Column], groups: Sequence[st
     ``<rank_col>_n``: the row count of the group, and with ``count_non_null``
     also ``<rank_col>_valid``: the non-null count of that column in the group.
     """
-    spark = df.sparkSession
-    parts = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order]
     keys = [F.col(g) for g in groups] + order_cols
+    # Without a given count the session sizes the range exchange: the shuffle
+    # partition count, or with adaptive execution its initial partition number
+    # coalesced to the advisory size. Coalescing merges neighboring ranges, so
+    # the order of partitions stays the order of keys.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else df.repartitionByRange(*keys)
     tagged = (
-        df.repartitionByRange(parts, *keys)
+        ranged
         .sortWithinPartitions(*keys)
         .withColumn(_POS, F.monotonically_increasing_id())
         .withColumn(_PART, F.shiftright(F.col(_POS), 33))

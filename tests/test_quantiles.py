@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lendwise.operators.quantiles import exact_median, exact_order_statistics
+from lendwise.operators.ranking import exact_rank
 from lendwise.operators.weights import cost_weights
 
 
@@ -62,3 +63,33 @@ def test_cost_weights_use_the_exact_median(spark):
         assert out[i] == pytest.approx(r / mean, rel=1e-12)
     assert sum(out.values()) / len(out) == pytest.approx(1.0, rel=1e-12)
     assert df.select(F.count("id")).first()[0] == len(out)
+
+
+@pytest.fixture
+def coalescing(spark):
+    """Adaptive execution starting from many range partitions and merging them to a tiny size."""
+    keys = {
+        "spark.sql.adaptive.enabled": "true",
+        "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "37",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "2k",
+    }
+    saved = {k: spark.conf.get(k, None) for k in keys}
+    for k, v in keys.items():
+        spark.conf.set(k, v)
+    yield spark
+    for k, v in saved.items():
+        if v is None:
+            spark.conf.unset(k)
+        else:
+            spark.conf.set(k, v)
+
+
+def test_ranks_and_order_statistics_survive_adaptive_coalescing(coalescing):
+    spark = coalescing
+    values = [float((i * 7919) % 1201) for i in range(3000)] + [5.0] * 1500
+    df = values_frame(spark, values, parts=6)
+    ranked = exact_rank(df, ["v", "id"], rank_col="r").select("id", "v", "r", "r_n").collect()
+    expected = {i: pos for pos, (v, i) in enumerate(sorted((v, i) for i, v in enumerate(values)))}
+    assert {row["id"]: row["r"] for row in ranked} == expected
+    assert {row["r_n"] for row in ranked} == {len(values)}
+    assert exact_median(df, "v") == statistics.median(values)
