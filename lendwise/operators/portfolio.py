@@ -257,6 +257,30 @@ def excess_return_by_group(rows: DataFrame, group_cols: Sequence[str], min_loans
     )
 
 
+# Sub-grades run A1 (safest) to G5: seven letters of five steps each.
+SUB_GRADE_PATTERN = "^[A-G][1-5]$"
+SUB_GRADE_STEPS = 35
+
+
+def sub_grade_score(col: str = "sub_grade") -> Column:
+    """Position of the sub-grade from A1 (0) to G5 (34) over 35, as a risk score
+    in [0, 1); a missing or unknown sub-grade scores 1.0 and ranks last."""
+    c = F.col(col)
+    position = (F.ascii(F.substr(c, F.lit(1), F.lit(1))) - F.lit(65)) * 5 + F.substr(c, F.lit(2), F.lit(1)).cast("int") - 1
+    return F.coalesce(F.when(c.rlike(SUB_GRADE_PATTERN), position / F.lit(float(SUB_GRADE_STEPS))), F.lit(1.0))
+
+
+def grade_baseline_rows(aligned: DataFrame, loans: DataFrame, name: str = "sub_grade") -> DataFrame:
+    """The evaluation loans of ``aligned`` (one row each) scored by their
+    sub-grade from ``loans`` (one row per id), as rows of a model called
+    ``name``: the ranking a lender gets with no model of its own."""
+    evaluated = aligned.select("id", "actual_irr", "risk_free_rate", "amount").dropDuplicates(["id"])
+    graded = loans.select("id", sub_grade_score().alias("prob"))
+    return evaluated.join(graded, "id").select(
+        F.lit(name).alias("model"), "id", "prob", "actual_irr", "risk_free_rate", "amount"
+    )
+
+
 def soft_vote(scores: DataFrame, members: Sequence[str] = ("gbt_large_leaf", "gbt_deep"),
               name: str = "soft_vote") -> DataFrame:
     """Unweighted mean probability over ids that every member scored (non-null)."""

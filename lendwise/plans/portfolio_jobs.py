@@ -6,7 +6,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import monitoring, portfolio, recommend, runs
-from lendwise.plans.return_jobs import loan_returns
+from lendwise.plans.return_jobs import current_loans, loan_returns
 from lendwise.plans.split_jobs import labeled_loans
 from lendwise.session import cut_lineage
 from lendwise.sources.tables import EVAL_RUNS, RISK_SCORES, read_table
@@ -152,3 +152,12 @@ def score_drift_job(spark: SparkSession, folder: str) -> DataFrame:
     see calibration drift over vintages."""
     scores = read_table(spark, folder, RISK_SCORES)
     return monitoring.score_drift(scores, labeled_loans(spark, folder).select("id", "target", "issue_date"))
+
+
+def grade_baseline_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The approval curve at rates 1% to 80% when the evaluation loans are
+    ranked by sub-grade (A1 first) instead of a model score: the baseline every
+    model's curve should beat."""
+    loans = current_loans(spark, folder, ["sub_grade"])
+    rows = portfolio.grade_baseline_rows(aligned_predictions(spark, folder), loans)
+    return portfolio.approval_sweep(portfolio.rank_by_risk(rows))

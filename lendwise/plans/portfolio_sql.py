@@ -105,12 +105,15 @@ FROM totals t LEFT JOIN agg a USING (model)
 """
 
 # The sweep: at step i the rate is 0.01 + i * 0.01 in double arithmetic.
-SWEEP_CTES = ALIGNED_CTES + """,
+def sweep_ctes(ranked: str) -> str:
+    """The approval-curve CTEs (ending in ``curve``) over a ranked CTE with
+    ``model, rnk, n_rows, actual_irr, risk_free_rate, amount``."""
+    return """
 steps AS (
   SELECT CAST(i AS INTEGER) AS step, CAST(0.01 AS DOUBLE) + i * CAST(0.01 AS DOUBLE) AS k_input
   FROM range(0, 80) t(i)
 ),
-totals AS (SELECT model, max(n_rows) AS n_rows FROM ranked GROUP BY model),
+totals AS (SELECT model, max(n_rows) AS n_rows FROM {ranked} GROUP BY model),
 sweep_grid AS (
   SELECT t.model, s.step, s.k_input, t.n_rows, CAST(floor(t.n_rows * s.k_input) AS BIGINT) AS n_selected
   FROM totals t CROSS JOIN steps s
@@ -119,7 +122,7 @@ agg AS (
   SELECT g.model, g.step, avg(r.actual_irr - r.risk_free_rate) AS m,
     stddev_samp(r.actual_irr - r.risk_free_rate) AS s,
     sum(r.actual_irr * r.amount) AS profit, sum(r.amount) AS invested
-  FROM sweep_grid g JOIN ranked r ON r.model = g.model AND r.rnk < g.n_selected
+  FROM sweep_grid g JOIN {ranked} r ON r.model = g.model AND r.rnk < g.n_selected
   GROUP BY g.model, g.step
 ),
 curve AS (
@@ -129,7 +132,10 @@ curve AS (
     CASE WHEN g.n_selected >= 10 THEN a.profit END AS total_profit,
     CASE WHEN g.n_selected >= 10 AND a.invested > 1e-12 THEN a.profit / a.invested END AS roi
   FROM sweep_grid g LEFT JOIN agg a USING (model, step)
-)"""
+)""".format(ranked=ranked)
+
+
+SWEEP_CTES = ALIGNED_CTES + "," + sweep_ctes("ranked")
 
 APPROVAL_SWEEP_SQL = "WITH" + SWEEP_CTES + """
 SELECT model, step, k_input, approval_rate, n_selected, invested_amount, sharpe, total_profit, roi FROM curve
@@ -304,3 +310,21 @@ FROM newest s JOIN labeled l USING (id)
 WHERE s.prob IS NOT NULL
 GROUP BY 1, 2
 """
+
+# The same curve with loans ranked by sub-grade (A1 safest) on the evaluation loans.
+GRADE_BASELINE_SWEEP_SQL = "WITH" + ALIGNED_CTES + """,
+baseline AS (
+  SELECT 'sub_grade' AS model, a.id,
+    coalesce(CASE WHEN regexp_full_match(l.sub_grade, '[A-G][1-5]')
+                  THEN ((ascii(substr(l.sub_grade, 1, 1)) - 65) * 5 + CAST(substr(l.sub_grade, 2, 1) AS INTEGER) - 1)
+                       / CAST(35.0 AS DOUBLE) END, 1.0) AS prob,
+    a.actual_irr, a.risk_free_rate, a.amount
+  FROM (SELECT DISTINCT id, actual_irr, risk_free_rate, amount FROM aligned) a JOIN latest l USING (id)
+),
+ranked_baseline AS (
+  SELECT *, row_number() OVER (PARTITION BY model ORDER BY prob, id) - 1 AS rnk,
+    count(*) OVER (PARTITION BY model) AS n_rows
+  FROM baseline
+),""" + sweep_ctes("ranked_baseline") + """
+SELECT model, step, k_input, approval_rate, n_selected, invested_amount, sharpe, total_profit, roi FROM curve
+"""

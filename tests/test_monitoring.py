@@ -1,4 +1,4 @@
-"""Calibration drift, state concentration and excess return against plain Python on rows built here."""
+"""Calibration drift, state concentration, excess return and the sub-grade score against plain Python on rows built here."""
 
 import datetime as dt
 import statistics
@@ -7,7 +7,7 @@ from collections import defaultdict
 import pytest
 
 from lendwise.operators import monitoring
-from lendwise.operators.portfolio import excess_return_by_group
+from lendwise.operators.portfolio import excess_return_by_group, sub_grade_score
 
 T0 = dt.datetime(2021, 1, 1)
 T1 = dt.datetime(2021, 2, 1)
@@ -101,3 +101,11 @@ def test_excess_return_by_group_matches_brute_force(spark):
         assert r["amount_weighted_excess"] == pytest.approx(sum(e * w for e, w in weighted) / sum(w for _, w in weighted))
     assert out["a"]["sharpe"] == pytest.approx(out["a"]["mean_excess"] / out["a"]["std_excess"])
     assert out["b"]["sharpe"] is None
+
+
+def test_sub_grade_score_orders_grades_and_ranks_unknown_last(spark):
+    values = ["A1", "A5", "B1", "G5", "a1", "H1", "B3 ", "B0", None, ""]
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, sub_grade string")
+    got = {r["id"]: r["s"] for r in df.select("id", sub_grade_score().alias("s")).collect()}
+    assert [got[i] for i in range(4)] == [0.0, 4 / 35, 5 / 35, 34 / 35]
+    assert all(got[i] == 1.0 for i in range(4, len(values)))
