@@ -60,3 +60,33 @@ def state_concentration(labeled: DataFrame) -> DataFrame:
     return groups.withColumn(
         "funded_share", F.when(total > 0, F.col("funded_amount") / total)
     ).select("addr_state", "grade", "n_loans", "funded_amount", "funded_share", "default_rate")
+
+
+def loss_given_default(labeled: DataFrame) -> DataFrame:
+    """Per issue month and grade of charged-off loans: defaults, exposure at
+    charge-off, recoveries net of collection fees, and the share of exposure
+    lost.
+
+    ``labeled`` holds one row per finished loan with ``issue_date``, ``grade``,
+    ``target``, ``funded_amnt``, ``total_rec_prncp``, ``recoveries`` and
+    ``collection_recovery_fee``. Exposure is funded principal not repaid,
+    never below 0; missing amounts count as 0. The loss share is
+    ``(exposure - net recovery) / exposure`` over the group, null without
+    exposure. Null grade is its own group.
+    """
+    def amount(c: str):
+        return F.coalesce(F.col(c), F.lit(0.0))
+
+    exposure = F.greatest(F.lit(0.0), amount("funded_amnt") - amount("total_rec_prncp"))
+    net = amount("recoveries") - amount("collection_recovery_fee")
+    groups = labeled.filter(F.col("target") == 1).groupBy(
+        F.trunc("issue_date", "month").alias("month"), "grade"
+    ).agg(
+        F.count(F.lit(1)).alias("n_defaults"),
+        F.sum(exposure).alias("exposure"),
+        F.sum(net).alias("net_recovery"),
+    )
+    return groups.withColumn(
+        "loss_given_default",
+        F.when(F.col("exposure") > 0, (F.col("exposure") - F.col("net_recovery")) / F.col("exposure")),
+    )

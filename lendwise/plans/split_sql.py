@@ -74,3 +74,22 @@ SELECT addr_state, grade, n_loans, funded_amount,
   default_rate
 FROM groups
 """
+
+# Exposure at charge-off, net recoveries and loss share per (issue month, grade).
+LOSS_GIVEN_DEFAULT_SQL = "WITH" + LATEST_CTE + """,
+defaulted AS (
+  SELECT CAST(strptime(issue_d, '%b-%Y') AS DATE) AS month, grade,
+    greatest(0.0, coalesce(funded_amnt, 0.0) - coalesce(total_rec_prncp, 0.0)) AS exposure,
+    coalesce(recoveries, 0.0) - coalesce(collection_recovery_fee, 0.0) AS net
+  FROM latest
+  WHERE loan_status = 'Charged Off'
+    AND regexp_full_match(issue_d, '(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-[0-9]{4}')
+),
+groups AS (
+  SELECT month, grade, count(*) AS n_defaults, sum(exposure) AS exposure, sum(net) AS net_recovery
+  FROM defaulted GROUP BY 1, 2
+)
+SELECT month, grade, n_defaults, exposure, net_recovery,
+  CASE WHEN exposure > 0 THEN (exposure - net_recovery) / exposure END AS loss_given_default
+FROM groups
+"""

@@ -1,4 +1,5 @@
-"""Calibration drift, state concentration, excess return and the sub-grade score against plain Python on rows built here."""
+"""Monitoring cuts (calibration drift, concentration, excess return, sub-grade score, loss given
+default) against plain Python on rows built here."""
 
 import datetime as dt
 import statistics
@@ -109,3 +110,34 @@ def test_sub_grade_score_orders_grades_and_ranks_unknown_last(spark):
     got = {r["id"]: r["s"] for r in df.select("id", sub_grade_score().alias("s")).collect()}
     assert [got[i] for i in range(4)] == [0.0, 4 / 35, 5 / 35, 34 / 35]
     assert all(got[i] == 1.0 for i in range(4, len(values)))
+
+
+def test_loss_given_default_matches_brute_force(spark):
+    d1, d2 = dt.date(2016, 3, 1), dt.date(2016, 4, 1)
+    rows = [
+        (1, d1, "A", 1, 10000.0, 4000.0, 600.0, 100.0),
+        (2, d1, "A", 1, 5000.0, 5500.0, 0.0, 0.0),       # over-repaid: no exposure
+        (3, d1, "A", 0, 8000.0, 8000.0, 0.0, 0.0),       # fully paid: not a default
+        (4, d1, None, 1, 3000.0, None, None, None),      # missing amounts count as 0
+        (5, d2, "B", 1, 2000.0, 2000.0, 50.0, 10.0),     # no exposure left: share is null
+        (6, d1, "A", 1, None, 1000.0, 200.0, None),
+    ]
+    schema = ("id long, issue_date date, grade string, target tinyint, funded_amnt double, "
+              "total_rec_prncp double, recoveries double, collection_recovery_fee double")
+    df = spark.createDataFrame(rows, schema)
+    out = {(r["month"], r["grade"]): r for r in monitoring.loss_given_default(df.repartition(3)).collect()}
+    groups = defaultdict(list)
+    for _, d, g, t, f, p, rec, fee in rows:
+        if t == 1:
+            groups[(d, g)].append((max(0.0, (f or 0.0) - (p or 0.0)), (rec or 0.0) - (fee or 0.0)))
+    assert set(out) == set(groups)
+    for key, items in groups.items():
+        r = out[key]
+        exposure, net = sum(e for e, _ in items), sum(n for _, n in items)
+        assert r["n_defaults"] == len(items)
+        assert r["exposure"] == pytest.approx(exposure) and r["net_recovery"] == pytest.approx(net)
+        if exposure > 0:
+            assert r["loss_given_default"] == pytest.approx((exposure - net) / exposure)
+        else:
+            assert r["loss_given_default"] is None
+    assert out[(d2, "B")]["loss_given_default"] is None
