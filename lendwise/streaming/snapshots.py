@@ -2,20 +2,24 @@
 
 Snapshots arrive as Parquet files in any order, including late re-deliveries
 of older snapshots. Each micro-batch is reduced to its newest row per loan id
-and upserted into the loan table as its own folder ``batch_id=<n>``; the
-current row of a loan is the newest ``loaded_at`` over all folders, so a late
-older snapshot never replaces a newer one and a repeated row changes nothing.
-
-Writing a batch only touches that batch's folder (overwrite), so a batch that
-is replayed after a failure rewrites the same rows, and the streaming
-checkpoint records which batches are done: a stop and restart loses and
-doubles nothing. The per-batch cost grows with the batch, not with the table.
-:func:`compact_loan_table` folds the batch folders into one new version when
-their number grows.
+and upserted into the loan table as a new folder
+``batch_id=<n>/attempt=<unique>``; the current row of a loan is the newest
+``loaded_at`` over all folders, so a late older snapshot never replaces a newer
+one and a repeated row changes nothing.
+
+A write never replaces or deletes anything. A batch replayed after a failure
+reads the same files (the streaming checkpoint fixes each batch's files) and
+writes the same rows into a new attempt folder, where they are copies that the
+newest-row read ignores; the checkpoint records which batches are done, so a
+stop and restart loses nothing. The per-batch cost grows with the batch, not
+with the table. :func:`compact_loan_table` folds the folders into one new
+version when their number grows.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,6 +28,7 @@ from lendwise.operators.snapshots import latest_per_key
 from lendwise.sources.tables import loans_raw_schema, stream_loans
 
 BATCH_COLUMN = "batch_id"
+ATTEMPT_COLUMN = "attempt"
 
 
 def _newest_first():
@@ -35,7 +40,8 @@ def upsert_batch(table_path: str):
 
     def run(batch: DataFrame, batch_id: int) -> None:
         newest = latest_per_key(batch, ["id"], _newest_first())
-        newest.write.mode("overwrite").parquet(f"{table_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}")
+        folder = f"{table_path.rstrip('/')}/{BATCH_COLUMN}={int(batch_id)}/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}"
+        newest.write.mode("errorifexists").parquet(folder)
 
     return run
 
@@ -61,6 +67,8 @@ def read_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
 
 
 def compact_loan_table(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:
-    """Write the current loan table as one new version at ``out_path``."""
-    read_loan_table(spark, table_path).write.mode("errorifexists").parquet(f"{out_path.rstrip('/')}/{BATCH_COLUMN}=0")
-    return spark.read.parquet(out_path).drop(BATCH_COLUMN)
+    """Write the current loan table as one new version at ``out_path``, in the
+    folder layout of the stream, so later batches can be added to it."""
+    folder = f"{out_path.rstrip('/')}/{BATCH_COLUMN}=0/{ATTEMPT_COLUMN}=a{uuid.uuid4().hex}"
+    read_loan_table(spark, table_path).write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(out_path).drop(BATCH_COLUMN, ATTEMPT_COLUMN)

@@ -11,7 +11,7 @@ from lendwise.plans import portfolio_jobs, return_jobs
 from lendwise.sources.reports import read_report_table, write_report_tables
 from lendwise.sources.tables import loans_raw_schema, read_loans, read_processed, write_processed
 from lendwise.streaming.preprocess import start_preprocess_stream
-from lendwise.streaming.snapshots import read_loan_table, start_snapshot_stream
+from lendwise.streaming.snapshots import compact_loan_table, read_loan_table, start_snapshot_stream, upsert_batch
 
 
 def snapshot_files(spark, sf001, folder, parts):
@@ -165,3 +165,26 @@ def test_write_report_tables_job(spark, sf001, tmp_path):
     out = portfolio_jobs.write_report_tables_job(spark, sf001, str(tmp_path / "reports"))
     names = {r["table_name"]: r["n_rows"] for r in out.collect()}
     assert len(names) == 10 and names["approval_sweep"] == 240
+
+
+def test_replayed_batch_and_batch_after_compaction_change_nothing(spark, tmp_path):
+    schema = loans_raw_schema()
+    t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2020, 2, 1)
+
+    def batch(rows):
+        full = [{**{f.name: None for f in schema.fields}, "id": i, "loaded_at": t, "loan_status": s}
+                for i, t, s in rows]
+        return spark.createDataFrame(full, schema)
+
+    table = str(tmp_path / "table")
+    first = batch([(1, t0, "Current"), (2, t1, "Current")])
+    upsert_batch(table)(first, 0)
+    upsert_batch(table)(first, 0)  # the same batch replayed after a failure
+    upsert_batch(table)(batch([(1, t1, "Fully Paid"), (2, t0, "Charged Off")]), 1)
+    current = {r["id"]: r["loan_status"] for r in read_loan_table(spark, table).collect()}
+    assert current == {1: "Fully Paid", 2: "Current"}
+    compacted = str(tmp_path / "compacted")
+    assert compact_loan_table(spark, table, compacted).count() == 2
+    upsert_batch(compacted)(batch([(3, t0, "Current")]), 2)
+    after = {r["id"]: r["loan_status"] for r in read_loan_table(spark, compacted).collect()}
+    assert after == {1: "Fully Paid", 2: "Current", 3: "Current"}
