@@ -1,5 +1,6 @@
-"""Model frame and fitted presets: no leaking feature, sane probabilities."""
+"""Model frame and fitted presets: no leaking feature, sane probabilities, held-out accuracy."""
 
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from lendwise.operators import models
@@ -30,3 +31,22 @@ def test_repeated_holdout_has_every_model_and_the_benchmark(spark, sf0001):
     runs = model_jobs.repeated_holdout_job(spark, sf0001, TINY)
     got = {r["model"] for r in runs.collect()}
     assert got == {"gbt_subsampled", "gbt_large_leaf", "gbt_deep", "soft_vote", "buy_all"}
+
+
+def test_presets_learn_a_planted_signal_on_held_out_rows(spark):
+    # Rows made up for the test: default whenever the first feature is high, the second is noise.
+    rows = [(i, float((i * 37) % 100), float((i * 91) % 17), int((i * 37) % 100 >= 70), 1.0) for i in range(2000)]
+    df = spark.createDataFrame(rows, "id long, x_signal double, x_noise double, target int, sample_weight double")
+    train, held_out = df.filter("id % 5 != 0"), df.filter("id % 5 = 0")
+    evaluator = BinaryClassificationEvaluator(labelCol="target")
+    for name, preset in models.SWEEP_PRESETS.items():
+        model = models.fit_default_model(train, ["x_signal", "x_noise"], preset.scaled(3), seed=1)
+        assert evaluator.evaluate(model.transform(held_out)) > 0.95, name
+
+
+def test_trained_models_beat_chance_on_held_out_loans(spark, sf001):
+    report = model_jobs.train_default_models_job(spark, sf001, TINY)
+    aucs = {(r["model"], r["split"]): r["auc"] for r in report.collect()}
+    assert set(aucs) == {(m, s) for m in models.SWEEP_PRESETS for s in ("val", "test")}
+    assert all(auc > 0.5 for auc in aucs.values()), aucs
+    assert sum(aucs.values()) / len(aucs) > 0.55, aucs
