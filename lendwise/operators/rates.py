@@ -152,8 +152,11 @@ def asof_risk_free_rate(loans: DataFrame, series: DataFrame, issue_col: str = "i
     null rate give ``default_rate``.
     """
     grid = daily_rate_grid(series)
-    side = _grid_side(grid, grid_row_bound(series))
-    last_days = F.broadcast(series.groupBy("series").agg(F.max("observation_date").alias("_last_day")))
+    grid_rows = grid_row_bound(series)
+    side = _grid_side(grid, grid_rows)
+    # One row per series; every series adds at least one grid day, so the grid's
+    # counted bound also bounds this table.
+    last_days = _grid_side(series.groupBy("series").agg(F.max("observation_date").alias("_last_day")), grid_rows)
     keyed = loans.withColumn("_series", term_series(term_col, series_36, series_60)).join(
         last_days.withColumnRenamed("series", "_series"), "_series", "left"
     ).withColumn(

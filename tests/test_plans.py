@@ -1,5 +1,6 @@
 """Physical plans: JVM-only expressions, map-side reduction, broadcasts that are bounded."""
 
+from lendwise.operators import rates
 from lendwise.plans import portfolio_jobs, return_jobs
 
 
@@ -36,3 +37,15 @@ def test_rate_grid_is_broadcast_and_scan_is_pruned(spark, sf001):
 def test_ranks_do_not_gather_rows_in_one_partition(spark, sf001):
     plan = plan_text(portfolio_jobs.approval_sweep_job(spark, sf001))
     assert "SinglePartition" not in plan
+
+
+def test_rate_lookup_above_the_broadcast_bound_shuffles_and_agrees(spark, sf001, monkeypatch):
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        broadcast = sorted(map(tuple, return_jobs.asof_risk_free_rate_job(spark, sf001).collect()))
+        monkeypatch.setattr(rates, "MAX_BROADCAST_GRID_ROWS", 0)
+        df = return_jobs.asof_risk_free_rate_job(spark, sf001)
+        assert "BroadcastHashJoin" not in plan_text(df)
+        assert sorted(map(tuple, df.collect())) == broadcast
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
