@@ -90,3 +90,29 @@ def loss_given_default(labeled: DataFrame) -> DataFrame:
         "loss_given_default",
         F.when(F.col("exposure") > 0, (F.col("exposure") - F.col("net_recovery")) / F.col("exposure")),
     )
+
+
+def prepayment_profile(terms: DataFrame) -> DataFrame:
+    """Per issue month and term of fully paid loans: loans, loans paid off
+    before their term ended, that share, and mean months on book.
+
+    ``terms`` holds one row per loan with ``loan_status``, ``issue_date``,
+    ``term_months`` and ``n_months`` (months on book, 0 when unknown). A loan
+    whose months on book or term is unknown counts in ``n_paid`` only. Early
+    payoff shortens a loan's cash flows, which is why realized returns differ
+    from the quoted rate.
+    """
+    on_book = F.when(F.col("n_months") > 0, F.col("n_months"))
+    early = on_book < F.col("term_months")
+    paid = terms.filter((F.col("loan_status") == "Fully Paid") & F.col("issue_date").isNotNull())
+    groups = paid.groupBy(F.trunc("issue_date", "month").alias("month"), "term_months").agg(
+        F.count(F.lit(1)).alias("n_paid"),
+        F.count(F.when(early, F.lit(True))).alias("n_prepaid"),
+        F.count(early).alias("_known"),
+        F.avg(on_book).alias("mean_months_on_book"),
+    )
+    return groups.select(
+        "month", "term_months", "n_paid", "n_prepaid",
+        F.when(F.col("_known") > 0, F.col("n_prepaid") / F.col("_known")).alias("prepaid_share"),
+        "mean_months_on_book",
+    )

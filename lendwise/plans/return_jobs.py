@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.parsing import parse_month, parse_percent, parse_term
-from lendwise.operators import rates, returns
+from lendwise.operators import monitoring, rates, returns
 from lendwise.operators.portfolio import excess_return_by_group, return_profile
 from lendwise.operators.snapshots import latest_loans
 from lendwise.session import cut_lineage, new_run_dir
@@ -162,3 +162,14 @@ def vintage_excess_return_job(spark: SparkSession, folder: str) -> DataFrame:
         F.coalesce(F.col("loan_amnt"), F.col("funded_amnt")).alias("amount"),
     )
     return excess_return_by_group(rows, ["month", "term_months"])
+
+
+def prepayment_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per issue month and term of current fully paid loans: how many were paid
+    off before their term ended, and the mean months on book."""
+    loans = current_loans(spark, folder, [*IRR_INPUTS, "term"])
+    terms = returns.cashflow_terms(loans).withColumns({
+        "issue_date": parse_month("issue_d"),
+        "term_months": parse_term("term"),
+    })
+    return monitoring.prepayment_profile(terms)

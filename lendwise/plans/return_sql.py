@@ -219,3 +219,24 @@ SELECT month, term_months, n_loans, mean_irr, mean_risk_free_rate, mean_excess,
   amount_weighted_excess
 FROM agg WHERE n_loans > 0
 """
+
+# Early payoff per (issue month, term) of current fully paid loans.
+PREPAYMENT_PROFILE_SQL = "WITH" + LATEST_CTE + "," + TERMS_CTE + """,
+paid AS (
+  SELECT d.issue_date AS month, TRY_CAST(trim(d.term, ' months') AS INTEGER) AS term_months,
+    CASE WHEN t.n_months > 0 THEN t.n_months END AS on_book
+  FROM dated d JOIN terms t ON d.id = t.id
+  WHERE d.loan_status = 'Fully Paid' AND d.issue_date IS NOT NULL
+),
+groups AS (
+  SELECT month, term_months, count(*) AS n_paid,
+    count(*) FILTER (WHERE on_book < term_months) AS n_prepaid,
+    count(on_book < term_months) AS known,
+    avg(on_book) AS mean_months_on_book
+  FROM paid GROUP BY 1, 2
+)
+SELECT month, term_months, n_paid, n_prepaid,
+  CASE WHEN known > 0 THEN CAST(n_prepaid AS DOUBLE) / known END AS prepaid_share,
+  mean_months_on_book
+FROM groups
+"""

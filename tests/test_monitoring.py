@@ -1,5 +1,5 @@
 """Monitoring cuts (calibration drift, concentration, excess return, sub-grade score, loss given
-default) against plain Python on rows built here."""
+default, prepayment) against plain Python on rows built here."""
 
 import datetime as dt
 import statistics
@@ -141,3 +141,28 @@ def test_loss_given_default_matches_brute_force(spark):
         else:
             assert r["loss_given_default"] is None
     assert out[(d2, "B")]["loss_given_default"] is None
+
+
+def test_prepayment_profile_matches_brute_force(spark):
+    d1, d2 = dt.date(2015, 1, 1), dt.date(2015, 2, 1)
+    rows = [
+        (1, "Fully Paid", d1, 36, 12), (2, "Fully Paid", d1, 36, 36), (3, "Fully Paid", d1, 36, 0),
+        (4, "Fully Paid", d1, 60, 59), (5, "Charged Off", d1, 36, 5), (6, "Fully Paid", None, 36, 10),
+        (7, "Fully Paid", d2, None, 20), (8, "Fully Paid", d2, 36, 40),
+    ]
+    df = spark.createDataFrame(rows, "id long, loan_status string, issue_date date, term_months int, n_months int")
+    out = {(r["month"], r["term_months"]): r for r in monitoring.prepayment_profile(df.repartition(3)).collect()}
+    groups = defaultdict(list)
+    for _, status, d, term, months in rows:
+        if status == "Fully Paid" and d is not None:
+            groups[(d, term)].append((term, months if months > 0 else None))
+    assert set(out) == set(groups)
+    for key, items in groups.items():
+        r = out[key]
+        known = [m < t for t, m in items if m is not None and t is not None]
+        on_book = [m for _, m in items if m is not None]
+        assert r["n_paid"] == len(items)
+        assert r["n_prepaid"] == sum(known)
+        assert r["prepaid_share"] == (pytest.approx(sum(known) / len(known)) if known else None)
+        assert r["mean_months_on_book"] == (pytest.approx(sum(on_book) / len(on_book)) if on_book else None)
+    assert out[(d1, 36)]["n_prepaid"] == 1 and out[(d2, None)]["prepaid_share"] is None

@@ -65,6 +65,7 @@ CASES = {
     "run_summaries": (portfolio_jobs.run_summaries_job, portfolio_sql.RUN_SUMMARIES_SQL),
     "reshape_runs_wide": (portfolio_jobs.reshape_runs_wide_job, portfolio_sql.RESHAPE_RUNS_WIDE_SQL),
     "score_drift": (portfolio_jobs.score_drift_job, portfolio_sql.SCORE_DRIFT_SQL),
+    "prepayment_profile": (return_jobs.prepayment_profile_job, return_sql.PREPAYMENT_PROFILE_SQL),
     "loss_given_default": (split_jobs.loss_given_default_job, split_sql.LOSS_GIVEN_DEFAULT_SQL),
     "grade_baseline_sweep": (portfolio_jobs.grade_baseline_sweep_job, portfolio_sql.GRADE_BASELINE_SWEEP_SQL),
     "vintage_excess_return": (return_jobs.vintage_excess_return_job, return_sql.VINTAGE_EXCESS_RETURN_SQL),
