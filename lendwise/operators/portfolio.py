@@ -233,7 +233,8 @@ def excess_return_by_group(rows: DataFrame, group_cols: Sequence[str], min_loans
     """Realized return over the risk-free rate per group: loans with a return,
     mean return, mean risk-free rate, mean and sample deviation of the excess,
     its Sharpe ratio (null under ``min_loans`` loans or a deviation below
-    ``min_std``) and the excess weighted by ``amount``.
+    ``min_std``) and the excess weighted by ``amount`` (null when the amounts
+    sum to zero).
 
     Rows without a return are skipped by the aggregates rather than filtered
     out first, so a costly return expression upstream is not evaluated twice.
@@ -247,7 +248,7 @@ def excess_return_by_group(rows: DataFrame, group_cols: Sequence[str], min_loans
         F.avg(F.when(F.col("actual_irr").isNotNull(), F.col("risk_free_rate"))).alias("mean_risk_free_rate"),
         F.avg(excess).alias("mean_excess"),
         F.stddev_samp(excess).alias("std_excess"),
-        (F.sum(excess * weight) / F.sum(weight)).alias("amount_weighted_excess"),
+        F.try_divide(F.sum(excess * weight), F.sum(weight)).alias("amount_weighted_excess"),
     ).filter(F.col("n_loans") > 0)
     enough = (F.col("n_loans") >= min_loans) & (F.col("std_excess") >= min_std)
     return agg.select(

@@ -210,8 +210,9 @@ agg AS (
   SELECT month, term_months, count(actual_irr) AS n_loans, avg(actual_irr) AS mean_irr,
     avg(CASE WHEN actual_irr IS NOT NULL THEN risk_free_rate END) AS mean_risk_free_rate,
     avg(excess) AS mean_excess, stddev_samp(excess) AS std_excess,
-    sum(excess * CASE WHEN excess IS NOT NULL THEN amount END)
-      / sum(CASE WHEN excess IS NOT NULL THEN amount END) AS amount_weighted_excess
+    CASE WHEN sum(CASE WHEN excess IS NOT NULL THEN amount END) <> 0
+         THEN sum(excess * CASE WHEN excess IS NOT NULL THEN amount END)
+              / sum(CASE WHEN excess IS NOT NULL THEN amount END) END AS amount_weighted_excess
   FROM rows GROUP BY 1, 2
 )
 SELECT month, term_months, n_loans, mean_irr, mean_risk_free_rate, mean_excess, std_excess,

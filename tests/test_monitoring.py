@@ -166,3 +166,10 @@ def test_prepayment_profile_matches_brute_force(spark):
         assert r["prepaid_share"] == (pytest.approx(sum(known) / len(known)) if known else None)
         assert r["mean_months_on_book"] == (pytest.approx(sum(on_book) / len(on_book)) if on_book else None)
     assert out[(d1, 36)]["n_prepaid"] == 1 and out[(d2, None)]["prepaid_share"] is None
+
+
+def test_excess_return_with_zero_amounts_has_no_weighted_excess(spark):
+    df = spark.createDataFrame([("a", 0.1, 0.02, 0.0), ("a", 0.2, 0.02, 0.0)],
+                               "g string, actual_irr double, risk_free_rate double, amount double")
+    (row,) = excess_return_by_group(df, ["g"]).collect()
+    assert row["n_loans"] == 2 and row["amount_weighted_excess"] is None
