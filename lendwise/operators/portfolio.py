@@ -267,7 +267,7 @@ def sub_grade_score(col: str = "sub_grade") -> Column:
     """Position of the sub-grade from A1 (0) to G5 (34) over 35, as a risk score
     in [0, 1); a missing or unknown sub-grade scores 1.0 and ranks last."""
     c = F.col(col)
-    position = (F.ascii(F.substr(c, F.lit(1), F.lit(1))) - F.lit(65)) * 5 + F.substr(c, F.lit(2), F.lit(1)).cast("int") - 1
+    position = (F.ascii(F.substr(c, F.lit(1), F.lit(1))) - F.lit(65)) * 5 + F.substr(c, F.lit(2), F.lit(1)).try_cast("int") - 1
     return F.coalesce(F.when(c.rlike(SUB_GRADE_PATTERN), position / F.lit(float(SUB_GRADE_STEPS))), F.lit(1.0))
 
 

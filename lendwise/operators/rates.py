@@ -26,14 +26,14 @@ def load_rate_series(observations: DataFrame, series_col: str = "series",
     """Clean long table ``(series, observation_date, rate)`` in percent.
 
     Values are trimmed and read as decimals; '.', empty or unparsable text is
-    null. Exact repeats collapse; two different values for one series and date
-    fail the job.
+    null. Rows without a series or a readable date are dropped. Exact repeats
+    collapse; two different values for one series and date fail the job.
     """
-    rows = observations.filter(F.col(series_col).isNotNull() & F.col(date_col).isNotNull()).select(
+    rows = observations.select(
         F.col(series_col).alias("series"),
-        F.col(date_col).cast("date").alias("observation_date"),
+        F.col(date_col).try_cast("date").alias("observation_date"),
         F.trim(F.col(value_col).cast("string")).try_cast("double").alias("rate"),
-    )
+    ).filter(F.col("series").isNotNull() & F.col("observation_date").isNotNull())
     grouped = rows.groupBy("series", "observation_date").agg(
         F.min("rate").alias("rate"),
         F.max("rate").alias("_max"),

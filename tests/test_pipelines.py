@@ -188,3 +188,11 @@ def test_replayed_batch_and_batch_after_compaction_change_nothing(spark, tmp_pat
     upsert_batch(compacted)(batch([(3, t0, "Current")]), 2)
     after = {r["id"]: r["loan_status"] for r in read_loan_table(spark, compacted).collect()}
     assert after == {1: "Fully Paid", 2: "Current", 3: "Current"}
+
+
+def test_yield_rows_with_unreadable_dates_are_dropped(spark):
+    obs = spark.createDataFrame(
+        [("GS3", "2015-01-01", "1.5"), ("GS3", "not a date", "1.6"), (None, "2015-02-01", "1.7")],
+        "series string, observation_date string, value string")
+    rows = rates.load_rate_series(obs).collect()
+    assert [(r["series"], str(r["observation_date"]), r["rate"]) for r in rows] == [("GS3", "2015-01-01", 1.5)]
