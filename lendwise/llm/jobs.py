@@ -2,19 +2,40 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.llm.chunk_dedup import chunk_duplicates
 from lendwise.llm.exact_dedup import exact_duplicates, normalized
+from lendwise.llm.labels import held_out, training_texts
+from lendwise.llm.line_dedup import line_duplicates
 from lendwise.llm.mixing import fair_queue, word_count
+from lendwise.llm.packing import pack_documents
+from lendwise.llm.quality import fit_quality, quality_score
 from lendwise.llm.simhash import fingerprint, fingerprint_groups
+from lendwise.llm.substring_dedup import substring_duplicates
 from lendwise.llm.tables import numbered
+from lendwise.llm.toxicity import fit_toxicity, toxicity_score
+from lendwise.llm.vector_dedup import vector_duplicates
+
+GOOD, TOXIC = 0.3, 0.5
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
 
 
+def read_labels(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.parquet(f"{folder}/labels.parquet")
+
+
+def tokenizer_file() -> str:
+    """Ranks of the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+
+
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
     """Words that the mix of all sources takes from each document, with its source's size and target."""
     rows = numbered(read_documents(spark, folder).select(
@@ -34,3 +55,45 @@ def simhash_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = numbered(read_documents(spark, folder).select("doc_id", fingerprint(F.col("text")).alias("fp")), "simhash")
     return fingerprint_groups(rows).select(
         "doc_id", F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def quality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality of every document under the discriminant fitted on the labeled training folds."""
+    docs = read_documents(spark, folder)
+    model = fit_quality(training_texts(docs, read_labels(spark, folder), "quality"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
+
+
+def toxicity_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity of every document under the grammar fitted on the labeled training folds."""
+    docs = read_documents(spark, folder)
+    model = fit_toxicity(training_texts(docs, read_labels(spark, folder), "toxic"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), toxicity_score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= TOXIC).cast("int"))
+
+
+def chunk_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold, by content-defined chunks."""
+    return chunk_duplicates(read_documents(spark, folder))
+
+
+def pack_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every piece of a tokenized document with its place in the packed training sequences."""
+    return pack_documents(read_documents(spark, folder), tokenizer_file()).select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def vector_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding with its near duplicates of the same label: their number and smallest id."""
+    return vector_duplicates(spark.read.parquet(f"{folder}/embeddings.parquet"))
+
+
+def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes of every document left without the 50-byte strings that earlier documents hold."""
+    return substring_duplicates(read_documents(spark, folder)).drop("text")
+
+
+def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier."""
+    return line_duplicates(read_documents(spark, folder))
