@@ -104,16 +104,18 @@ def earlier_windows(rows: np.ndarray, header: np.ndarray) -> tuple[np.ndarray, n
     most_ahead, most_behind = np.zeros(n, np.int64), np.zeros(n, np.int64)
     most_ahead[forward] = np.maximum(ahead, np.append(ahead[1:], 0))
     most_behind[backward] = np.maximum(behind, np.append(behind[1:], 0))
+    able = np.flatnonzero(most_ahead + most_behind >= LENGTH)
+    ranks = np.empty((2, n), np.int64)
+    ranks[0, forward] = ranks[1, backward] = np.arange(n)
+    ranks, most_ahead, most_behind, own = ranks[:, able], most_ahead[able], most_behind[able], header[able]
     found_rows, found_k = [], []
     for k in range(MARGIN + 1):
-        able = (header["before"] >= k) & (header["after"] >= LENGTH - k) & (most_ahead >= LENGTH - k) & (most_behind >= k)
-        picked = np.flatnonzero(able)
+        picked = np.flatnonzero((own["before"] >= k) & (own["after"] >= LENGTH - k) & (most_ahead >= LENGTH - k) & (most_behind >= k))
         if len(picked) < 2:
             continue
-        right, left = np.empty(n, np.uint64), np.empty(n, np.uint64)
-        right[forward] = np.cumsum(ahead < LENGTH - k)
-        left[backward] = np.cumsum(behind < k) if k else 0
-        code = (right[picked] << np.uint64(32)) | left[picked]
+        right = np.cumsum(ahead < LENGTH - k)[ranks[0, picked]]
+        left = np.cumsum(behind < k)[ranks[1, picked]]
+        code, picked = (right << 32) | left, able[picked]
         order = np.lexsort((header["id"][picked], code))
         picked, code = picked[order], code[order]
         start = np.concatenate([[True], code[1:] != code[:-1]])
