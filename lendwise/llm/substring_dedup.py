@@ -168,7 +168,7 @@ def substring_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
             header, around = np.concatenate(headers), np.concatenate(rows)
             headers.clear()
             rows.clear()
-            order, shared = sort_rows(around[:, MARGIN:])
+            order, _ = sort_rows(around[:, MARGIN:])
             header, around = header[order], around[order]
             key = np.zeros(len(around), np.uint64)
             for word in np.ascontiguousarray(np.pad(around, ((0, 0), (0, 4)))).view(np.uint64).T:
@@ -192,7 +192,7 @@ def substring_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
             leads = np.ascontiguousarray(around[:, MARGIN:MARGIN + LEAD]).view(">u8").ravel().astype(np.uint64)
             bounds = [0, *np.searchsorted(leads, splitters, "left").tolist(), len(leads)]
             blocks = [(number, b - a, press.compress(b"".join(np.ascontiguousarray(header[f][a:b]).tobytes() for f in HEADER.names)),
-                       press.compress(around[a:b].tobytes()), None, None, None, None)
+                       press.compress(around[a:b].tobytes()), 0, 0, None, None)
                       for number, (a, b) in enumerate(zip(bounds, bounds[1:])) if a < b]
             yield pd.DataFrame(blocks, columns=["range", "n", "header", "bytes", "id", "print", "starts", "ends"])
 
@@ -217,7 +217,7 @@ def substring_duplicates(docs: DataFrame, text_col: str = "text", id_col: str =
     def compare(blocks: pd.DataFrame) -> pd.DataFrame:
         unpress = zstandard.ZstdDecompressor()
         settled, blocks = blocks[blocks["n"] == 0], blocks[blocks["n"] > 0]
-        out = settled[["id", "print", "starts", "ends"]].astype({"id": "int64", "print": "int64"})
+        out = settled[["id", "print", "starts", "ends"]]
         if not len(blocks):
             return out
         header = np.zeros(int(blocks["n"].sum()), HEADER)
