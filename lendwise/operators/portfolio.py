@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.operators.ranking import exact_rank
+from lendwise.session import cut_lineage
 from lendwise.operators.snapshots import latest_per_key
 
 SWEEP_STEPS = 80
@@ -207,7 +208,7 @@ def approval_sweep(ranked: DataFrame, steps: int = SWEEP_STEPS, group_cols: Sequ
 
 
 def buy_all_benchmark(aligned: DataFrame, min_loans: int = MIN_SELECTED, min_std: float = 1e-9) -> DataFrame:
-    """Metrics when every evaluated loan is funded, each loan once."""
+    """Metrics when every evaluated loan is funded, each loan once; all null below ``min_loans`` loans."""
     loans = aligned.select("id", "actual_irr", "risk_free_rate").dropDuplicates(["id"])
     excess = F.col("actual_irr") - F.col("risk_free_rate")
     agg = loans.agg(
@@ -219,7 +220,7 @@ def buy_all_benchmark(aligned: DataFrame, min_loans: int = MIN_SELECTED, min_std
     )
     enough = F.col("n_loans") >= min_loans
     return agg.select(
-        "n_loans",
+        F.when(enough, F.col("n_loans")).alias("n_loans"),
         F.when(enough & (F.col("_se") >= min_std), F.col("_me") / F.col("_se")).alias("sharpe"),
         F.when(enough, F.col("_me")).alias("mean_excess"),
         F.when(enough, F.col("_se")).alias("std_excess"),
@@ -303,16 +304,18 @@ def return_profile(rows: DataFrame, value_col: str = "actual_irr", group_cols: S
     """Count, mean, sample deviation, extremes and exact percentiles (linear
     interpolation at position (n-1)q) of finite values, per group.
 
-    Percentiles come from distributed ranks: each row knows its rank and its
-    group size, and the two ranks around every percentile position are picked
-    by conditional aggregates, so no group is gathered into one task.
+    Values are stored once, so a costly value expression is evaluated once, and
+    missing ones are dropped. Percentiles come from distributed ranks: each row
+    knows its rank and its group size, and the two ranks around every percentile
+    position are picked by conditional aggregates. Equal values are told apart by
+    a row number, so neither a group nor a value that many rows share is gathered
+    into one task.
     """
     from lendwise.functions.columns import finite_or_null
 
-    # Nulls sort last and are not counted, so no filter on the (possibly
-    # expensive) value expression is needed before ranking.
-    vals = rows.select(*group_cols, finite_or_null(value_col).alias("_v"))
-    ranked = exact_rank(vals, [F.col("_v").asc_nulls_last()], groups=list(group_cols), rank_col="_r",
+    stored = cut_lineage(rows.select(*group_cols, finite_or_null(value_col).alias("_v")))
+    vals = stored.filter(F.col("_v").isNotNull()).withColumn("_tie", F.monotonically_increasing_id())
+    ranked = exact_rank(vals, ["_v", "_tie"], groups=list(group_cols), rank_col="_r",
                         count_non_null="_v")
     aggs = [
         F.count("_v").alias("n"),

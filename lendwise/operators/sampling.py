@@ -94,7 +94,7 @@ def stratified_split(pool: DataFrame, seed: int = 42, train: float = TRAIN_RATIO
         return ranked.withColumn("split", F.when(F.col("_r") < v, F.lit("val")).otherwise(F.lit("train"))).drop(
             "_h", "_r", "_r_n"
         )
-    exact = F.col("_nc") * F.lit(v) / F.lit(p)
+    exact = F.col("_nc").cast("double") * F.lit(float(v)) / F.lit(float(p))
     quotas = counts.withColumns({"_base": F.floor(exact).cast("long"), "_frac": exact - F.floor(exact)})
     w_all = Window.partitionBy(F.lit(1))
     w_order = Window.partitionBy(F.lit(1)).orderBy(F.col("_frac").desc(), F.col(class_col).asc())

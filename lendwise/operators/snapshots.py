@@ -42,27 +42,23 @@ def _row_fingerprint(df: DataFrame, exclude: Sequence[str]) -> Column:
 def latest_loan_snapshot(loans: DataFrame) -> DataFrame:
     """One current row per loan id, all columns unchanged; fails on conflicting copies.
 
-    One grouped aggregate per id keeps the newest row (ties broken by a row
-    fingerprint, so the pick does not depend on input order) and, separately,
-    the lowest fingerprint among rows of that same time. If the two
-    fingerprints differ, different rows claim to be the same snapshot and the
-    job raises. Both are ``max`` aggregates, so the partial aggregate before the
-    shuffle reduces an id with any number of copies or re-deliveries to one row
-    per map task.
+    Different rows with the same id and time contradict each other, whether they are the newest or
+    not, and the job raises. They show as two row fingerprints in one hash aggregate per id and
+    time. The newest row comes from the window of :func:`latest_per_key`, which reduces an id with
+    any number of deliveries before the shuffle; rows without a time come last, ties among them in
+    the order of their fingerprints.
     """
-    fp = _row_fingerprint(loans, exclude=[])
-    row = F.struct(*[F.col(c) for c in loans.columns])
-    per_id = loans.withColumn("_fp", fp).groupBy("id").agg(
-        F.max(F.struct(F.col("loaded_at"), F.col("_fp"), row.alias("row"))).alias("_hi"),
-        F.max(F.struct(F.col("loaded_at"), F.bitwise_not(F.col("_fp")).alias("nfp"))).alias("_lo"),
+    tagged = loans.withColumn("_fp", _row_fingerprint(loans, exclude=[]))
+    conflicts = (
+        tagged.filter(F.col("loaded_at").isNotNull()).groupBy("id", "loaded_at")
+        .agg((F.min("_fp") != F.max("_fp")).alias("_differs"))
+        .groupBy(F.col("id").alias("_id")).agg(F.max("_differs").alias("_conflict"))
     )
-    conflict = F.col("_hi.loaded_at").isNotNull() & (F.col("_hi._fp") != F.bitwise_not(F.col("_lo.nfp")))
-    checked = per_id.withColumn(
-        "_ok",
-        F.when(conflict, F.raise_error(F.concat(F.lit("conflicting snapshots for loan id "),
-                                                 F.col("id").cast("string")))).otherwise(F.lit(True)),
-    )
-    return checked.filter(F.col("_ok").isNotNull()).select("_hi.row.*")
+    newest = latest_per_key(tagged, ["id"], [F.col("loaded_at").desc_nulls_last(), F.col("_fp")])
+    message = F.concat(F.lit("conflicting snapshots for loan id "), F.coalesce(F.col("id").cast("string"), F.lit("null")))
+    checked = newest.join(conflicts, F.col("id").eqNullSafe(F.col("_id")), "left").withColumn(
+        "_ok", F.when(F.col("_conflict"), F.raise_error(message)).otherwise(F.lit(True)))
+    return checked.filter(F.col("_ok").isNotNull()).select(*loans.columns)
 
 
 def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:

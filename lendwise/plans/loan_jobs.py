@@ -3,10 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lendwise.operators import cleaning
-from lendwise.operators.snapshots import latest_loan_snapshot
+from lendwise.operators.snapshots import latest_loan_snapshot, upsert_latest
 from lendwise.session import new_run_dir
 from lendwise.sources.tables import read_loans, read_processed, write_processed
 
@@ -80,10 +80,15 @@ def drop_leakage_job(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.drop_leakage(read_loans(spark, folder))
 
 
-def latest_loan_snapshot_job(spark: SparkSession, folder: str) -> DataFrame:
-    """One current row per loan id, written as the loan table (all columns) and
-    read back; returns the key, status and return-relevant columns."""
+def latest_loan_snapshot_job(spark: SparkSession, folder: str, loan_table: str | None = None) -> DataFrame:
+    """One current row per loan id, written as a new version of the loan table (all columns) and
+    read back; returns the key, status and return-relevant columns.
+
+    ``loan_table`` names the version to update: a newer snapshot replaces its row, an older one doesn't.
+    """
     current = latest_loan_snapshot(read_loans(spark, folder))
+    if loan_table is not None:
+        current = upsert_latest(spark.read.parquet(loan_table), current)
     path = new_run_dir(spark, "loan_table")
     current.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select(*SNAPSHOT_COLUMNS)
@@ -96,10 +101,12 @@ SNAPSHOT_COLUMNS = ["id", "loaded_at", "loan_status", "issue_d", "last_pymnt_d",
 def validate_loans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Rows whose key fields fail to parse, with the first failing reason.
 
-    The failing rows (all columns) are written to a quarantine table; the
-    returned frame lists one row per failing (id, loaded_at).
+    The failing rows (all columns) are written to a quarantine table and the clean
+    ones are preprocessed into a processed table beside it; the returned frame
+    lists one row per failing (id, loaded_at).
     """
-    _clean, bad = cleaning.split_valid(read_loans(spark, folder))
+    clean, bad = cleaning.split_valid(read_loans(spark, folder))
+    write_processed(processed_columns(cleaning.preprocess(clean)), new_run_dir(spark, "processed"))
     path = new_run_dir(spark, "quarantine")
     bad.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path).select("id", "loaded_at", "reason").distinct()
@@ -110,13 +117,21 @@ PREPROCESS_COLUMNS = [
     "sub_grade", "funded_amnt", "funded_amnt_inv", "total_pymnt", "total_rec_prncp", "total_rec_int",
     "recoveries", "collection_recovery_fee", "last_pymnt_d", "loan_amnt", "revol_util", "emp_length_int",
     "effective_annual_inc", "effective_dti", "credit_hist_years", "installment_ratio", "lti_ratio",
-    "is_joint_app", "has_tax_liens", "has_pub_rec",
+    "is_joint_app", "has_tax_liens", "has_pub_rec", "home_ownership", "purpose", "verification_status",
+    "initial_list_status",
 ]
 
 
+def processed_columns(processed: DataFrame) -> DataFrame:
+    """The columns of the processed table: the named ones and every other number, no other text or dates."""
+    return processed.select(*[
+        f.name for f in processed.schema.fields if f.name in PREPROCESS_COLUMNS or isinstance(f.dataType, T.NumericType)
+    ])
+
+
 def preprocess_loans_job(spark: SparkSession, folder: str) -> DataFrame:
     """Raw loans to the cleaned, labeled table, written as ZSTD Parquet and read back."""
-    processed = cleaning.preprocess(read_loans(spark, folder))
+    processed = processed_columns(cleaning.preprocess(read_loans(spark, folder)))
     path = new_run_dir(spark, "processed")
     write_processed(processed, path)
     return read_processed(spark, path)

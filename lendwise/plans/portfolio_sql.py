@@ -50,7 +50,7 @@ agg AS (
     avg(actual_irr) AS mi, stddev_samp(actual_irr) AS si
   FROM loans
 )
-SELECT n_loans,
+SELECT CASE WHEN n_loans >= 10 THEN n_loans END AS n_loans,
   CASE WHEN n_loans >= 10 AND se >= 1e-9 THEN me / se END AS sharpe,
   CASE WHEN n_loans >= 10 THEN me END AS mean_excess,
   CASE WHEN n_loans >= 10 THEN se END AS std_excess,

@@ -74,9 +74,18 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def loans_schema_of(spark: SparkSession, path: str) -> T.StructType:
+    """The columns that the loan files at ``path`` hold, known ones with their declared type."""
+    return T.StructType([
+        T.StructField(f.name, _declared_type(f.name) if f.name in _ALL_DECLARED else f.dataType, True)
+        for f in spark.read.parquet(path).schema.fields
+    ])
+
+
 def read_loans(spark: SparkSession, folder: str) -> DataFrame:
-    """Raw loans read with the declared schema (unknown extra columns dropped)."""
-    return spark.read.schema(loans_raw_schema()).parquet(table_path(folder, LOANS_RAW))
+    """Raw loans with every column of the file; known columns have their declared type."""
+    path = table_path(folder, LOANS_RAW)
+    return spark.read.schema(loans_schema_of(spark, path)).parquet(path)
 
 
 def apply_declared_types(df: DataFrame) -> DataFrame:
@@ -96,10 +105,11 @@ def apply_declared_types(df: DataFrame) -> DataFrame:
 _ALL_DECLARED = set(LOAN_STRING_COLUMNS + LOAN_LONG_COLUMNS + LOAN_DOUBLE_COLUMNS + LOAN_TIMESTAMP_COLUMNS)
 
 
-def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = True) -> DataFrame:
+def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Lenient CSV scan of raw loans.
 
-    Every cell is read as text (quoted line breaks allowed when ``multi_line``),
+    Every cell is read as text. ``multi_line`` allows quoted line breaks, but then each file is one
+    task. Text is kept as it is read,
     then known columns are cast by name with ``try_cast``, so a cell that does not
     parse becomes null instead of failing the job.
     """
@@ -140,13 +150,13 @@ def is_directory(spark: SparkSession, path: str) -> bool:
 
 
 def stream_loans(spark: SparkSession, path: str, files_per_batch: int | None = None) -> DataFrame:
-    """Raw loan files as a stream with the declared schema.
+    """Raw loan files as a stream with the columns that the files at ``path`` hold now.
 
     ``path`` is a folder of Parquet files, or one Parquet file; a single file
     is streamed from its folder with a file-name filter, because the file
     source watches folders.
     """
-    reader = spark.readStream.schema(loans_raw_schema())
+    reader = spark.readStream.schema(loans_schema_of(spark, path))
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", int(files_per_batch))
     if is_directory(spark, path):

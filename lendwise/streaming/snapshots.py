@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lendwise.operators.snapshots import latest_per_key
-from lendwise.sources.tables import loans_raw_schema, stream_loans
+from lendwise.sources.tables import stream_loans
 
 BATCH_COLUMN = "batch_id"
 ATTEMPT_COLUMN = "attempt"
@@ -62,8 +62,8 @@ def start_snapshot_stream(spark: SparkSession, source: str, table_path: str, che
 
 def read_loan_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current loan table: per id, the newest snapshot over all batches."""
-    rows = spark.read.schema(loans_raw_schema()).parquet(table_path)
-    return latest_per_key(rows, ["id"], _newest_first()).select(*loans_raw_schema().fieldNames())
+    rows = spark.read.option("mergeSchema", True).parquet(table_path).drop(BATCH_COLUMN, ATTEMPT_COLUMN)
+    return latest_per_key(rows, ["id"], _newest_first())
 
 
 def compact_loan_table(spark: SparkSession, table_path: str, out_path: str) -> DataFrame:

@@ -97,7 +97,7 @@ def test_conflict_is_found_behind_an_exact_copy(spark, statuses):
 def test_hot_id_with_many_deliveries_matches_brute_force(spark):
     base = dt.datetime(2020, 1, 1)
     rows = [(7, base + dt.timedelta(hours=i % 500), f"s{i % 500}", float(i % 500)) for i in range(3000)]
-    rows += [(i, base + dt.timedelta(days=i % 3), f"s{i % 3}", float(i % 3)) for i in range(1, 1500)]
+    rows += [(i, base + dt.timedelta(days=i % 3), f"s{i % 3}", float(i % 3)) for i in range(1, 1500) if i != 7]
     rows += [(9, None, "x", 1.0), (9, None, "x", 1.0)]
     df = spark.createDataFrame(rows, "id long, loaded_at timestamp, loan_status string, total_pymnt double")
     got = {r["id"]: tuple(r) for r in latest_loan_snapshot(df.repartition(8)).collect()}

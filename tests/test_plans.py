@@ -24,7 +24,7 @@ def test_snapshot_merge_aggregates_before_the_shuffle(spark, sf001):
     from lendwise.sources.tables import read_loans
 
     plan = plan_text(latest_loan_snapshot(read_loans(spark, sf001)))
-    assert "partial_max" in plan and "Window" not in plan
+    assert "partial_min" in plan and plan.count("WindowGroupLimit") >= 2
 
 
 def test_rate_grid_is_broadcast_and_scan_is_pruned(spark, sf001):

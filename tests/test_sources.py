@@ -14,7 +14,7 @@ def test_loan_csv_keeps_multiline_text_and_nulls_bad_numbers(spark, tmp_path):
         '1,1000,36 months,"first line\nsecond ""quoted"" line",2020-01-01 00:00:00\n'
         '2,not a number, 60 months,,2020-02-01 00:00:00\n'
     )
-    rows = {r["id"]: r for r in read_loans_csv(spark, str(path)).collect()}
+    rows = {r["id"]: r for r in read_loans_csv(spark, str(path), multi_line=True).collect()}
     assert rows[1]["desc"] == 'first line\nsecond "quoted" line'
     assert rows[1]["loan_amnt"] == 1000.0
     assert rows[2]["loan_amnt"] is None
