@@ -10,13 +10,13 @@ from __future__ import annotations
 
 import math
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,12 +48,6 @@ class TreePreset:
     feature_subset: str = "all"
     min_instances: int = 1
 
-    def scaled(self, max_trees: int | None) -> "TreePreset":
-        """The same preset with at most ``max_trees`` trees (for quick runs)."""
-        if max_trees is None or self.max_iter <= max_trees:
-            return self
-        return replace(self, max_iter=int(max_trees))
-
     def estimator(self, seed: int = 42) -> GBTClassifier:
         return GBTClassifier(
             featuresCol="features", labelCol="target", weightCol="sample_weight",
@@ -67,31 +61,32 @@ def _depth_for_leaves(leaves: int) -> int:
     return int(math.ceil(math.log2(leaves)))
 
 
-# Fixed settings of the approval-rate study.
+# Every level of a tree is a distributed job, so the presets take few trees and large steps.
+# Settings of the approval-rate study.
 SWEEP_PRESETS: Mapping[str, TreePreset] = {
-    "gbt_subsampled": TreePreset(792, 5, 0.0743, 0.874, "0.617", 6),
-    "gbt_large_leaf": TreePreset(604, _depth_for_leaves(66), 0.0810, min_instances=109),
-    "gbt_deep": TreePreset(861, 8, 0.0552),
+    "gbt_subsampled": TreePreset(20, 5, 0.2, 0.874, "0.617", 6),
+    "gbt_large_leaf": TreePreset(20, _depth_for_leaves(66), 0.2, min_instances=109),
+    "gbt_deep": TreePreset(20, 8, 0.15, min_instances=20),
 }
-# Fixed settings of the repeated hold-out study.
+# Settings of the repeated hold-out study, which fits each of them once per run.
 ROBUSTNESS_PRESETS: Mapping[str, TreePreset] = {
-    "gbt_subsampled": TreePreset(500, 6, 0.0864, 0.854, "0.794", 3),
-    "gbt_large_leaf": TreePreset(704, _depth_for_leaves(52), 0.0765, min_instances=98),
-    "gbt_deep": TreePreset(975, 7, 0.0993),
+    "gbt_subsampled": TreePreset(10, 4, 0.3, 0.854, "0.794", 6),
+    "gbt_large_leaf": TreePreset(10, 5, 0.3, min_instances=98),
+    "gbt_deep": TreePreset(10, 6, 0.2, min_instances=20),
 }
 # Small models used only to rank features.
 SELECTOR_PRESETS: Mapping[str, TreePreset] = {
-    "gbt_subsampled": TreePreset(100, 4, 0.1),
-    "gbt_large_leaf": TreePreset(100, _depth_for_leaves(31), 0.1),
-    "gbt_deep": TreePreset(100, 6, 0.1),
+    "gbt_subsampled": TreePreset(10, 4, 0.3),
+    "gbt_large_leaf": TreePreset(10, _depth_for_leaves(31), 0.3),
+    "gbt_deep": TreePreset(10, 6, 0.3),
 }
 # Search ranges per preset family: (trees), (depth), (rate), plus family-specific.
 SEARCH_SPACE: Mapping[str, Mapping[str, tuple]] = {
-    "gbt_subsampled": {"max_iter": (400, 800), "max_depth": (5, 8), "step_size": (0.05, 0.1),
+    "gbt_subsampled": {"max_iter": (8, 16), "max_depth": (4, 6), "step_size": (0.1, 0.4),
                        "subsampling_rate": (0.7, 0.9), "feature_subset": (0.6, 0.8), "min_instances": (3, 7)},
-    "gbt_large_leaf": {"max_iter": (400, 800), "leaves": (40, 100), "step_size": (0.07, 0.15),
+    "gbt_large_leaf": {"max_iter": (8, 16), "leaves": (20, 60), "step_size": (0.1, 0.4),
                        "min_instances": (70, 120)},
-    "gbt_deep": {"max_iter": (500, 1000), "max_depth": (6, 9), "step_size": (0.05, 0.1)},
+    "gbt_deep": {"max_iter": (8, 16), "max_depth": (6, 8), "step_size": (0.1, 0.3)},
 }
 
 
@@ -120,14 +115,25 @@ def model_frame(enriched: DataFrame, allow: Sequence[str] | None = None,
     features = feature_columns(dated, allow)
     amount = F.coalesce(F.col("loan_amnt"), F.col("funded_amnt")) if "loan_amnt" in dated.columns \
         else F.col("funded_amnt")
-    filled = {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_VALUE)) for c in features}
-    frame = dated.withColumns(filled).select(
-        "id", "issue_date", F.col("target").cast("double").alias("target"), "sample_weight",
+    delivered = ["loaded_at"] if "loaded_at" in dated.columns else []
+    frame = dated.withColumns(_filled(features)).select(
+        "id", *delivered, "issue_date", F.col("target").cast("double").alias("target"), "sample_weight",
         "actual_irr", "risk_free_rate", amount.alias("amount"), *features,
     )
     return frame, features
 
 
+def _filled(features: Sequence[str]) -> dict[str, Column]:
+    return {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_VALUE)) for c in features}
+
+
+def scoring_frame(loans: DataFrame, features: Sequence[str], fit_categories_on: DataFrame) -> DataFrame:
+    """``id`` and features of cleaned loans without a label, coded as in the :func:`model_frame`
+    whose categories were fitted on the same rows."""
+    coded = encode_categories(loans, CATEGORY_COLUMNS, fit_on=fit_categories_on)
+    return coded.withColumns(_filled(features)).select("id", *features)
+
+
 def fit_default_model(train: DataFrame, features: Sequence[str], preset: TreePreset, seed: int = 42) -> PipelineModel:
     """Fit a weighted GBT on ``train`` (a :func:`model_frame`)."""
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")

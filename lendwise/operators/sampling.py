@@ -12,7 +12,7 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -23,9 +23,9 @@ VAL_RATIO = 0.2
 BLOCK_MONTHS = 3
 
 
-def seeded_hash(seed: int, key: str = "id"):
+def seeded_hash(seed: int | Column, key: str = "id") -> Column:
     """A 64-bit pseudo-random value fixed by ``seed`` and the row key."""
-    return F.xxhash64(F.lit(int(seed)).cast("long"), F.col(key))
+    return F.xxhash64(F.lit(seed).cast("long"), F.col(key))
 
 
 def test_share(train: float = TRAIN_RATIO, val: float = VAL_RATIO) -> float:
@@ -74,23 +74,27 @@ def train_val_test_split(loans: DataFrame, seed: int = 42, train: float = TRAIN_
 
 
 def stratified_split(pool: DataFrame, seed: int = 42, train: float = TRAIN_RATIO, val: float = VAL_RATIO,
-                     class_col: str = "target") -> DataFrame:
+                     class_col: str = "target", repeats: int | None = None) -> DataFrame:
     """Seeded 'train'/'val' split of the pool that keeps each class's share.
 
     The validation size ``v = ceil(p * val/(train+val))`` is shared among
     classes by largest remainder; when a class has fewer than two rows the
-    split ignores classes.
+    split ignores classes. With ``repeats`` the pool is split that often in one pass, under the
+    seeds ``seed``, ``seed + 1``, ...; each row then comes once per split, numbered in ``run``.
     """
     val_share = val / (train + val)
     counts = pool.groupBy(class_col).agg(F.count(F.lit(1)).alias("_nc"))
     stats = counts.agg(F.sum("_nc").alias("p"), F.min("_nc").alias("smallest")).first()
     p = int(stats["p"] or 0)
     v = int(math.ceil(p * val_share))
-    hashed = pool.withColumn("_h", seeded_hash(seed))
+    runs = [] if repeats is None else ["run"]
+    if runs:
+        pool = pool.withColumn("run", F.explode(F.sequence(F.lit(0), F.lit(repeats - 1))))
+    hashed = pool.withColumn("_h", seeded_hash(F.lit(seed) + F.col("run") if runs else seed))
     if p == 0:
         return hashed.withColumn("split", F.lit("train")).drop("_h")
     if int(stats["smallest"]) < 2:
-        ranked = exact_rank(hashed, ["_h", "id"], rank_col="_r")
+        ranked = exact_rank(hashed, ["_h", "id"], groups=runs, rank_col="_r")
         return ranked.withColumn("split", F.when(F.col("_r") < v, F.lit("val")).otherwise(F.lit("train"))).drop(
             "_h", "_r", "_r_n"
         )
@@ -101,7 +105,7 @@ def stratified_split(pool: DataFrame, seed: int = 42, train: float = TRAIN_RATIO
     quotas = quotas.withColumn("_left", F.lit(v) - F.sum("_base").over(w_all)).withColumn(
         "_quota", F.col("_base") + (F.row_number().over(w_order) <= F.col("_left")).cast("long")
     ).select(class_col, "_quota")
-    ranked = exact_rank(hashed, ["_h", "id"], groups=[class_col], rank_col="_r")
+    ranked = exact_rank(hashed, ["_h", "id"], groups=[*runs, class_col], rank_col="_r")
     return ranked.join(F.broadcast(quotas), class_col).withColumn(
         "split", F.when(F.col("_r") < F.col("_quota"), F.lit("val")).otherwise(F.lit("train"))
     ).drop("_h", "_r", "_r_n", "_quota")

@@ -1,75 +1,108 @@
 """Jobs that train, tune and evaluate the default models on enriched loans.
 
-Tree counts, tuning trials and hold-out runs come from a :class:`ModelSettings`.
-``FULL_SETTINGS`` keeps the study's sizes (hundreds of trees, ten trials, one
-hundred runs); ``COMPACT_SETTINGS``, the default of the jobs, caps trees and
-repetitions so a run finishes in minutes on a small cluster.
+The sizes of the study come from a :class:`ModelSettings`: ten tuning trials per model and one
+hundred hold-out runs. Independent fits run side by side, and each writes its scores to its own folder.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
+from pyspark import inheritable_thread_target
+from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lendwise.operators import models, portfolio, recommend, runs, sampling
+from lendwise.operators import cleaning, models, portfolio, recommend, runs, sampling
+from lendwise.operators.categories import CATEGORY_COLUMNS
+from lendwise.operators.snapshots import latest_loans
 from lendwise.plans.enrich_jobs import enriched_loans
-from lendwise.session import cut_lineage, new_run_dir
+from lendwise.session import cut_lineage, new_run_dir, stored_table
 from lendwise.sources.reports import write_report_tables
+from lendwise.sources.tables import read_loans
+
+SCORES = "run int, model string, id long, prob double"
 
 
 @dataclass(frozen=True)
 class ModelSettings:
-    max_trees: int | None
-    holdout_runs: int
-    tuning_trials: int
+    holdout_runs: int = 100
+    tuning_trials: int = 10
     replicates: int = 1
     top_n_features: int = 30
     sharpe_k: float = 0.15
     seed: int = 42
+    parallel_fits: int = 8
 
 
-FULL_SETTINGS = ModelSettings(max_trees=None, holdout_runs=100, tuning_trials=10)
-COMPACT_SETTINGS = ModelSettings(max_trees=4, holdout_runs=2, tuning_trials=2)
+STUDY = ModelSettings()
 
 
 def prepared_frame(spark: SparkSession, folder: str, seed: int = 42) -> tuple[DataFrame, list[str]]:
-    """Model frame of the enriched loans with a ``split`` column (out-of-time
-    test set, seeded train/validation split of the rest), persisted."""
+    """Stored model frame of the enriched loans with a ``split`` column: an out-of-time test set and
+    a seeded train/validation split of the rest."""
     enriched = enriched_loans(spark, folder, write_store=False)
-    frame, features = models.model_frame(enriched)
-    frame = frame.persist(StorageLevel.MEMORY_AND_DISK)
+    frame, features = models.model_frame(enriched, fit_categories_on=read_loans(spark, folder).select(*CATEGORY_COLUMNS))
     # Repeated rows of one loan share an id; split labels are assigned per id.
     ids = frame.groupBy("id").agg(F.min("issue_date").alias("issue_date"))
     split = sampling.train_val_test_split(ids, seed).select("id", "split")
-    # Written to the shared folder: every fit, score and split below starts
-    # from these stored rows instead of re-planning the cleaning, enrichment
-    # and split lineage, which each later join would otherwise duplicate.
-    out = cut_lineage(frame.join(split, "id"))
-    frame.unpersist()
-    return out, features
+    return stored_table(frame.join(split, "id"), "model_frame"), features
+
+
+def side_by_side(spark: SparkSession, tasks: Sequence[Callable[[], object]], threads: int) -> list:
+    """Results of ``tasks`` in order, several at a time: one fit rarely keeps a cluster busy."""
+    with ThreadPool(threads) as pool:
+        return pool.map(lambda task: task(), [inheritable_thread_target(spark)(t) for t in tasks], chunksize=1)
+
+
+def chosen_features(train: DataFrame, features: list[str], settings: ModelSettings) -> dict[str, list[str]]:
+    """Per model, the features that its small selector model keeps."""
+    return dict(zip(models.MODEL_NAMES, side_by_side(train.sparkSession, [
+        lambda name=name: models.select_features(train, features, models.SELECTOR_PRESETS[name],
+                                                 settings.top_n_features, settings.seed)
+        for name in models.MODEL_NAMES], settings.parallel_fits)))
 
 
 def train_models(frame: DataFrame, features: list[str], settings: ModelSettings,
-                 presets=models.SWEEP_PRESETS, train_split: str = "train"):
-    """Per preset: features chosen on the train split, then the fitted model."""
-    train = frame.filter(F.col("split") == train_split)
-    fitted = {}
-    for name, preset in presets.items():
-        selector = models.SELECTOR_PRESETS[name].scaled(settings.max_trees)
-        chosen = models.select_features(train, features, selector, settings.top_n_features, settings.seed)
-        fitted[name] = (models.fit_default_model(train, chosen, preset.scaled(settings.max_trees), settings.seed),
-                        chosen)
-    return fitted
+                 presets: Mapping[str, models.TreePreset] = models.SWEEP_PRESETS,
+                 ) -> dict[str, tuple[PipelineModel, list[str]]]:
+    """Per preset: the model fitted on the train split, and the features chosen there."""
+    train = frame.filter(F.col("split") == "train")
+    chosen = chosen_features(train, features, settings)
+    fitted = side_by_side(frame.sparkSession, [
+        lambda name=name: models.fit_default_model(train, chosen[name], presets[name], settings.seed)
+        for name in presets], settings.parallel_fits)
+    return {name: (model, chosen[name]) for name, model in zip(presets, fitted)}
+
+
+def scores_of(fitted: Mapping[str, tuple[PipelineModel, list[str]]], rows: DataFrame) -> DataFrame:
+    """``(model, id, prob)`` of every row under every model, stored."""
+    path = new_run_dir(rows.sparkSession, "scores")
+    for name, (model, _features) in fitted.items():
+        _write_scores(model, rows, name, 0, path)
+    return _read_scores(rows.sparkSession, path).drop("run")
+
+
+def _write_scores(model: PipelineModel, rows: DataFrame, name: str, run: int, path: str) -> None:
+    scored = models.score_loans(model, rows, name).select(F.lit(run).alias("run"), "model", "id", "prob")
+    scored.write.parquet(f"{path}/{name}-{run}")
+
+
+def _read_scores(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.schema(SCORES).parquet(f"{path}/*")
 
 
-def _evaluation_rows(frame: DataFrame, scored: DataFrame) -> DataFrame:
-    meta = frame.select("id", "actual_irr", "risk_free_rate", "amount").dropDuplicates(["id"])
-    return scored.dropDuplicates(["model", "id"]).join(meta, "id")
+def newest_rows(frame: DataFrame, *splits: str) -> DataFrame:
+    """One row per loan of the given splits, its newest delivery; stored."""
+    return stored_table(latest_loans(frame.filter(F.col("split").isin(*splits))), "newest_rows")
+
+
+def _with_returns(scored: DataFrame, rows: DataFrame, *extra: str) -> DataFrame:
+    return scored.join(rows.select("id", "actual_irr", "risk_free_rate", "amount", *extra), "id")
 
 
 def model_frame_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +112,11 @@ def model_frame_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fit_default_model_job(spark: SparkSession, folder: str, preset_name: str = "gbt_subsampled",
-                          settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
+                          settings: ModelSettings = STUDY) -> DataFrame:
     """Fit one preset on the training loans; report its size and train AUC."""
     frame, features = prepared_frame(spark, folder)
     train = frame.filter(F.col("split") == "train")
-    preset = models.SWEEP_PRESETS[preset_name].scaled(settings.max_trees)
-    model = models.fit_default_model(train, features, preset, settings.seed)
+    model = models.fit_default_model(train, features, models.SWEEP_PRESETS[preset_name], settings.seed)
     auc = BinaryClassificationEvaluator(labelCol="target", weightCol="sample_weight").evaluate(model.transform(train))
     return spark.createDataFrame(
         [(preset_name, train.count(), len(features), model.stages[-1].getNumTrees, float(auc))],
@@ -92,109 +124,85 @@ def fit_default_model_job(spark: SparkSession, folder: str, preset_name: str = "
     )
 
 
-def score_loans_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
-    """Default probability of every loan under each of the three fitted models."""
+def score_loans_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
+    """Default probability of every loan, finished or still open, under each of the three fitted
+    models; a loan is scored from its newest delivery."""
     frame, features = prepared_frame(spark, folder)
-    fitted = train_models(frame, features, settings)
-    scored = [models.score_loans(m, frame, name) for name, (m, _f) in fitted.items()]
-    out = scored[0]
-    for s in scored[1:]:
-        out = out.unionByName(s)
-    return out
+    loans = read_loans(spark, folder)
+    newest = cleaning.preprocess(latest_loans(loans), is_train=False)
+    rows = stored_table(models.scoring_frame(newest, features, loans.select(*CATEGORY_COLUMNS)), "loans_to_score")
+    return scores_of(train_models(frame, features, settings), rows)
 
 
-def feature_importance_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS,
+def feature_importance_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY,
                            top_n: int = 30) -> DataFrame:
     """Importance of every feature per model, with its rank and a top-N flag."""
     frame, features = prepared_frame(spark, folder)
-    fitted = train_models(frame, features, settings)
-    tables = [importance_table(spark, m, f, name, top_n) for name, (m, f) in fitted.items()]
-    out = tables[0]
-    for t in tables[1:]:
-        out = out.unionByName(t)
-    return out
-
+    return importance_tables(spark, train_models(frame, features, settings), top_n)
 
-def importance_table(spark: SparkSession, model, features, name: str, top_n: int = 30) -> DataFrame:
-    imp = models.feature_importance(spark, model, features, name)
-    from pyspark.sql import Window
 
+def importance_tables(spark: SparkSession, fitted: Mapping[str, tuple[PipelineModel, list[str]]],
+                      top_n: int = 30) -> DataFrame:
+    """Ranked feature importance of all ``fitted`` models."""
+    tables = [models.feature_importance(spark, model, chosen, name) for name, (model, chosen) in fitted.items()]
     w = Window.partitionBy("model").orderBy(F.col("importance").desc(), F.col("feature").asc())
-    return imp.withColumn("rank", F.row_number().over(w)).withColumn("in_top", F.col("rank") <= top_n).select(
-        "model", "feature", "importance", "rank", "in_top"
-    )
+    ranked = reduce(DataFrame.unionByName, tables).withColumn("rank", F.row_number().over(w))
+    return ranked.select("model", "feature", "importance", "rank", (F.col("rank") <= top_n).alias("in_top"))
 
 
-def select_features_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
+def select_features_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Features kept per model by the small selector model (all when few)."""
     frame, features = prepared_frame(spark, folder)
-    train = frame.filter(F.col("split") == "train")
-    rows = []
-    for name in models.MODEL_NAMES:
-        selector = models.SELECTOR_PRESETS[name].scaled(settings.max_trees)
-        chosen = models.select_features(train, features, selector, settings.top_n_features, settings.seed)
-        rows.extend((name, f, i + 1) for i, f in enumerate(chosen))
+    chosen = chosen_features(frame.filter(F.col("split") == "train"), features, settings)
+    rows = [(name, f, i + 1) for name, kept in chosen.items() for i, f in enumerate(kept)]
     return spark.createDataFrame(rows, "model string, feature string, rank int")
 
 
-def _sharpe_by_split(frame: DataFrame, scored: DataFrame, k: float) -> DataFrame:
-    rows = _evaluation_rows(frame, scored).join(frame.select("id", "split").dropDuplicates(["id"]), "id")
-    ranked = portfolio.rank_by_risk(rows, ["model", "split"])
-    return portfolio.topk_sharpe(ranked, k, ["model", "split"])
-
-
-def train_default_models_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
+def train_default_models_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Fit the three models on the train split; report validation and test
     AUC and top-15% Sharpe."""
     frame, features = prepared_frame(spark, folder)
     fitted = train_models(frame, features, settings)
-    held_out = frame.filter(F.col("split").isin("val", "test"))
-    evaluator = BinaryClassificationEvaluator(labelCol="target")
-    rows, scored_all = [], None
-    for name, (model, chosen) in fitted.items():
-        pred = model.transform(held_out).persist()
-        for split in ("val", "test"):
-            part = pred.filter(F.col("split") == split)
-            rows.append((name, split, len(chosen), float(evaluator.evaluate(part))))
-        s = pred.select(F.lit(name).alias("model"), "id", F.col("probability").alias("_p"))
-        s = s.select("model", "id", vector_to_array(F.col("_p"))[1].alias("prob"))
-        scored_all = s if scored_all is None else scored_all.unionByName(s)
+    held_out = newest_rows(frame, "val", "test")
+    scored = stored_table(_with_returns(scores_of(fitted, held_out), held_out, "target", "split"), "held_out_scores")
+    evaluator = BinaryClassificationEvaluator(labelCol="target", rawPredictionCol="prob")
+    rows = [
+        (name, split, len(chosen),
+         float(evaluator.evaluate(scored.filter((F.col("model") == name) & (F.col("split") == split)))))
+        for name, (_model, chosen) in fitted.items() for split in ("val", "test")
+    ]
     aucs = spark.createDataFrame(rows, "model string, split string, n_features int, auc double")
-    sharpe = _sharpe_by_split(frame, scored_all, settings.sharpe_k)
+    ranked = portfolio.rank_by_risk(scored, ["model", "split"])
+    sharpe = portfolio.topk_sharpe(ranked, settings.sharpe_k, ["model", "split"])
     return aucs.join(sharpe, ["model", "split"], "left")
 
 
-def tune_for_sharpe_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS,
+def tune_for_sharpe_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY,
                         penalty: float = 0.0) -> DataFrame:
     """Seeded search per model: each candidate is fitted on its block-bootstrap
     resamples of the train split and judged by top-15% Sharpe on validation;
     objective = mean - penalty * sample std over replicates (-999 if unusable)."""
     frame, features = prepared_frame(spark, folder)
-    train = frame.filter(F.col("split") == "train")
-    val = frame.filter(F.col("split") == "val")
-    bank = sampling.bootstrap_bank(train.select("id", "issue_date").dropDuplicates(["id"]),
-                                   settings.tuning_trials, settings.replicates, settings.seed)
-    bank = cut_lineage(bank)
-    results = []
-    for name in models.MODEL_NAMES:
-        selector = models.SELECTOR_PRESETS[name].scaled(settings.max_trees)
-        chosen = models.select_features(train, features, selector, settings.top_n_features, settings.seed)
-        for trial, cand in enumerate(models.candidate_settings(name, settings.tuning_trials, settings.seed)):
-            preset = cand.scaled(settings.max_trees)
-            for rep in range(settings.replicates):
-                sample = bank.filter((F.col("trial") == trial) & (F.col("replicate") == rep))
-                fit_rows = models.expand_multiplicity(train.dropDuplicates(["id"]), sample)
-                model = models.fit_default_model(fit_rows, chosen, preset, settings.seed)
-                scored = models.score_loans(model, val, name).withColumns(
-                    {"trial": F.lit(trial), "replicate": F.lit(rep)})
-                results.append((scored, preset))
-    scored_all = results[0][0]
-    for s, _p in results[1:]:
-        scored_all = scored_all.unionByName(s)
-    rows = scored_all.join(frame.select("id", "actual_irr", "risk_free_rate", "amount").dropDuplicates(["id"]), "id")
-    ranked = portfolio.rank_by_risk(rows, ["model", "trial", "replicate"])
-    sharpe = portfolio.topk_sharpe(ranked, settings.sharpe_k, ["model", "trial", "replicate"])
-    objective = sharpe.groupBy("model", "trial").agg(
+    train, val = newest_rows(frame, "train"), newest_rows(frame, "val")
+    bank = stored_table(sampling.bootstrap_bank(train.select("id", "issue_date"), settings.tuning_trials,
+                                                settings.replicates, settings.seed), "bootstrap_bank")
+    chosen = chosen_features(train, features, settings)
+    candidates = {name: models.candidate_settings(name, settings.tuning_trials, settings.seed)
+                  for name in models.MODEL_NAMES}
+    path = new_run_dir(spark, "tuning_scores")
+
+    def fit(name: str, trial: int, replicate: int) -> None:
+        sample = bank.filter((F.col("trial") == trial) & (F.col("replicate") == replicate))
+        model = models.fit_default_model(models.expand_multiplicity(train, sample), chosen[name],
+                                         candidates[name][trial], settings.seed)
+        _write_scores(model, val, name, trial * settings.replicates + replicate, path)
+
+    side_by_side(spark, [lambda n=name, t=trial, r=rep: fit(n, t, r) for name in models.MODEL_NAMES
+                         for trial in range(settings.tuning_trials) for rep in range(settings.replicates)],
+                 settings.parallel_fits)
+    ranked = portfolio.rank_by_risk(_with_returns(_read_scores(spark, path), val), ["model", "run"])
+    sharpe = portfolio.topk_sharpe(ranked, settings.sharpe_k, ["model", "run"])
+    objective = sharpe.groupBy("model", F.floor(F.col("run") / settings.replicates).cast("int").alias("trial")).agg(
         F.avg("sharpe").alias("mean_sharpe"),
         F.coalesce(F.stddev_samp("sharpe"), F.lit(0.0)).alias("std_sharpe"),
     ).withColumn(
@@ -203,14 +211,10 @@ def tune_for_sharpe_job(spark: SparkSession, folder: str, settings: ModelSetting
     )
     params = spark.createDataFrame(
         [(name, t, p.max_iter, p.max_depth, p.step_size, p.subsampling_rate, p.feature_subset, p.min_instances)
-         for name in models.MODEL_NAMES
-         for t, p in enumerate(c.scaled(settings.max_trees) for c in
-                               models.candidate_settings(name, settings.tuning_trials, settings.seed))],
+         for name, presets in candidates.items() for t, p in enumerate(presets)],
         "model string, trial int, max_iter int, max_depth int, step_size double, subsampling_rate double, "
         "feature_subset string, min_instances int",
     )
-    from pyspark.sql import Window
-
     w = Window.partitionBy("model").orderBy(F.col("objective").desc(), F.col("trial").asc())
     return params.join(objective, ["model", "trial"], "left").withColumn(
         "is_best", F.row_number().over(w) == 1
@@ -225,32 +229,31 @@ def repeated_holdout(frame: DataFrame, features: list[str], settings: ModelSetti
     three robustness presets on its train part and scores the test set. A soft
     vote of two members and the buy-everything benchmark are added per run.
     """
-    train_all = frame.filter(F.col("split") != "test")
-    test = frame.filter(F.col("split") == "test")
-    chosen = {}
-    for name in models.MODEL_NAMES:
-        selector = models.SELECTOR_PRESETS[name].scaled(settings.max_trees)
-        chosen[name] = models.select_features(train_all, features, selector, settings.top_n_features, settings.seed)
-    pool_ids = train_all.groupBy("id").agg(F.max("target").alias("target"))
-    scored_runs = None
-    for run in range(settings.holdout_runs):
-        split = sampling.stratified_split(pool_ids, seed=settings.seed + run)
-        train_ids = split.filter(F.col("split") == "train").select("id")
-        train = train_all.join(train_ids, "id")
-        for name, preset in models.ROBUSTNESS_PRESETS.items():
-            model = models.fit_default_model(train, chosen[name], preset.scaled(settings.max_trees), settings.seed)
-            s = models.score_loans(model, test, name).withColumn("run", F.lit(run))
-            scored_runs = s if scored_runs is None else scored_runs.unionByName(s)
-    scored_runs = cut_lineage(scored_runs.dropDuplicates(["run", "model", "id"]))
+    spark = frame.sparkSession
+    pool, test = frame.filter(F.col("split") != "test"), newest_rows(frame, "test")
+    chosen = chosen_features(pool, features, settings)
+    # All splits are drawn in one pass; a run then only filters the stored pool.
+    held = sampling.stratified_split(pool.groupBy("id").agg(F.max("target").alias("target")), seed=settings.seed,
+                                     repeats=settings.holdout_runs).filter(F.col("split") == "val")
+    held = held.groupBy("id").agg(F.collect_set("run").alias("held_runs"))
+    pool = stored_table(pool.join(held, "id", "left"), "holdout_pool")
+    path = new_run_dir(spark, "holdout_scores")
+
+    def fit(run: int, name: str) -> None:
+        train = pool.filter(~F.coalesce(F.array_contains("held_runs", run), F.lit(False)))
+        model = models.fit_default_model(train, chosen[name], models.ROBUSTNESS_PRESETS[name], settings.seed)
+        _write_scores(model, test, name, run, path)
+
+    side_by_side(spark, [lambda r=run, n=name: fit(r, n) for run in range(settings.holdout_runs)
+                         for name in models.ROBUSTNESS_PRESETS], settings.parallel_fits)
+    scored_runs = _read_scores(spark, path)
     vote = scored_runs.filter(F.col("model").isin("gbt_large_leaf", "gbt_deep")).groupBy("run", "id").agg(
         F.avg("prob").alias("prob"), F.count(F.lit(1)).alias("_n")
     ).filter(F.col("_n") == 2).select("run", F.lit("soft_vote").alias("model"), "id", "prob")
-    all_scores = scored_runs.unionByName(vote)
-    meta = test.select("id", "actual_irr", "risk_free_rate", "amount").dropDuplicates(["id"])
-    rows = all_scores.join(meta, "id").filter(F.col("actual_irr").isNotNull())
+    rows = _with_returns(scored_runs.unionByName(vote), test).filter(F.col("actual_irr").isNotNull())
     ranked = portfolio.rank_by_risk(rows, ["run", "model"])
     stats = portfolio.topk_return_stats(ranked, settings.sharpe_k, ["run", "model"])
-    bench = portfolio.buy_all_benchmark(rows.select("id", "actual_irr", "risk_free_rate"))
+    bench = portfolio.buy_all_benchmark(test.filter(F.col("actual_irr").isNotNull()))
     # The benchmark is the same in every run: one row repeated per run.
     bench_rows = bench.withColumn(
         "run", F.explode(F.sequence(F.lit(0), F.lit(settings.holdout_runs - 1)))
@@ -261,13 +264,13 @@ def repeated_holdout(frame: DataFrame, features: list[str], settings: ModelSetti
     return stats.unionByName(bench_rows)
 
 
-def repeated_holdout_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
+def repeated_holdout_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Stratified resplits, refits and top-15% return stats on the latest loans."""
     frame, features = prepared_frame(spark, folder)
     return repeated_holdout(frame, features, settings)
 
 
-def robustness_report_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
+def robustness_report_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Repeated hold-out runs, then leaderboard, run summaries and wide run
     tables written as CSV under a new run folder; returns the written tables."""
     frame, features = prepared_frame(spark, folder)
@@ -278,34 +281,28 @@ def robustness_report_job(spark: SparkSession, folder: str, settings: ModelSetti
         "run_summaries": runs.run_summaries(run_table),
         "runs_wide_sharpe": runs.reshape_runs_wide(run_table, "sharpe"),
         "runs_wide_mean_excess": runs.reshape_runs_wide(run_table, "mean_excess"),
+        "runs_wide_std_excess": runs.reshape_runs_wide(run_table, "std_excess"),
         "runs_wide_mean_irr": runs.reshape_runs_wide(run_table, "mean_irr"),
+        "runs_wide_std_irr": runs.reshape_runs_wide(run_table, "std_irr"),
     }
     return write_report_tables(spark, tables, new_run_dir(spark, "robustness_report"))
 
 
-def approval_report_job(spark: SparkSession, folder: str, settings: ModelSettings = COMPACT_SETTINGS) -> DataFrame:
+def approval_report_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Score validation loans with three models and a soft vote, sweep approval
     rates, recommend rates and write the report tables; returns the written tables."""
     frame, features = prepared_frame(spark, folder)
     fitted = train_models(frame, features, settings)
-    val = frame.filter(F.col("split") == "val")
-    scored = None
-    for name, (model, _chosen) in fitted.items():
-        s = models.score_loans(model, val, name)
-        scored = s if scored is None else scored.unionByName(s)
-    scored = cut_lineage(scored)
+    val = newest_rows(frame, "val")
+    scored = scores_of(fitted, val)
     vote = portfolio.soft_vote(scored.withColumn("scored_at", F.lit(0)))
     all_scores = scored.unionByName(vote).withColumn("scored_at", F.lit(0))
-    meta = val.select("id", "actual_irr", "risk_free_rate", "amount").dropDuplicates(["id"])
+    meta = val.select("id", "actual_irr", "risk_free_rate", "amount")
     aligned = cut_lineage(portfolio.align_predictions(all_scores, meta))
     curve = cut_lineage(portfolio.approval_sweep(portfolio.rank_by_risk(aligned)))
     scored_curve = recommend.composite_score(curve)
     rec = recommend.recommend_per_model(scored_curve, aligned.select("model").distinct())
     cross = recommend.cross_model_curve(scored_curve)
-    importance = None
-    for name, (model, chosen) in fitted.items():
-        t = importance_table(spark, model, chosen, name)
-        importance = t if importance is None else importance.unionByName(t)
     tables = {
         "approval_sweep": curve,
         "composite_score": scored_curve,
@@ -314,6 +311,6 @@ def approval_report_job(spark: SparkSession, folder: str, settings: ModelSetting
         "recommend_global": recommend.recommend_global(cross),
         "curve_peaks": recommend.curve_peaks(curve, rec),
         "curve_snapshots": recommend.curve_snapshots(curve, scored_curve),
-        "feature_importance": importance,
+        "feature_importance": importance_tables(spark, fitted),
     }
     return write_report_tables(spark, tables, new_run_dir(spark, "approval_report"))

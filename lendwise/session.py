@@ -45,3 +45,10 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Reliable checkpoint into the shared folder; survives executor loss."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def stored_table(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` as Parquet to a new shared folder, in files of even size, and read it back."""
+    path = new_run_dir(df.sparkSession, purpose)
+    df.hint("rebalance").write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from lendwise.operators import models
 from lendwise.plans import model_jobs
 from lendwise.plans.model_jobs import ModelSettings
+from lendwise.sources.tables import read_loans
 
-TINY = ModelSettings(max_trees=2, holdout_runs=1, tuning_trials=1)
+FEW_RUNS = ModelSettings(holdout_runs=2)
 
 
 def test_features_exclude_outcomes_and_finance_columns(spark, sf0001):
@@ -21,16 +22,33 @@ def test_features_exclude_outcomes_and_finance_columns(spark, sf0001):
 
 
 def test_scores_are_probabilities(spark, sf0001):
-    scored = model_jobs.score_loans_job(spark, sf0001, TINY)
+    scored = model_jobs.score_loans_job(spark, sf0001)
     stats = scored.agg(F.min("prob"), F.max("prob"), F.countDistinct("model")).first()
     assert 0.0 <= stats[0] <= stats[1] <= 1.0
     assert stats[2] == 3
+    # Loans that are still open are scored too, each loan once per model.
+    ids = read_loans(spark, sf0001).select("id").distinct().count()
+    assert scored.count() == 3 * ids == scored.select("model", "id").distinct().count()
 
 
 def test_repeated_holdout_has_every_model_and_the_benchmark(spark, sf0001):
-    runs = model_jobs.repeated_holdout_job(spark, sf0001, TINY)
-    got = {r["model"] for r in runs.collect()}
-    assert got == {"gbt_subsampled", "gbt_large_leaf", "gbt_deep", "soft_vote", "buy_all"}
+    runs = model_jobs.repeated_holdout_job(spark, sf0001, FEW_RUNS)
+    got = {(r["run"], r["model"]) for r in runs.collect()}
+    names = ("gbt_subsampled", "gbt_large_leaf", "gbt_deep", "soft_vote", "buy_all")
+    assert got == {(run, name) for run in range(2) for name in names}
+
+
+def test_the_study_has_ten_trials_and_a_hundred_runs():
+    assert (model_jobs.STUDY.tuning_trials, model_jobs.STUDY.holdout_runs) == (10, 100)
+
+
+def test_selector_keeps_the_thirty_most_important_features(spark):
+    # Rows made up for the test: one of forty features decides the label.
+    noise = [F.xxhash64("id", F.lit(i)).cast("double").alias(f"x{i:02}") for i in range(39)]
+    rows = spark.range(600).select((F.col("id") % 2).cast("double").alias("target"), F.lit(1.0).alias("sample_weight"),
+                                   *noise, (F.col("id") % 2 * 5.0).alias("z_signal"))
+    kept = models.select_features(rows, rows.columns[2:], models.SELECTOR_PRESETS["gbt_subsampled"])
+    assert len(kept) == 30 and kept[0] == "z_signal"
 
 
 def test_presets_learn_a_planted_signal_on_held_out_rows(spark):
@@ -40,12 +58,12 @@ def test_presets_learn_a_planted_signal_on_held_out_rows(spark):
     train, held_out = df.filter("id % 5 != 0"), df.filter("id % 5 = 0")
     evaluator = BinaryClassificationEvaluator(labelCol="target")
     for name, preset in models.SWEEP_PRESETS.items():
-        model = models.fit_default_model(train, ["x_signal", "x_noise"], preset.scaled(3), seed=1)
+        model = models.fit_default_model(train, ["x_signal", "x_noise"], preset, seed=1)
         assert evaluator.evaluate(model.transform(held_out)) > 0.95, name
 
 
 def test_trained_models_beat_chance_on_held_out_loans(spark, sf001):
-    report = model_jobs.train_default_models_job(spark, sf001, TINY)
+    report = model_jobs.train_default_models_job(spark, sf001)
     aucs = {(r["model"], r["split"]): r["auc"] for r in report.collect()}
     assert set(aucs) == {(m, s) for m in models.SWEEP_PRESETS for s in ("val", "test")}
     assert all(auc > 0.5 for auc in aucs.values()), aucs

@@ -82,3 +82,12 @@ def test_block_bootstrap_with_few_months_draws_rows(spark):
 def test_month_cohorts_running_counts(spark):
     out = sampling.month_cohorts(dated_loans(spark, 36, months=3)).orderBy("ordinal").collect()
     assert [(r["ordinal"], r["n_loans"], r["rows_before"]) for r in out] == [(0, 12, 0), (1, 12, 12), (2, 12, 24)]
+
+
+def test_repeated_splits_equal_single_ones(spark):
+    pool = spark.range(200).select("id", (F.col("id") % 5 == 0).cast("int").alias("target"))
+    together = sampling.stratified_split(pool, seed=42, repeats=3)
+    for run in range(3):
+        alone = sampling.stratified_split(pool, seed=42 + run)
+        of_run = together.filter(F.col("run") == run)
+        assert sorted((r["id"], r["split"]) for r in of_run.collect()) == sorted((r["id"], r["split"]) for r in alone.collect())
