@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.spans import LAST_ID, keyed_texts
@@ -13,11 +13,36 @@ from lendwise.llm.tables import stored
 LEAST_CHARS = 40
 
 
+PLACE = ("id", "print", "line")
+
+
 def _named(windows: DataFrame, keys: list[str]) -> DataFrame:
     """Keep windows whose ``keys`` occur more than once and name each after its first occurrence."""
-    place = F.struct("id", "print", "line")
-    groups = windows.groupBy(*keys).agg(F.min(place).alias("name"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    return windows.join(groups, keys).select("id", "print", "line", "chars", "name")
+    groups = windows.groupBy(*keys).agg(F.min(F.struct(*PLACE)).alias("name"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    return windows.join(groups.drop("n"), keys)
+
+
+def _shortest_windows(lines: DataFrame, least_chars: int) -> DataFrame:
+    """Add ``windows``, pairs of ``line`` and ``lines``: the shortest run with ``least_chars`` characters that
+    starts at each line and the shortest that ends there.
+
+    Only the repeated lines are given, and no run reaches across a missing one. Together these
+    windows cover exactly what all longer repeated runs cover.
+    """
+    document = Window.partitionBy("id", "print").orderBy("line")
+    placed = lines.repartition("id", "print").dropDuplicates(PLACE).withColumns({
+        "end": F.sum("chars").over(document), "block": F.col("line") - F.row_number().over(document)})
+    block = Window.partitionBy("id", "print", "block")
+    placed = placed.withColumn("start", F.col("end") - F.col("chars"))
+    after = F.coalesce(
+        F.min("line").over(block.orderBy(F.desc("start")).rangeBetween(Window.unboundedPreceding, -least_chars)),
+        F.when(F.max("end").over(block) - F.col("start") >= least_chars, F.max("line").over(block) + 1))
+    before = F.coalesce(
+        F.max("line").over(block.orderBy("end").rangeBetween(Window.unboundedPreceding, -least_chars)),
+        F.when(F.col("end") - F.min("start").over(block) >= least_chars, F.min("line").over(block) - 1))
+    return placed.withColumns({"after": after, "before": before}).select(*PLACE, "name", F.array_distinct(F.array(
+        F.struct("line", (F.col("after") - F.col("line")).alias("lines")),
+        F.struct((F.col("before") + 1).alias("line"), (F.col("line") - F.col("before")).alias("lines")))).alias("windows"))
 
 
 def repeated_runs(texts: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame:
@@ -26,20 +51,34 @@ def repeated_runs(texts: DataFrame, least_chars: int = LEAST_CHARS) -> DataFrame
     ``texts`` comes from ``keyed_texts``. Suffixes of the documents' line sequences are ranked by
     their first line, then by their first 2, 4, 8, ... lines: the rank of a longer beginning comes from
     the ranks of its two halves. A rank is the first place where the beginning occurs, so suffixes
-    with one rank form an interval of the suffix array. Beginnings that occur once drop out, and
-    doubling ends when every repeated one is long enough to count.
+    with one rank form an interval of the suffix array. A run of any length between two powers is
+    ranked by the two beginnings that overlap in it. Beginnings that occur once drop out, and
+    doubling ends when every run is ranked. The runs returned cover every line of all longer ones.
     """
     lines = texts.select("id", "print", F.posexplode(F.split("text", "\n")).alias("line", "words")).select(
-        "id", "print", "line", F.length("words").alias("chars"), F.xxhash64("words").alias("a"), F.crc32(F.col("words").cast("binary")).alias("b"))
-    level, size, runs = stored(_named(lines, ["a", "b"]), "line-ranks"), 1, []
-    while True:
-        later = F.struct("id", "print", "line") > F.col("name")
-        runs.append(level.filter(later & (F.col("chars") >= least_chars)).select("id", "print", "line", F.lit(size).alias("lines")))
-        if level.filter(F.col("chars") < least_chars).isEmpty():
-            return reduce(DataFrame.unionByName, runs)
-        second = level.select("id", "print", (F.col("line") - size).alias("line"), F.col("chars").alias("more"), F.col("name").alias("b"))
-        pairs = level.withColumnRenamed("name", "a").join(second, ["id", "print", "line"]).withColumn("chars", F.col("chars") + F.col("more"))
-        level, size = stored(_named(pairs, ["a", "b"]), "line-ranks"), 2 * size
+        *PLACE, F.length("words").alias("chars"), F.xxhash64("words").alias("a"), F.crc32(F.col("words").cast("binary")).alias("b"))
+    ranks = stored(_shortest_windows(_named(lines, ["a", "b"]), least_chars), "line-ranks")
+    later = F.struct(*PLACE) > F.col("name")
+    windows = ranks.select("id", "print", "name", F.explode("windows").alias("window")).select("id", "print", "name", "window.*")
+    runs = [windows.filter((F.col("lines") == 1) & later).select(*PLACE, "lines")]
+    wanted = stored(windows.filter("lines > 1").select(*PLACE, "lines").distinct(), "line-windows")
+    longest = wanted.agg(F.max("lines")).first()[0] or 1
+    level, size = ranks.select(*PLACE, "name"), 1
+
+    def halves(starts: DataFrame) -> DataFrame:
+        """Ranks ``a`` and ``b`` of the first and last ``size`` lines of windows."""
+        last = level.select("id", "print", F.col("line").alias("last"), F.col("name").alias("b"))
+        return (starts.join(level.withColumnRenamed("name", "a"), list(PLACE))
+                .withColumn("last", F.col("line") + F.col("lines") - size).join(last, ["id", "print", "last"]).drop("last"))
+
+    while size < longest:
+        here = halves(wanted.filter((F.col("lines") > size) & (F.col("lines") <= 2 * size)))
+        runs.append(stored(_named(here, ["a", "b", "lines"]).filter(later).select(*PLACE, "lines"), "line-runs"))
+        if 2 * size < longest:
+            doubled = halves(level.select(*PLACE, F.lit(2 * size).alias("lines")))
+            level = stored(_named(doubled, ["a", "b"]).select(*PLACE, "name"), "line-ranks")
+        size *= 2
+    return reduce(DataFrame.unionByName, runs)
 
 
 def line_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",

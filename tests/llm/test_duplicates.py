@@ -100,6 +100,27 @@ def test_line_runs(spark):
     assert found[5].count("short line") < 9
 
 
+def test_line_runs_of_every_length(spark):
+    rng = random.Random(4)
+    parts = ["", "a", "bc", "eleven char", "nineteen characters", "a line of thirty-one characters", prose(3, 12)]
+    texts = ["\n".join(rng.choices(parts, [4, 3, 3, 3, 2, 1, 1], k=rng.randint(1, 25))) for _ in range(60)]
+    last = 2**63 - 1
+    rows = [*enumerate(texts), (None, texts[6])]
+    seen, want = {}, []
+    for n, text in enumerate(t for _, t in rows):
+        lines, gone = text.split("\n"), set()
+        for i in range(len(lines)):
+            for j in range(i + 1, len(lines) + 1):
+                run = tuple(lines[i:j])
+                if sum(map(len, run)) >= 40 and seen.setdefault(run, (n, i)) != (n, i):
+                    gone.update(range(i, j))
+        want.append((n if n < len(texts) else last, "\n".join(line for i, line in enumerate(lines) if i not in gone), len(gone)))
+    found = line_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((last if r["doc_id"] is None else r["doc_id"], r["text"], r["n_removed"]) for r in found) == want
+    repeated = [*rows, rows[3], (7, texts[8])]
+    assert line_duplicates(spark.createDataFrame(repeated, "doc_id long, text string")).count() == len(repeated)
+
+
 def test_vectors(spark):
     rng = np.random.default_rng(3)
     base = rng.standard_normal((60, 16))
