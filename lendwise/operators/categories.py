@@ -4,38 +4,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.operators.ranking import exact_rank
 
 CATEGORY_COLUMNS = ["home_ownership", "purpose", "initial_list_status", "verification_status"]
-# Code tables up to this many values are broadcast to the rows; larger ones
-# are joined with a shuffle.
-MAX_BROADCAST_CODES = 1_000_000
-# Code tables up to this many values are numbered in one task; larger ones
-# with a range-partitioned rank.
-MAX_SINGLE_TASK_CODES = 100_000
 
 
-def category_codes(fit_on: DataFrame, column: str) -> tuple[DataFrame, int]:
-    """``(value, code)``: distinct non-null values in binary text order, coded 0, 1, ...,
-    and the number of values.
+def category_codes(fit_on: DataFrame, column: str) -> DataFrame:
+    """``(value, code)``: distinct non-null values in binary text order, coded 0, 1, ...
 
-    The table has one row per category value. Codes are ranks in the sorted
-    value list, computed on the distinct values only: in one task while the
-    counted table is small, else spread over range partitions.
+    Codes are exact ranks over range partitions of the distinct values, so no task
+    holds all of them.
     """
-    values = (
-        fit_on.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct().cache()
-    )
-    n = values.count()
-    if n <= MAX_SINGLE_TASK_CODES:
-        codes = values.withColumn("code", (F.row_number().over(Window.orderBy("value")) - 1).cast("int"))
-    else:
-        codes = exact_rank(values, ["value"], rank_col="_code").select(
-            "value", F.col("_code").cast("int").alias("code"))
-    return codes, n
+    values = fit_on.select(F.col(column).alias("value")).filter(F.col("value").isNotNull()).distinct()
+    return exact_rank(values, ["value"], rank_col="_code").select("value", F.col("_code").cast("int").alias("code"))
 
 
 def encode_categories(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS,
@@ -46,10 +30,8 @@ def encode_categories(rows: DataFrame, columns: Sequence[str] = CATEGORY_COLUMNS
     for c in columns:
         if c not in rows.columns:
             continue
-        codes, n = category_codes(basis, c)
-        codes = codes.withColumnRenamed("value", f"_v_{c}").withColumnRenamed("code", f"_c_{c}")
-        side = F.broadcast(codes) if n <= MAX_BROADCAST_CODES else codes
-        out = out.join(side, out[c] == F.col(f"_v_{c}"), "left").withColumn(
+        codes = category_codes(basis, c).withColumnRenamed("value", f"_v_{c}").withColumnRenamed("code", f"_c_{c}")
+        out = out.join(codes, out[c] == F.col(f"_v_{c}"), "left").withColumn(
             c, F.coalesce(F.col(f"_c_{c}"), F.lit(-1))
         ).drop(f"_v_{c}", f"_c_{c}")
     return out

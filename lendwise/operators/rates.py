@@ -1,8 +1,8 @@
 """Yield series: cleaning, daily interpolation and the as-of risk-free rate.
 
-The daily grid is bounded by calendar days times series (a few thousand rows
-per series per decade), not by the loan count, so it is broadcast to the loan
-side and the backward as-of lookup becomes an equi-join: a dense daily grid
+Loans look up two series only. Their daily grid is bounded by calendar days (a
+few thousand rows per series and decade), not by the loan count or the number of
+other series, so it is broadcast to the loan side and the backward as-of lookup becomes an equi-join: a dense daily grid
 holds a row for every day, and capping the issue date at the series' last day
 makes "latest day not after the issue date" an exact key.
 """
@@ -17,8 +17,6 @@ from lendwise.functions.parsing import term_series
 DEFAULT_RATE = 0.02
 SERIES_36 = "GS3"
 SERIES_60 = "GS5"
-# Upper bound on grid rows that may be broadcast (about 500 years of one series).
-MAX_BROADCAST_GRID_ROWS = 200_000
 
 
 def load_rate_series(observations: DataFrame, series_col: str = "series",
@@ -128,20 +126,6 @@ def daily_rate_grid(series: DataFrame) -> DataFrame:
     return filled.unionByName(leading)
 
 
-def _grid_side(grid: DataFrame, grid_rows: int | None) -> DataFrame:
-    if grid_rows is not None and grid_rows <= MAX_BROADCAST_GRID_ROWS:
-        return F.broadcast(grid)
-    return grid
-
-
-def grid_row_bound(series: DataFrame) -> int:
-    """Rows the daily grid will have, computed from the small series table."""
-    row = series.groupBy("series").agg(
-        (F.datediff(F.max("observation_date"), F.min("observation_date")) + 1).alias("days")
-    ).agg(F.sum("days").alias("rows")).first()
-    return int(row["rows"] or 0)
-
-
 def asof_risk_free_rate(loans: DataFrame, series: DataFrame, issue_col: str = "issue_date",
                         term_col: str = "term", out_col: str = "risk_free_rate",
                         series_36: str = SERIES_36, series_60: str = SERIES_60,
@@ -151,12 +135,9 @@ def asof_risk_free_rate(loans: DataFrame, series: DataFrame, issue_col: str = "i
     No series for the term, no date, a date before the series starts, or a
     null rate give ``default_rate``.
     """
-    grid = daily_rate_grid(series)
-    grid_rows = grid_row_bound(series)
-    side = _grid_side(grid, grid_rows)
-    # One row per series; every series adds at least one grid day, so the grid's
-    # counted bound also bounds this table.
-    last_days = _grid_side(series.groupBy("series").agg(F.max("observation_date").alias("_last_day")), grid_rows)
+    used = series.filter(F.col("series").isin(series_36, series_60))
+    side = F.broadcast(daily_rate_grid(used))
+    last_days = F.broadcast(used.groupBy("series").agg(F.max("observation_date").alias("_last_day")))
     keyed = loans.withColumn("_series", term_series(term_col, series_36, series_60)).join(
         last_days.withColumnRenamed("series", "_series"), "_series", "left"
     ).withColumn(

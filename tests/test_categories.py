@@ -1,18 +1,13 @@
-"""Category codes follow binary text order, whichever way they are numbered."""
-
-import pytest
+"""Category codes follow binary text order."""
 
 from lendwise.operators import categories
 
 
-@pytest.mark.parametrize("single_task_bound", [0, 100_000])
-def test_codes_follow_text_order(spark, monkeypatch, single_task_bound):
-    monkeypatch.setattr(categories, "MAX_SINGLE_TASK_CODES", single_task_bound)
+def test_codes_follow_text_order(spark):
     values = ["b", "B", "a", "a ", None, "MORTGAGE", "rent", "b", "Z"] + [f"v{i:03d}" for i in range(150)]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, home_ownership string")
-    codes, n = categories.category_codes(rows.repartition(5), "home_ownership")
+    codes = categories.category_codes(rows.repartition(5), "home_ownership")
     expected = sorted({v for v in values if v is not None}, key=lambda s: s.encode())
-    assert n == len(expected)
     got = sorted((r["code"], r["value"]) for r in codes.collect())
     assert got == list(enumerate(expected))
     encoded = {r["id"]: r["home_ownership"] for r in categories.encode_categories(rows, ["home_ownership"]).collect()}

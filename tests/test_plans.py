@@ -39,13 +39,13 @@ def test_ranks_do_not_gather_rows_in_one_partition(spark, sf001):
     assert "SinglePartition" not in plan
 
 
-def test_rate_lookup_above_the_broadcast_bound_shuffles_and_agrees(spark, sf001, monkeypatch):
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    try:
-        broadcast = sorted(map(tuple, return_jobs.asof_risk_free_rate_job(spark, sf001).collect()))
-        monkeypatch.setattr(rates, "MAX_BROADCAST_GRID_ROWS", 0)
-        df = return_jobs.asof_risk_free_rate_job(spark, sf001)
-        assert "BroadcastHashJoin" not in plan_text(df)
-        assert sorted(map(tuple, df.collect())) == broadcast
-    finally:
-        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+def test_rate_lookup_ignores_other_series(spark):
+    quotes = [(name, day, rate) for name in ("GS3", "GS5") for day, rate in (("2015-01-01", 1.0), ("2015-01-11", 2.0))]
+    others = [(f"X{i}", "1900-01-01", 9.0) for i in range(50)] + [(f"X{i}", "2020-01-01", 9.0) for i in range(50)]
+    loans = spark.createDataFrame([(1, "2015-01-06", 36), (2, "2016-01-01", 60), (3, "2014-01-01", 36), (4, None, 36)],
+                                  "id long, day string, term int").selectExpr("id", "cast(day as date) issue_date", "term")
+    series = spark.createDataFrame(quotes + others, "series string, day string, rate double").selectExpr(
+        "series", "cast(day as date) observation_date", "rate")
+    df = rates.asof_risk_free_rate(loans, series)
+    assert {r["id"]: round(r["risk_free_rate"], 9) for r in df.collect()} == {1: 0.015, 2: 0.02, 3: 0.02, 4: 0.02}
+    assert plan_text(df).count("BroadcastHashJoin") >= 2
