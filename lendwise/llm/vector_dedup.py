@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -21,6 +22,9 @@ GROUP = 128
 AUDITED = 1000
 RECALL = 0.995
 ROUNDS = 6
+BUCKET = 2048
+#: Chance that no hyperplane table shows a link of exactly the threshold.
+MISSED = 1e-6
 
 
 def usable_vectors(rows: DataFrame, vector_col: str, label_col: str) -> DataFrame:
@@ -138,18 +142,94 @@ def _audit(vectors: DataFrame, n: int, threshold: float) -> DataFrame:
     return vectors.select("node", "space", "vector").mapInPandas(compare, "src long, dst long")
 
 
+def _block_pairs(members: DataFrame, keys: list[str], block: int) -> DataFrame:
+    """Each group of ``members`` cut into blocks: one row per pair ``a``, ``b`` of them, with both blocks' members."""
+    sizes = members.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    dealt = members.join(sizes, keys).withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
+    pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return pairs.groupBy(*keys, F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).agg(
+        F.collect_list("node").alias("nodes"), F.collect_list("own").alias("owns"),
+        F.collect_list("component").alias("components"), F.collect_list("vector").alias("vectors"))
+
+
+@lru_cache
+def hyperplane_tables(size: int, threshold: float) -> tuple[int, int]:
+    """``(tables, bits)`` that show a link of a space of ``size`` vectors in some bucket, but for a chance of ``MISSED``.
+
+    Two vectors lie on the same side of a random hyperplane with a chance of one minus their angle
+    over pi. Of the choices with buckets of ``BUCKET`` vectors or more, the one with the fewest
+    comparisons is taken; without bits the space is one bucket and every pair is compared.
+    """
+    same = max(0.5, 1 - math.acos(max(-1.0, min(threshold, 1 - 1e-12))) / math.pi)
+    choices = [(1, 0)] + [(math.ceil(math.log(MISSED) / math.log1p(-same**bits)), bits) for bits in range(1, int(math.log2(max(1, size / BUCKET))) + 1)]
+    return min(choices, key=lambda choice: choice[0] / 2 ** choice[1])
+
+
+def _merged(group: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """``group``, which names the first member of each member's group, after joining ``a`` with ``b`` pairwise."""
+    while (apart := group[a] != group[b]).any():
+        a, b = a[apart], b[apart]
+        np.minimum.at(group, np.maximum(group[a], group[b]), np.minimum(group[a], group[b]))
+        while (group[group] != group).any():
+            group = group[group]
+    return group
+
+
+def _bridges(vectors: DataFrame, components: DataFrame, threshold: float) -> DataFrame:
+    """``(src, dst)``: components to be joined because vectors of them are linked.
+
+    A full neighbor list can hide links to other groups, however close. Here all vectors of a
+    hyperplane bucket are compared, except those already in one component, and each bucket returns
+    at most one row per component.
+    """
+    @F.pandas_udf("array<long>")
+    def buckets(vector: pd.Series, size: pd.Series) -> pd.Series:
+        out = pd.Series([None] * len(vector), vector.index, dtype=object)
+        for (n, width), part in vector.groupby([size, vector.str.len()]):
+            tables, bits = hyperplane_tables(n, threshold)
+            planes = np.random.default_rng(width).standard_normal((width // 8, tables * bits))
+            x = np.frombuffer(b"".join(part), np.float64).reshape(len(part), -1)
+            sides = (x @ planes > 0).reshape(len(part), tables, bits) @ (1 << np.arange(bits))
+            out[part.index] = pd.Series(list(sides.astype(np.int64)), part.index)
+        return out
+
+    sizes = vectors.groupBy("space").agg(F.count(F.lit(1)).alias("size"))
+    placed = vectors.select("node", "space", "vector").join(components, "node", "left").join(sizes, "space").select(
+        "node", "space", F.coalesce("component", "node").alias("component"), "vector", F.posexplode(buckets("vector", "size")).alias("table", "side"))
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            src, dst = [], []
+            for owns, components, column, a, b in zip(*(batch[c] for c in ("owns", "components", "vectors", "a", "b"))):
+                names, of, n = np.unique(np.asarray(components.values), return_inverse=True, return_counts=True)
+                if len(names) == 1:
+                    continue
+                x, own, largest, group = _vectors(column.values), np.asarray(owns.values), of == n.argmax(), np.arange(len(names))
+                left, right = own == a.as_py(), own == b.as_py()
+                for rows, others in ((left & ~largest, right), (left & largest, right & ~largest)):
+                    rows, others = np.flatnonzero(rows), np.flatnonzero(others)
+                    y = x[others].T
+                    for start in range(0, len(rows), 4 * GROUP):
+                        some = rows[start:start + 4 * GROUP]
+                        i, j = np.nonzero(x[some] @ y >= threshold)
+                        group = _merged(group, of[some[i]], of[others[j]])
+                moved = group != np.arange(len(names))
+                src.append(names[moved])
+                dst.append(names[group[moved]])
+            if src:
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(x)) for x in (src, dst)], ["src", "dst"])
+
+    return _block_pairs(placed, ["space", "table", "side"], BUCKET).select("owns", "components", "vectors", "a", "b").mapInArrow(
+        compare, "src long, dst long")
+
+
 def _counts_within(members: DataFrame, threshold: float) -> DataFrame:
     """``(node, n)``: how many other members of its component each node links with.
 
     Components are cut into blocks; each pair of blocks is compared on its own and returns one count
     per vector, never the pairs.
     """
-    block = 4 * GROUP
-    sizes = members.groupBy("component").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
-    dealt = members.join(sizes, "component").withColumn("own", F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int"))
-    pairs = dealt.select("component", "own", "node", "vector", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("with"))
-    groups = pairs.groupBy("component", F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).agg(
-        F.collect_list("node").alias("nodes"), F.collect_list("own").alias("owns"), F.collect_list("vector").alias("vectors"))
+    groups = _block_pairs(members, ["component"], 4 * GROUP)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -174,7 +254,8 @@ def vector_duplicates(rows: DataFrame, vector_col: str = "embedding", label_col:
 
     Vectors with the same label are linked when their cosine is at least ``threshold``. Where a
     vector's whole neighbor list is linked the list is saturated: it is enlarged to the vector's
-    component, whose links are counted in blocks. ``component_id`` is the smallest id reachable over
+    component, whose links are counted in blocks. Components that the lists leave apart are joined
+    where any of their vectors are linked. ``component_id`` is the smallest id reachable over
     links and ``kept`` marks the vector that has it (null ids last, one of repeated rows). Null, zero
     and non-finite vectors and vectors without a label link with nothing.
     """
@@ -183,7 +264,9 @@ def vector_duplicates(rows: DataFrame, vector_col: str = "embedding", label_col:
     graph = neighbor_graph(vectors, keep, threshold)
     links = graph.filter(F.col("cosine") >= threshold)
     both = links.select("node", "other").unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
-    components = stored(connected_components(links.select(F.col("node").alias("src"), F.col("other").alias("dst"))), "vector-components")
+    near = stored(connected_components(links.select(F.col("node").alias("src"), F.col("other").alias("dst"))), "vector-components")
+    bridges = near.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(_bridges(vectors, near, threshold))
+    components = stored(connected_components(bridges), "vector-components")
     full = components.join(links.filter(F.col("place") == keep).select("node"), "node").select("component").distinct()
     saturated = components.join(full, "component").join(vectors.select("node", "vector"), "node")
     counted = _counts_within(saturated, threshold)

@@ -13,7 +13,7 @@ from lendwise.llm.exact_dedup import exact_duplicates
 from lendwise.llm.line_dedup import line_duplicates
 from lendwise.llm.simhash import simhash, simhash_duplicates
 from lendwise.llm.substring_dedup import substring_duplicates
-from lendwise.llm.vector_dedup import vector_duplicates
+from lendwise.llm.vector_dedup import BUCKET, hyperplane_tables, vector_duplicates
 
 SCHEMA = "doc_id long, text string, kept string, start string"
 
@@ -135,6 +135,21 @@ def test_vectors(spark):
     assert all(found[i]["n_links"] == 0 and found[i]["component_id"] == i for i in range(900, 905))
 
 
+def test_tight_groups_of_vectors_next_to_each_other(spark):
+    rng = np.random.default_rng(5)
+    first, second = np.eye(16)[0], 0.985 * np.eye(16)[0] + np.sqrt(1 - 0.985**2) * np.eye(16)[1]
+    x = np.concatenate([np.repeat([first, second], 20, axis=0) + 1e-4 * rng.standard_normal((40, 16)), rng.standard_normal((40, 16))])
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    found = {r["vec_id"]: r for r in vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [(found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) for i in range(40)] == [(39, 0, i == 0) for i in range(40)]
+
+
+def test_hyperplane_tables_show_nearly_every_link():
+    assert hyperplane_tables(BUCKET, 0.98) == (1, 0)
+    tables, bits = hyperplane_tables(10**7, 0.98)
+    assert bits and (1 - (1 - np.arccos(0.98) / np.pi) ** bits) ** tables <= 1e-6
+
+
 @pytest.mark.parametrize("remove", [exact_duplicates, simhash_duplicates, substring_duplicates, chunk_duplicates, line_duplicates])
 def test_an_empty_table_stays_empty(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA)).count() == 0
