@@ -19,8 +19,7 @@ THRESHOLD = 0.98
 NEIGHBORS = 10
 TABLES = 4
 GROUP = 128
-AUDITED = 1000
-RECALL = 0.995
+GROWTH = 0.001
 ROUNDS = 6
 BUCKET = 2048
 #: Chance that no hyperplane table shows a link of exactly the threshold.
@@ -100,8 +99,8 @@ def neighbor_graph(vectors: DataFrame, keep: int = NEIGHBORS, threshold: float =
     """``(node, other, cosine, place)``: each vector's closest neighbors within its space.
 
     The first lists come from vectors on the same side of a few random hyperplanes. In each round the
-    neighbors of a vector, in both directions, are compared with each other. Rounds end when an audit
-    of some vectors against all others finds nearly every link within one component of the graph.
+    neighbors of a vector, in both directions, are compared with each other. Rounds end when they
+    hardly find new links. The graph gives most components cheaply; it needn't hold every link.
     """
     n = vectors.count()
     bits = max(1, min(40, math.ceil(math.log2(max(n, 2) / 32))))
@@ -109,39 +108,17 @@ def neighbor_graph(vectors: DataFrame, keep: int = NEIGHBORS, threshold: float =
     buckets = sides.select("node", F.xxhash64("space", "table", F.shiftrightunsigned("side", 64 - bits)).alias("key"))
     only = vectors.select("node", "vector")
     graph = stored(_lists(_closest(buckets, only, keep), keep), "neighbors")
-    truth = stored(_audit(vectors, n, threshold), "neighbor-audit")
-    total = truth.count()
+    linked = graph.filter(F.col("cosine") >= threshold).count()
     for _ in range(ROUNDS):
         around = graph.select(F.col("node").alias("key"), F.col("other").alias("node"))
         around = around.unionByName(graph.select(F.col("other").alias("key"), "node")).distinct()
         graph = stored(_lists(_closest(around, only, keep).unionByName(graph.drop("place")), keep), "neighbors")
-        known = connected_components(graph.filter(F.col("cosine") >= threshold).select(F.col("node").alias("src"), F.col("other").alias("dst")))
-        joined = truth.join(known.withColumnsRenamed({"node": "src", "component": "a"}), "src").join(
-            known.withColumnsRenamed({"node": "dst", "component": "b"}), "dst").filter("a = b").count()
-        if joined >= RECALL * total:
+        before, linked = linked, graph.filter(F.col("cosine") >= threshold).count()
+        if linked <= (1 + GROWTH) * before:
             break
     return graph
 
 
-def _audit(vectors: DataFrame, n: int, threshold: float) -> DataFrame:
-    """All links ``(src, dst)`` of at most about ``AUDITED`` vectors, by comparison with every vector."""
-    rows = vectors.filter(F.pmod(F.xxhash64("node", F.lit(3)), F.lit(max(1, n // AUDITED))) == 0).select("node", "space", "vector").toPandas()
-    spaces = {s: (part["node"].to_numpy(), np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1))
-              for s, part in rows.groupby("space")}
-
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            for space, part in batch.groupby("space"):
-                if space in spaces:
-                    nodes, x = spaces[space]
-                    y = np.frombuffer(b"".join(part["vector"]), np.float64).reshape(len(part), -1)
-                    i, j = np.nonzero(x @ y.T >= threshold)
-                    out = pd.DataFrame({"src": nodes[i], "dst": part["node"].to_numpy()[j]})
-                    yield out[out["src"] != out["dst"]]
-
-    return vectors.select("node", "space", "vector").mapInPandas(compare, "src long, dst long")
-
-
 def _block_pairs(members: DataFrame, keys: list[str], block: int) -> DataFrame:
     """Each group of ``members`` cut into blocks: one row per pair ``a``, ``b`` of them, with both blocks' members."""
     sizes = members.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
@@ -252,10 +229,10 @@ def vector_duplicates(rows: DataFrame, vector_col: str = "embedding", label_col:
                       threshold: float = THRESHOLD, keep: int = NEIGHBORS) -> DataFrame:
     """One row per vector: its id, ``n_links``, ``component_id`` and ``kept``.
 
-    Vectors with the same label are linked when their cosine is at least ``threshold``. Where a
-    vector's whole neighbor list is linked the list is saturated: it is enlarged to the vector's
-    component, whose links are counted in blocks. Components that the lists leave apart are joined
-    where any of their vectors are linked. ``component_id`` is the smallest id reachable over
+    Vectors with the same label are linked when their cosine is at least ``threshold``. Components
+    that the neighbor lists leave apart are joined where any of their vectors are linked; then all
+    links within each component are counted. Under a label with very many vectors, the search for
+    what joins components overlooks a link with a chance of at most ``MISSED``. ``component_id`` is the smallest id reachable over
     links and ``kept`` marks the vector that has it (null ids last, one of repeated rows). Null, zero
     and non-finite vectors and vectors without a label link with nothing.
     """
@@ -263,15 +240,10 @@ def vector_duplicates(rows: DataFrame, vector_col: str = "embedding", label_col:
     vectors = stored(usable_vectors(base, vector_col, label_col), "unit-vectors")
     graph = neighbor_graph(vectors, keep, threshold)
     links = graph.filter(F.col("cosine") >= threshold)
-    both = links.select("node", "other").unionByName(links.select(F.col("other").alias("node"), F.col("node").alias("other"))).distinct()
     near = stored(connected_components(links.select(F.col("node").alias("src"), F.col("other").alias("dst"))), "vector-components")
     bridges = near.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(_bridges(vectors, near, threshold))
     components = stored(connected_components(bridges), "vector-components")
-    full = components.join(links.filter(F.col("place") == keep).select("node"), "node").select("component").distinct()
-    saturated = components.join(full, "component").join(vectors.select("node", "vector"), "node")
-    counted = _counts_within(saturated, threshold)
-    simple = both.groupBy("node").agg(F.count(F.lit(1)).alias("n"))
-    counts = simple.join(counted.withColumnRenamed("n", "whole"), "node", "left").select("node", F.coalesce("whole", "n").alias("n_links"))
+    counts = _counts_within(components.join(vectors.select("node", "vector"), "node"), threshold).withColumnRenamed("n", "n_links")
 
     def first(row: Column) -> Column:
         return F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), row.alias("row"))

@@ -144,6 +144,20 @@ def test_tight_groups_of_vectors_next_to_each_other(spark):
     assert [(found[i]["n_links"], found[i]["component_id"], found[i]["kept"]) for i in range(40)] == [(39, 0, i == 0) for i in range(40)]
 
 
+def test_vector_pairs_beside_a_large_group(spark):
+    rng = np.random.default_rng(7)
+    one, side = rng.standard_normal((2, 800, 32))
+    one /= np.linalg.norm(one, axis=1)[:, None]
+    side -= (side * one).sum(1)[:, None] * one
+    side /= np.linalg.norm(side, axis=1)[:, None]
+    x = np.concatenate([one, 0.982 * one + np.sqrt(1 - 0.982**2) * side, one[0] + 0.001 * rng.standard_normal((600, 32))])
+    unit = x / np.linalg.norm(x, axis=1)[:, None]
+    rows = [(i, v.tolist(), 0) for i, v in enumerate(x)]
+    found = {r["vec_id"]: r for r in vector_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()}
+    assert [found[i]["n_links"] for i in range(len(x))] == ((unit @ unit.T >= 0.98).sum(1) - 1).tolist()
+    assert all(found[i]["component_id"] == found[i + 800]["component_id"] for i in range(800))
+
+
 def test_hyperplane_tables_show_nearly_every_link():
     assert hyperplane_tables(BUCKET, 0.98) == (1, 0)
     tables, bits = hyperplane_tables(10**7, 0.98)
