@@ -148,14 +148,15 @@ def _calibrate(evidence: np.ndarray, label: np.ndarray, weight: np.ndarray) -> t
 def fit_toxicity(texts: DataFrame) -> ToxicityModel:
     """Learn the words that mark toxic documents from all rows of ``(text, label)``, 1 being toxic.
 
-    Documents that begin with the same 80 characters count once, so copies lend their words no
+    Documents that differ only in case and white space count once, so copies lend their words no
     weight. A word or word beginning is learned when enough toxic documents hold it and it is at
     least eight times as frequent among them as among others; its weight is the logarithm of that
     ratio. Only words that pass the first test, at most a few ten thousand because each needs a
     share of the documents, are looked up in the others. Without examples of both classes the
     built-in words and calibration remain.
     """
-    distinct = texts.withColumn("head", F.substring("text", 1, 80)).dropDuplicates(["head", "label"])
+    plain = F.trim(F.regexp_replace(F.lower("text"), r"\s+", " "))
+    distinct = texts.withColumn("digest", F.md5(plain)).dropDuplicates(["digest", "label"])
     counts = _count_terms(distinct.filter("label = 1"))
     documents = counts.filter("term = ''").first()
     model = ToxicityModel({w: 3.0 for w in INSULTS.split()})

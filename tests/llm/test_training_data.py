@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lendwise.llm.jobs import mix_sources_job, quality_job, tokenizer_file, toxicity_job
 from lendwise.llm.mixing import mix_sources
 from lendwise.llm.packing import first_fit_decreasing, load_tokenizer, pack_documents
-from lendwise.llm.toxicity import ToxicityModel
+from lendwise.llm.toxicity import ToxicityModel, fit_toxicity
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -33,6 +33,17 @@ def test_what_leads_to_an_insult_changes_its_weight():
     assert model.clause("i will hurt you") > 0 == model.clause("shoes that hurt")
 
 
+def test_pages_under_one_header_all_teach_their_words(spark):
+    # Pages and insults made up for the test.
+    header = "Welcome to the message board of the town. Please read the rules before you post. " * 2
+    toxic = [f"{header}what a zorblat, number {'abcdef'[i] * 3}" for i in range(6)]
+    copies = ["such a quimpet again", "Such a  quimpet again", "such a quimpet\nagain ", "SUCH A QUIMPET AGAIN"]
+    rows = [(t, 1) for t in toxic + copies] + [(f"{header}a fine day in {'abcdefghijklmnopqrst'[i] * 3}", 0) for i in range(20)]
+    insults = fit_toxicity(spark.createDataFrame(rows, "text string, label int")).insults
+    assert any("zorblat".startswith(w.rstrip("*")) for w in insults)
+    assert not any("quimpet".startswith(w.rstrip("*")) for w in insults)
+
+
 def test_mix_meets_targets(spark, sf001):
     rows = mix_sources_job(spark, sf001).toPandas()
     sources = rows.groupby("source").agg(size=("size", "sum"), target=("target", "first"), taken=("taken", "sum"))
