@@ -12,8 +12,10 @@ from pyspark.sql import functions as F
 
 from lendwise.llm.spans import cut_spans, keyed_texts
 
-CUT_BITS = 5
-LEAST, MOST = 40, 1024
+CUT_BITS = 4
+LEAST, MOST = 24, 1024
+#: Bytes of repeated chunks in a row that are removed, at least; shorter phrases are no passages.
+SHORTEST = 40
 GEAR = np.random.default_rng(2024).integers(0, 2**32, 256, dtype=np.uint32)
 
 
@@ -42,12 +44,12 @@ def chunk_ends(data: bytes, cut_bits: int = CUT_BITS, least: int = LEAST, most:
 
 
 def chunk_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_id",
-                     cut_bits: int = CUT_BITS, least: int = LEAST, most: int = MOST) -> DataFrame:
+                     cut_bits: int = CUT_BITS, least: int = LEAST, most: int = MOST, shortest: int = SHORTEST) -> DataFrame:
     """Documents without the chunks that a document with a smaller id also holds.
 
     Returns ``doc_id``, the remaining ``text``, ``n_bytes``, ``n_removed``, ``n_spans`` and
     ``kept_sha256``. Chunks are equal when their 128-bit digests are; chunks shorter than ``least``
-    bytes (ends of documents) stay. Rows with the same id count as one document, rows without an id
+    bytes (ends of documents) stay, and so do runs of repeated chunks shorter than ``shortest``. Rows with the same id count as one document, rows without an id
     as the last one; repeats within a document stay. Null and empty texts are returned empty.
     """
     def chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,4 +74,4 @@ def chunk_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     repeated = found.groupBy("a", "b").agg(F.min("id").alias("first"), F.max("id").alias("last")).filter("first < last")
     spans = found.join(repeated.drop("last"), ["a", "b"]).filter("id > first").select(
         "id", "print", F.array("start").alias("starts"), F.array("end").alias("ends"))
-    return cut_spans(texts, spans)
+    return cut_spans(texts, spans, shortest)

@@ -46,11 +46,12 @@ def merged_by_document(ids: np.ndarray, prints: np.ndarray, starts: np.ndarray,
         {"id": [], "print": [], "starts": [], "ends": []})
 
 
-def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
+def cut_spans(texts: DataFrame, spans: DataFrame, shortest: int = 1) -> DataFrame:
     """Remove spans from documents and describe what is left.
 
     ``texts`` comes from :func:`keyed_texts`; ``spans`` has ``id``, ``print`` and the arrays
     ``starts`` and ``ends`` (bytes, half open, overlaps allowed, any number of rows for a document).
+    Spans that touch count as one; what is then under ``shortest`` bytes stays.
     Returns ``doc_id``, the remaining ``text`` (a character that was cut through is dropped from it),
     ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and the SHA-256 of the remaining
     bytes. Texts are compressed while they move to their spans.
@@ -69,6 +70,7 @@ def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
                 removed = runs = 0
                 if starts is not None:
                     a, b = merged(np.concatenate(starts), np.concatenate(ends))
+                    a, b = a[b - a >= shortest], b[b - a >= shortest]
                     removed, runs = int((b - a).sum()), len(a)
                     left = b"".join(data[x:y] for x, y in zip([0, *b.tolist()], [*a.tolist(), len(data)]))
                 rows.append((None if name == LAST_ID else name, left.decode(errors="ignore"), len(data), removed, runs,

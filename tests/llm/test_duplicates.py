@@ -86,6 +86,22 @@ def test_chunks_find_their_places_again_after_an_insertion():
     assert len(later & ends) > 0.9 * len([e for e in ends if e > 500])
 
 
+def test_chunks_find_passages_of_300_bytes(spark):
+    texts = []
+    for i in range(300):
+        passage = prose(5 * i, 70)[:300]
+        texts += [f"{prose(5 * i + 1, 40)} {passage} {prose(5 * i + 2, 40)}", f"{prose(5 * i + 3, 45)} {passage} {prose(5 * i + 4, 30)}"]
+    found = chunk_duplicates(spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)).filter("doc_id % 2 = 1").toPandas()
+    assert (found.n_removed > 0).mean() > 0.99 and found.n_removed.mean() > 0.65 * 300
+
+
+def test_chunks_leave_short_phrases(spark):
+    # Two chunks of 24 bytes; only the first is repeated.
+    texts = ["a" * 24 + "b" * 24, "a" * 24 + "c" * 24]
+    rows = spark.createDataFrame([(i, t, "x", "y") for i, t in enumerate(texts)], SCHEMA)
+    assert [chunk_duplicates(rows, most=24, shortest=n).agg(F.sum("n_removed")).first()[0] for n in (24, 40)] == [24, 0]
+
+
 def test_chunks_remove_shared_passages_only(spark, rows):
     found = {r["doc_id"]: r for r in chunk_duplicates(spark.createDataFrame(rows[:25], SCHEMA)).collect()}
     assert all(found[i]["n_removed"] == 0 and found[i]["text"] == rows[i][1] for i in range(13))
