@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lendwise.llm.bpe import decoded_text, encode_documents
 from lendwise.llm.chunk_dedup import chunk_duplicates
 from lendwise.llm.exact_dedup import exact_duplicates, normalized
 from lendwise.llm.labels import held_out, training_texts
@@ -31,9 +32,9 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
-def tokenizer_file() -> str:
-    """Ranks of the byte-level vocabulary in the folder that ``TOKENIZER_DIR`` names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; by default the ranks of the byte-level one."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -97,3 +98,13 @@ def substring_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 def line_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the runs of lines that occur earlier."""
     return line_duplicates(read_documents(spark, folder))
+
+
+def tokens_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's token ids in the vocabulary for many languages, and of their decoded text."""
+    ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(read_documents(spark, folder), ranks)
+    return encoded.select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.concat_ws(",", F.col("tokens").cast("array<string>")).cast("binary"), 256).alias("ids_sha256"),
+        F.sha2(decoded_text(F.col("tokens"), ranks).cast("binary"), 256).alias("decoded_sha256"))
