@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 #: How text is split before merging; merges never cross a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States that a machine keeps, and split matches whose tokens it remembers, before it starts anew.
-#: Both are only caches: results never depend on them.
-MOST_STATES, MOST_MATCHES = 200_000, 500_000
+#: States that a machine keeps before it starts anew, and split matches in each of two generations whose
+#: tokens it remembers. Both are only caches: results never depend on them.
+MOST_STATES, MOST_MATCHES = 100_000, 150_000
 HYPOTHESES, FINAL = -1, -2
 BYTES = [bytes([b]) for b in range(256)]
 
@@ -41,6 +41,7 @@ class Transducer:
         self.growth: dict[int, tuple[list, list]] = {}
         self.split = regex.compile(SPLIT)
         self.matches: dict[str, list[int]] = {}
+        self.older: dict[str, list[int]] = {}
         self._clear()
 
     def _clear(self) -> None:
@@ -132,11 +133,11 @@ class Transducer:
         for match in self.split.findall(text):
             ids = self.matches.get(match)
             if ids is None:
-                ids = self.encode_match(match.encode())
+                ids = self.older.get(match) or self.encode_match(match.encode())
                 if len(self.states) > MOST_STATES:
                     self._clear()
                 if len(self.matches) > MOST_MATCHES:
-                    self.matches.clear()
+                    self.matches, self.older = {}, self.matches
                 if len(match) < 64:
                     self.matches[match] = ids
             out += ids
