@@ -111,6 +111,27 @@ def _annualize_value(r: Column) -> Column:
     return F.least(F.greatest(annual, F.lit(ANNUAL_MIN)), F.lit(ANNUAL_MAX))
 
 
+def pooled_irr(invested: Column, payments: Column) -> Column:
+    """Annualized return of many loans taken as one, clipped to [-1, 3]; -1 when nothing comes back.
+
+    ``payments`` is an array of one struct per number of months ``n``: the summed ``installments``
+    paid in months 1 to n-1, the ``balloons`` of month n, the ``levels`` paid in each of n months and
+    the ``worth`` left in month n. Present values add up, so the rate is found by the bisection that
+    solves one loan, and a pool of one loan has that loan's return.
+    """
+    def pv(r: Column) -> Column:
+        def part(amount: Column, factor: Column) -> Column:
+            # An absent payment counts nothing, however large its factor.
+            return F.when(amount > 0, amount * factor).otherwise(F.lit(0.0))
+
+        return F.aggregate(payments, F.lit(0.0), lambda total, s: (
+            total + part(s["installments"], annuity_factor(s["n"] - 1, r)) + part(s["levels"], annuity_factor(s["n"], r))
+            + part(s["balloons"] + s["worth"], F.pow(F.lit(1.0) + r, -s["n"].cast("double")))))
+
+    return F.aggregate(F.array(*[F.lit(w) for w in STEP_WIDTHS]), F.lit(LOWER_BOUND),
+                       lambda lo, w: F.when(pv(lo + w) > invested, lo + w).otherwise(lo), _annualize_value)
+
+
 def annualize(monthly_rate: Column) -> Column:
     """``(1 + r)^12 - 1`` clipped to [-1, 3]; null stays null. Pass a column
     reference: the rate appears several times in the expression."""

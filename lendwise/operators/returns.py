@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import finite_or_null, round_half_even
-from lendwise.functions.irr import annualized_irr, months_on_book
+from lendwise.functions.irr import annualized_irr, months_on_book, pooled_irr
 from lendwise.functions.parsing import parse_month
 from lendwise.operators.snapshots import latest_per_key
 
@@ -85,6 +85,44 @@ def with_irr_columns(terms: DataFrame, out_col: str = "actual_irr", prefer: str
     return terms.withColumn(out_col, value)
 
 
+def return_with_total_losses(irr: str = "actual_irr") -> Column:
+    """The realized return, and -1 for a defaulted loan that never paid, which has none of its own."""
+    lost = F.col("loan_status").isin("Charged Off", "Default") & (F.col("total_pymnt") == 0)
+    return F.coalesce(F.col(irr), F.when(lost, F.lit(-1.0)))
+
+
+def vintage_pooled_return(loans: DataFrame) -> DataFrame:
+    """Money-weighted return of each issue month's whole book.
+
+    ``loans`` has one row per loan with ``loan_status``, ``issue_d``, ``last_pymnt_d``, ``funded_amnt``, ``installment``,
+    ``total_pymnt`` and ``out_prncp``. Every loan takes its principal in month 0, pays what it paid by the
+    schedule of its realized return, and is worth its outstanding principal in its last month on book. So loans that never
+    paid count as losses and open loans count at what is still owed. Loans without an issue date or
+    a principal, or with a missing or negative amount, are left out.
+
+    Payments are summed per issue month and months on book before anything is gathered, so a month
+    holds at most one row per month since its issue.
+    """
+    amounts = {c: finite_or_null(c) for c in ("funded_amnt", "installment", "total_pymnt", "out_prncp")}
+    terms = cashflow_terms(loans.withColumns(amounts)).select(
+        F.trunc(parse_month("issue_d"), "month").alias("month"), F.greatest("n_months", F.lit(1)).alias("n"),
+        "principal", "installment", "total_paid", F.col("out_prncp").alias("worth"),
+    ).filter("month is not null and principal > 0 and installment >= 0 and total_paid >= 0 and worth >= 0")
+    balloon = F.col("total_paid") - F.col("installment") * (F.col("n") - 1)
+    sums = terms.groupBy("month", "n").agg(
+        F.count(F.lit(1)).alias("n_loans"), F.count_if((F.col("total_paid") == 0) & (F.col("worth") == 0)).alias("n_total_loss"),
+        F.sum("principal").alias("invested"), F.sum("total_paid").alias("received"), F.sum("worth").alias("worth"),
+        F.sum(F.when(balloon > 0, F.col("installment")).otherwise(0.0)).alias("installments"),
+        F.sum(F.when(balloon > 0, balloon).otherwise(0.0)).alias("balloons"),
+        F.sum(F.when(balloon > 0, 0.0).otherwise(F.col("total_paid") / F.col("n"))).alias("levels"),
+    )
+    payments = F.array_sort(F.collect_list(F.struct("n", "installments", "balloons", "levels", "worth")))
+    months = sums.groupBy("month").agg(
+        F.sum("n_loans").alias("n_loans"), F.sum("n_total_loss").alias("n_total_loss"), F.sum("invested").alias("invested"),
+        F.sum("received").alias("received"), F.sum("worth").alias("outstanding"), payments.alias("payments"))
+    return months.withColumn("pooled_irr", pooled_irr(F.col("invested"), F.col("payments"))).drop("payments")
+
+
 def irr_distinct_terms(terms: DataFrame) -> DataFrame:
     """Solve once per distinct (principal, installment, months, total paid) of
     eligible rows. ``terms`` is the output of :func:`cashflow_terms`."""

@@ -134,6 +134,11 @@ def return_profile_job(spark: SparkSession, folder: str) -> DataFrame:
     return return_profile(irr, "actual_irr", group_cols=["grade"])
 
 
+def vintage_pooled_return_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Money-weighted return of each issue month's whole book of current loans, total losses and open loans included."""
+    return returns.vintage_pooled_return(current_loans(spark, folder, [*IRR_INPUTS, "out_prncp"]))
+
+
 def approx_irr_quantiles_job(spark: SparkSession, folder: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate IRR percentiles per grade and term (mergeable sketches,
     rank error about 1/accuracy of the group size)."""
