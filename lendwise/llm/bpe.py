@@ -15,38 +15,32 @@ from pyspark.sql import functions as F
 
 #: How text is split before merging; merges never cross a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: States that a machine keeps before it starts anew, and split matches in each of two generations whose
-#: tokens it remembers. Both are only caches: results never depend on them.
-MOST_STATES, MOST_MATCHES = 100_000, 150_000
-HYPOTHESES, FINAL = -1, -2
-BYTES = [bytes([b]) for b in range(256)]
+#: Bytes that a stored transition looks ahead. Only what is left of a match when it is this short is stored.
+LOOKAHEAD = 24
+#: Transitions in each of two generations that a machine keeps. They are a cache: results never depend on it.
+MOST_TRANSITIONS = 300_000
 
 
 class Transducer:
     """Reads the bytes of one split match and emits its tokens.
 
     A token sequence is the result of the merges exactly when no merge would join any two of its
-    neighbors. So each prefix of the input has one last token, and the tokens of the whole run
-    through one of a few open hypotheses: a position where a token may end, with the path of the
-    next token through the vocabulary since then. A state is the set of open hypotheses, each with
-    its tokens since the last one that all of them share. What all share is emitted at once, so the
-    lookahead is bounded by what the vocabulary leaves open. States and transitions are built when
-    the input first needs them.
+    neighbors. So the machine's state is the last token emitted, and an arc emits a next token that
+    stays apart from it. Several arcs may fit the bytes ahead, and one leads to the end. The machine is made
+    deterministic where the input needs it: the first time that a state meets some bytes ahead, it
+    follows the longest arcs and turns back from dead ends; the transition that it finds, from this
+    state and these bytes to the tokens due, is kept. Each position is given up at most once, as only one
+    last token can lead to it, so long matches take linear time.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(len(token) + 1)}
+        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.growth: dict[int, tuple[list, list]] = {}
         self.split = regex.compile(SPLIT)
-        self.matches: dict[str, list[int]] = {}
-        self.older: dict[str, list[int]] = {}
-        self._clear()
-
-    def _clear(self) -> None:
-        self.states: dict = {}
-        self.start = self._state((((None,), b""),))
+        self.transitions: dict[tuple[int | None, bytes], tuple[int, ...]] = {}
+        self.older: dict[tuple[int | None, bytes], tuple[int, ...]] = {}
 
     def _grown(self, token: int) -> tuple[list, list]:
         """How the merges build a token: its first and its last part after each merge that changes
@@ -87,60 +81,72 @@ class Transducer:
             else:
                 j += 1
 
-    def _state(self, hypotheses: tuple) -> dict:
-        """The state of these hypotheses: its transitions by byte, and the tokens due if the input ends here."""
-        known = self.states.get(hypotheses)
-        if known is None:
-            known = self.states[hypotheses] = {HYPOTHESES: hypotheses, FINAL: hypotheses[-1][0][1:]}
-        return known
-
-    def _advance(self, state: dict, byte: int) -> tuple[dict, tuple[int, ...]]:
-        """Build the transition of ``state`` on ``byte``: the next state and the tokens it emits."""
-        step, ended, hypotheses = BYTES[byte], None, []
-        for tokens, path in state[HYPOTHESES]:
-            path += step
-            if path in self.beginnings:
-                hypotheses.append((tokens, path))
-                if ended is None and path in self.ranks and self.apart(tokens[-1], self.ranks[path]):
-                    ended = (*tokens, self.ranks[path])
-        shared = len(ended)
-        for tokens, _ in hypotheses:
-            n = 1
-            while n < shared and n < len(tokens) and tokens[n] == ended[n]:
-                n += 1
-            shared = n
-        hypotheses.append((ended, b""))
-        follow = self._state(tuple([(tokens[shared - 1:], path) for tokens, path in hypotheses]))
-        state[byte] = follow, ended[1:shared]
-        return state[byte]
-
-    def encode_match(self, data: bytes) -> list[int]:
+    def _arcs(self, data: bytes, at: int) -> list[int]:
+        """Ends of the tokens that begin at ``at``, shortest first."""
+        ends, end, size = [], at + 1, len(data)
+        while end <= size:
+            part = data[at:end]
+            if part not in self.beginnings:
+                break
+            if part in self.ranks:
+                ends.append(end)
+            end += 1
+        return ends
+
+    def encode_match(self, data: bytes) -> tuple[int, ...]:
         """Token ids of one split match."""
         whole = self.ranks.get(data)
         if whole is not None:
-            return [whole]
-        state, out = self.start, []
-        for byte in data:
-            state, emitted = state.get(byte) or self._advance(state, byte)
-            if emitted:
-                out += emitted
-        out += state[FINAL]
+            self.transitions[None, data] = (whole,)
+            return (whole,)
+        ranks, apart, size = self.ranks, self.apart, len(data)
+        dead: set[int] = set()
+        path, open_arcs, known = [None], [self._arcs(data, 0)], ()
+        starts = [0]
+        while starts[-1] < size:
+            ends, at = open_arcs[-1], starts[-1]
+            while ends:
+                end = ends.pop()
+                token = ranks[data[at:end]]
+                if end not in dead and apart(path[-1], token):
+                    break
+            else:
+                dead.add(at)
+                path.pop(), open_arcs.pop(), starts.pop()
+                continue
+            path.append(token)
+            starts.append(end)
+            if size - end <= LOOKAHEAD:
+                known = self._transition(token, data[end:])
+                if known is not None:
+                    break
+            open_arcs.append(self._arcs(data, end))
+        out = (*path[1:], *(known or ()))
+        for n, at in enumerate(starts):
+            if size - at <= LOOKAHEAD and at < size:
+                self.transitions[path[n], data[at:]] = out[n:]
         return out
 
+    def _transition(self, state: int | None, ahead: bytes) -> tuple[int, ...] | None:
+        """The stored tokens due from ``state`` over all bytes ahead, if it has met them."""
+        key = state, ahead
+        known = self.transitions.get(key)
+        if known is None:
+            known = self.older.get(key)
+            if known is not None:
+                self.transitions[key] = known
+        return known
+
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, each of its split matches on its own."""
         out: list[int] = []
-        for match in self.split.findall(text):
-            ids = self.matches.get(match)
-            if ids is None:
-                ids = self.older.get(match) or self.encode_match(match.encode())
-                if len(self.states) > MOST_STATES:
-                    self._clear()
-                if len(self.matches) > MOST_MATCHES:
-                    self.matches, self.older = {}, self.matches
-                if len(match) < 64:
-                    self.matches[match] = ids
-            out += ids
+        transitions = self.transitions
+        for found in self.split.finditer(text):
+            match = found[0].encode()
+            out += transitions.get((None, match)) or self._transition(None, match) or self.encode_match(match)
+            if len(self.transitions) > MOST_TRANSITIONS:
+                transitions = {}
+                self.transitions, self.older = transitions, self.transitions
         return out
 
 

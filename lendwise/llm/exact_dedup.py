@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lendwise.llm.tables import ROW, numbered, stored
+from lendwise.llm.tables import ROW, looked_up, numbered, stored
 from lendwise.session import cut_lineage
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -49,7 +49,7 @@ def exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
     digits = stored(
         base.select(_head(F.col(text_col)).alias("head"), name.alias("name"),
                     normalized(F.col(text_col)).cast("binary").alias("body"))
-        .join(shared, "head")
+        .transform(looked_up, shared, ["head"], ["name"])
         .withColumn("start", F.explode(F.filter(starts, lambda n: n <= F.length("body"))))
         .select(F.col("name.row").alias("row"), "name", "group", "start",
                 F.col("body").substr(F.col("start") + 1, 3 * F.col("start") + HEAD).alias("digit"),
@@ -63,7 +63,7 @@ def exact_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc
         here = digits.filter(F.col("start") == start).drop("group").join(open_rows, "row")
         groups = here.groupBy("group", "digit").agg(F.min("name").alias("first"), F.count(F.lit(1)).alias("n"))
         split = cut_lineage(
-            here.join(groups.filter("n > 1"), ["group", "digit"]).select("row", "first", "n", "ended"))
+            looked_up(here, groups.filter("n > 1"), ["group", "digit"], ["row"]).select("row", "first", "n", "ended"))
         finished.append(split.filter("ended").select(
             F.col("row").alias(ROW), F.col("first").alias("__first"), F.col("n").alias("__n")))
         open_rows = split.filter("not ended").select("row", F.col("first.row").alias("group"))

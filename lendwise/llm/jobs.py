@@ -10,14 +10,14 @@ from pyspark.sql import functions as F
 from lendwise.llm.bpe import decoded_text, encode_documents
 from lendwise.llm.chunk_dedup import chunk_duplicates
 from lendwise.llm.exact_dedup import exact_duplicates, normalized
-from lendwise.llm.labels import held_out, training_texts
+from lendwise.llm.labels import held_out, training_labels, training_texts
 from lendwise.llm.line_dedup import line_duplicates
 from lendwise.llm.mixing import fair_queue, word_count
 from lendwise.llm.packing import pack_documents
-from lendwise.llm.quality import fit_quality, quality_score
+from lendwise.llm.quality import fit_quality, quality_score, quality_statistics
 from lendwise.llm.simhash import fingerprint, fingerprint_groups
 from lendwise.llm.substring_dedup import substring_duplicates
-from lendwise.llm.tables import numbered
+from lendwise.llm.tables import ROW, numbered, numbered_by_file, stored
 from lendwise.llm.toxicity import fit_toxicity, toxicity_score
 from lendwise.llm.vector_dedup import vector_duplicates
 
@@ -32,8 +32,8 @@ def read_labels(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/labels.parquet")
 
 
-def tokenizer_file(name: str = "byte_bpe_50k.tiktoken") -> str:
-    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; by default the ranks of the byte-level one."""
+def tokenizer_file(name: str = "byte_bpe_50k.json") -> str:
+    """A vocabulary in the folder that ``TOKENIZER_DIR`` names; by default the byte-level one."""
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
@@ -46,9 +46,9 @@ def mix_sources_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def exact_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with the id that stays of its group of equal texts, and its text's SHA-256."""
-    found = exact_duplicates(read_documents(spark, folder).select("doc_id", "text"))
-    return found.select("doc_id", "keep_id", "group_size", "kept",
-                        F.sha2(normalized(F.col("text")).cast("binary"), 256).alias("text_sha256"))
+    docs = numbered_by_file(read_documents(spark, folder), "exact-dedup").select(
+        ROW, "doc_id", "text", F.sha2(normalized(F.col("text")).cast("binary"), 256).alias("text_sha256"))
+    return exact_duplicates(docs).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
 
 
 def simhash_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,10 +59,13 @@ def simhash_dedup_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quality_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality of every document under the discriminant fitted on the labeled training folds."""
-    docs = read_documents(spark, folder)
-    model = fit_quality(training_texts(docs, read_labels(spark, folder), "quality"))
-    scored = docs.select("doc_id", held_out().alias("held_out"), quality_score(F.col("text"), model).alias("score"))
+    """Quality of every document under the discriminant fitted on the labeled training folds.
+
+    Texts are read once for their statistics; the fit and the scores take those.
+    """
+    rows = stored(read_documents(spark, folder).select("doc_id", quality_statistics(F.col("text")).alias("statistics")), "quality")
+    model = fit_quality(rows.join(training_labels(read_labels(spark, folder), "quality"), "doc_id").select("statistics", "label"))
+    scored = rows.select("doc_id", held_out().alias("held_out"), quality_score(F.col("statistics"), model).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= GOOD).cast("int"))
 
 

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import base64
+import json
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import lru_cache, partial
 
 import numpy as np
 import pandas as pd
@@ -21,12 +22,29 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 PIECES = "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"
 
 
+def _bytes_of_characters() -> dict[str, int]:
+    """The byte behind each character of a JSON vocabulary: printable Latin-1 stands for itself, the
+    other bytes follow from U+0100 on in order."""
+    printable = {b for b in range(256) if chr(b).isprintable() and b != 0x20}
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + n): b for n, b in enumerate(others)}
+
+
 @lru_cache(maxsize=4)
 def load_tokenizer(path: str) -> tiktoken.Encoding:
-    """Byte-level tokenizer from a file of ranks (one base64 token and its id per line)."""
-    with open(path, "rb") as lines:
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+    """Byte-level tokenizer from a file of ranks (one base64 token and its id per line) or a JSON
+    vocabulary, whose ids are its ranks and whose special tokens are recognized in texts."""
+    special = {}
+    if path.endswith(".json"):
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        special = {t["content"]: t["id"] for t in content["added_tokens"]}
+        byte_of = _bytes_of_characters()
+        ranks = {bytes(byte_of[c] for c in token): i for token, i in content["model"]["vocab"].items() if token not in special}
+    else:
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
 
 
 def first_fit_decreasing(lengths: np.ndarray, capacity: int) -> np.ndarray:
@@ -87,11 +105,11 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
     task leaves one padded sequence. Returns ``doc_id``, ``start`` (tokens of the document before the
     piece), ``length``, ``ids`` (little-endian unsigned 32-bit), ``doc_tokens``, ``sequence_id`` and
     ``offset`` within the sequence. Null and empty texts give one ``end_id``; rows with null or
-    repeated ids are packed like any others; an empty table gives no pieces. The tokenizer file must
-    be readable on every executor.
+    repeated ids are packed like any others; an empty table gives no pieces; other columns aren't
+    read. The tokenizer file must be readable on every executor.
     """
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = load_tokenizer(tokenizer_path).encode_to_numpy
+        encode = partial(load_tokenizer(tokenizer_path).encode_to_numpy, allowed_special="all")
         next_id = TaskContext.get().partitionId() << 40
         names: list[int | None] = []
         ids: list[np.ndarray] = []
@@ -109,7 +127,7 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
                     offset += length
                 next_id += 1
             out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"])
-            return out.astype({"doc_id": "Int64"})
+            return out.assign(doc_id=pd.array([row[0] for row in rows], dtype="Int64"))
 
         def close(final: bool) -> pd.DataFrame:
             """Place every full sequence; keep the one with room for the next group."""
@@ -128,9 +146,9 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
 
         for batch in batches:
             held = sum(map(len, ids))
-            for name, text in zip(batch["id"].astype("Int64"), batch["text"]):
+            for name, missing, text in zip(batch["id"].tolist(), batch["missing"], batch["text"]):
                 tokens = np.append(encode(text), np.uint32(end_id)).astype("<u4")
-                names.append(None if name is pd.NA else int(name))
+                names.append(None if missing else name)
                 ids.append(tokens)
                 sizes.append(len(tokens))
                 starts.append(0)
@@ -142,7 +160,8 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, text_col: str = "text",
             yield close(final=True)
 
     return (
-        docs.select(F.col(id_col).cast("long").alias("id"), F.coalesce(text_col, F.lit("")).alias("text"))
+        docs.select(F.coalesce(F.col(id_col).cast("long"), F.lit(0)).alias("id"), F.col(id_col).isNull().alias("missing"),
+                    F.coalesce(text_col, F.lit("")).alias("text"))
         .repartition(F.xxhash64("id", "text", F.lit(seed)))
         .mapInPandas(pack, PIECES)
     )

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.llm.tables import stored
+from lendwise.llm.tables import looked_up, stored
 from lendwise.llm.turns import in_order, joined_sha256
 
 BLOCK = 4
-#: Copies of each shared node that rows are dealt over when they look up theirs, so none is a hot key.
-SALTS = 16
 #: Conversation ids in one piece of a node's list.
 PIECE = 1000
+TURN = ["conv_id", "place"]
 
 
 def placed_turns(turns: DataFrame, block: int) -> DataFrame:
@@ -42,13 +41,6 @@ def placed_turns(turns: DataFrame, block: int) -> DataFrame:
     return rows.drop("turn", "h1", "h2")
 
 
-def _looked_up(rows: DataFrame, shared: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the columns of ``shared`` where one row has their ``keys``, spread over salted copies."""
-    salted = shared.withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    dealt = rows.withColumn("salt", F.pmod(F.xxhash64("conv_id", "place"), F.lit(SALTS)).cast("int"))
-    return dealt.join(salted, [*keys, "salt"], "left").drop("salt")
-
-
 def node_members(turns: DataFrame, block: int = BLOCK) -> DataFrame:
     """``conv_id``, ``place``, ``chars``, ``upto``, and the node of every turn: its smallest member ``owner`` and its ``n_convs``.
 
@@ -63,14 +55,14 @@ def node_members(turns: DataFrame, block: int = BLOCK) -> DataFrame:
         .groupBy("block", "s1", "s2").agg(F.count(F.lit(1)).alias("ways"), F.sum("n").alias("n"), F.min("owner").alias("owner"))
         .filter("n > 1")
     )
-    known = stored(_looked_up(placed, starts, ["block", "s1", "s2"]), "block-nodes")
+    known = stored(looked_up(placed, starts, ["block", "s1", "s2"], TURN, "left"), "block-nodes")
     diverging = known.filter("ways > 1").drop("n", "owner")
     nodes = diverging.groupBy("place", "p1", "p2").agg(
         F.count(F.lit(1)).alias("n"), F.min("conv_id").alias("owner")).filter("n > 1")
     columns = ["conv_id", "place", "chars", "upto", F.coalesce("owner", "conv_id").alias("owner"),
                F.coalesce("n", F.lit(1)).alias("n_convs")]
     return known.filter("ways is null or ways = 1").select(*columns).unionByName(
-        _looked_up(diverging, nodes, ["place", "p1", "p2"]).select(*columns))
+        looked_up(diverging, nodes, ["place", "p1", "p2"], TURN, "left").select(*columns))
 
 
 def conversation_trie(turns: DataFrame, conversations: DataFrame | None = None, block: int = BLOCK) -> tuple[DataFrame, DataFrame]:

@@ -57,8 +57,18 @@ class QualityModel:
         return 1 / (1 + np.exp(np.clip(bad - good, -60, 60)))
 
 
-def fit_quality(texts: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
-    """Fit on all rows of ``(text, label)``, label 1 being good.
+def quality_statistics(text: Column) -> Column:
+    """:func:`text_statistics` of a text column as an array; null counts as empty."""
+    @F.pandas_udf("array<double>")
+    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in texts:
+            yield pd.Series([text_statistics(t) for t in batch], dtype=object)
+
+    return of(text)
+
+
+def fit_quality(rows: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
+    """Fit on all rows of ``(statistics, label)``, label 1 being good.
 
     Tasks return sums, never rows. Each class covariance is drawn toward the pooled one and toward
     its own diagonal by ``shrinkage``, so few or uniform examples still give a usable model. A class
@@ -67,13 +77,13 @@ def fit_quality(texts: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     def moments(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for label, part in batch.groupby("label"):
-                x = np.stack([text_statistics(t) for t in part["text"]])
+                x = np.stack(part["statistics"])
                 x = np.column_stack([np.ones(len(x)), x])
                 yield pd.DataFrame({"label": label, "cell": np.arange(x.shape[1] ** 2), "total": (x.T @ x).ravel()})
 
     width = len(text_statistics("")) + 1
     sums = np.zeros((2, width * width))
-    cells = texts.mapInPandas(moments, "label int, cell int, total double").groupBy("label", "cell").agg(F.sum("total"))
+    cells = rows.mapInPandas(moments, "label int, cell int, total double").groupBy("label", "cell").agg(F.sum("total"))
     for label, cell, total in cells.collect():
         sums[label, cell] = total
     sums = sums.reshape(2, width, width)
@@ -97,11 +107,11 @@ def fit_quality(texts: DataFrame, shrinkage: float = SHRINKAGE) -> QualityModel:
     return QualityModel(tuple(classes))
 
 
-def quality_score(text: Column, model: QualityModel) -> Column:
-    """Probability that a text is good; null and empty texts are scored like any others."""
+def quality_score(statistics: Column, model: QualityModel) -> Column:
+    """Probability that the text with these statistics is good; empty texts are scored like any others."""
     @F.pandas_udf("double")
-    def of(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for batch in texts:
-            yield pd.Series(model.probability(np.array([text_statistics(t) for t in batch])))
+    def of(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for batch in batches:
+            yield pd.Series(model.probability(np.array(batch.tolist())))
 
-    return of(text)
+    return of(statistics)

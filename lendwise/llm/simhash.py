@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.llm.components import connected_components
-from lendwise.llm.tables import ROW, numbered, stored
+from lendwise.llm.tables import ROW, looked_up, numbered, stored
 from lendwise.session import cut_lineage
 
 SHINGLE_WORDS = 4
@@ -170,8 +170,8 @@ def fingerprint_groups(rows: DataFrame, max_bits: int = MAX_BITS, id_col: str =
     members = connected_components(near_pairs(nodes.select("fp"), max_bits))
     known = nodes.join(members, nodes.fp == members.node, "left").withColumn("component", F.coalesce("component", "fp"))
     heads = known.groupBy("component").agg(F.min("first").alias("head"))
-    named = known.join(heads, "component").select("fp", "head")
-    return rows.join(named, "fp").select(
+    named = looked_up(known, heads, ["component"], ["fp"]).select("fp", "head")
+    return looked_up(rows, named, ["fp"], [ROW]).select(
         *rows.columns, F.col("head.id").alias("component_id"), F.col("head.row").alias("component_row"))
 
 
@@ -184,12 +184,11 @@ def simhash_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "d
     Texts without words, null ones too, share the fingerprint zero and are linked like any others.
     An empty table gives an empty result. Input columns named like a result are replaced by it.
     """
-    base = numbered(docs.withColumn("__fp", fingerprint(F.col(text_col), words)), "simhash")
-    rows = base.select(F.col(id_col), ROW, F.col("__fp").alias("fp"))
-    groups = fingerprint_groups(rows, max_bits, id_col).select(
-        ROW, F.col("component_id").alias("__id"), F.col("component_row").alias("__head"))
+    base = numbered(docs, "simhash")
+    prints = stored(base.select(F.col(id_col).alias("__id"), ROW, fingerprint(F.col(text_col), words).alias("fp")), "simhash-prints")
+    groups = fingerprint_groups(prints, max_bits, "__id").select(
+        ROW, F.struct(F.lower(F.lpad(F.hex("fp"), 16, "0")).alias("fingerprint"), F.col("component_id").alias("id"),
+                      (F.col("component_row") == F.col(ROW)).alias("kept")).alias("__group"))
     return base.join(groups, ROW).withColumns({
-        "fingerprint": F.lower(F.lpad(F.hex("__fp"), 16, "0")),
-        "component_id": F.col("__id"),
-        "kept": F.col("__head") == F.col(ROW),
-    }).drop("__fp", "__id", "__head", ROW)
+        "fingerprint": F.col("__group.fingerprint"), "component_id": F.col("__group.id"), "kept": F.col("__group.kept"),
+    }).drop("__group", *{ROW}.difference(docs.columns))

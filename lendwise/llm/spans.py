@@ -76,7 +76,7 @@ def cut_spans(texts: DataFrame, spans: DataFrame, shortest: int = 1) -> DataFram
                 rows.append((None if name == LAST_ID else name, left.decode(errors="ignore"), len(data), removed, runs,
                              hashlib.sha256(left).hexdigest()))
             out = pd.DataFrame(rows, columns=["doc_id", "text", "n_bytes", "n_removed", "n_spans", "kept_sha256"])
-            yield out.astype({"doc_id": "Int64"})
+            yield out.assign(doc_id=pd.array([row[0] for row in rows], dtype="Int64"))
 
     gathered = spans.groupBy("id", "print").agg(F.collect_list("starts").alias("starts"), F.collect_list("ends").alias("ends"))
     packed = texts.mapInPandas(squeeze, "id long, print long, packed binary")

@@ -23,6 +23,8 @@ REPORTS = "said says wrote called quoted reported claimed sagte schrieb nannte d
 #: Training examples of toxic documents in which a learned word must occur, at least and as a share.
 LEAST_DOCUMENTS, LEAST_SHARE = 4, 0.02
 STEMS = (4, 5, 6, 7, 8)
+#: Terms that a task counts before it hands its counts on.
+MOST_TERMS = 500_000
 WORD = re.compile(r"[^\W\d_]+(?:'[^\W\d_]+)?")
 CLAUSE_END = re.compile(r"[.,;:!?\n]")
 
@@ -129,6 +131,9 @@ def _count_terms(texts: DataFrame, wanted: frozenset[str] | None = None) -> Data
                 terms = _terms(text)
                 seen.update(terms if wanted is None else terms & wanted)
                 seen[""] += 1
+                if len(seen) > MOST_TERMS:
+                    yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
+                    seen.clear()
         yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
 
     return texts.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))

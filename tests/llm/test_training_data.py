@@ -4,11 +4,14 @@ import os
 
 import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
-from lendwise.llm.jobs import mix_sources_job, quality_job, tokenizer_file, toxicity_job
+from lendwise.llm.jobs import mix_sources_job, quality_job, read_documents, read_labels, tokenizer_file, toxicity_job
+from lendwise.llm.labels import training_labels, training_texts
 from lendwise.llm.mixing import mix_sources
-from lendwise.llm.packing import first_fit_decreasing, load_tokenizer, pack_documents
-from lendwise.llm.toxicity import ToxicityModel, fit_toxicity
+from lendwise.llm.packing import first_fit_decreasing, pack_documents
+from lendwise.llm.quality import fit_quality, quality_score, quality_statistics
+from lendwise.llm.toxicity import ToxicityModel, fit_toxicity, toxicity_score
 
 SCHEMA = "doc_id long, text string, source string, size string"
 
@@ -24,6 +27,27 @@ def test_classifiers_on_the_held_out_fold(spark, sf001):
     assert held_out_accuracy(spark, sf001, toxicity_job, "toxic") > 0.9
 
 
+def test_classifiers_score_odd_texts(spark, sf0001):
+    labels = read_labels(spark, sf0001)
+    docs = read_documents(spark, sf0001)
+    model = fit_toxicity(training_texts(docs, labels, "toxic"))
+    rows = docs.select("doc_id", quality_statistics("text").alias("statistics"))
+    good = fit_quality(rows.join(training_labels(labels, "quality"), "doc_id"))
+    odd = spark.createDataFrame([(None,), ("",), ("same",), ("same",), ("word " * 100_000,)], "text string")
+    scored = odd.select(toxicity_score(F.col("text"), model).alias("t"), quality_score(quality_statistics("text"), good).alias("q")).collect()
+    assert all(0 <= r.t <= 1 and 0 <= r.q <= 1 for r in scored)
+    assert np.allclose(scored[0], scored[1]) and np.allclose(scored[2], scored[3])
+    empty = training_texts(docs.limit(0), labels.limit(0), "toxic")
+    assert fit_toxicity(empty).insults and odd.limit(0).select(toxicity_score(F.col("text"), model)).count() == 0
+    assert fit_quality(rows.withColumn("label", F.lit(1)).limit(0)).classes
+
+
+def test_a_sample_of_labels_has_about_the_size_asked_for(spark):
+    docs = spark.range(4000).select(F.col("id").alias("doc_id"), F.lit("x").alias("text"), F.lit(1).alias("label"))
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("toxic"))
+    assert 850 < training_texts(docs, labels, "toxic", most=1000).count() < 1150
+
+
 def test_what_leads_to_an_insult_changes_its_weight():
     # Sentences made up for the test.
     model = ToxicityModel({"idiot": 3.0})
@@ -71,19 +95,34 @@ def test_first_fit_decreasing_takes_the_first_bin_with_room():
 
 
 def test_packing_round_trip(spark):
-    texts = ["one two three", "", None, "word " * 9000, "one two three", "é\n\n  x"]
-    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)] + [(None, "no id")], "doc_id long, text string")
+    texts = ["one two three", "", None, "word " * 9000, "one two three", "é\n\n  x", "a <|endoftext|> b", "\x00\xad ½ª"]
+    first = 2**62 + 1  # a double can't tell these ids apart
+    docs = spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)] + [(None, "no id")], "doc_id long, text string")
     pieces = pack_documents(docs, tokenizer_file()).toPandas()
-    encoding = load_tokenizer(tokenizer_file())
+    tokenizer = Tokenizer.from_file(tokenizer_file())
     for i, text in enumerate(texts):
-        own = pieces[pieces.doc_id == i].sort_values("start")
+        own = pieces[pieces.doc_id == first + i].sort_values("start")
         ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
-        assert ids == [*encoding.encode_ordinary(text or ""), 1] and (own.doc_tokens == len(ids)).all()
+        assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] and (own.doc_tokens == len(ids)).all()
+    assert pieces.doc_id.isna().sum() == 1 and pack_documents(docs.limit(0), tokenizer_file()).count() == 0
     for _, sequence in pieces.groupby("sequence_id"):
         sequence = sequence.sort_values("offset")
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 2048
 
 
+def test_pipeline_stages_keep_columns_with_the_names_of_results(spark):
+    import corpus_pipeline
+
+    # Texts made up for the test; ids repeat and are null.
+    rows = [(1, "a quiet day by the sea", "s", "x"), (1, "a quiet  day by the sea", "s", "y"), (None, None, None, None), (2, "", "t", None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, kept string")
+    for stage in (corpus_pipeline.drop_exact_copies, corpus_pipeline.drop_near_copies):
+        left = stage(spark, docs, "").collect()
+        assert {r.kept for r in left} in ({"x", None}, {"y", None}) and len(left) == 2 and left[0].__fields__ == docs.columns
+        assert stage(spark, docs.limit(0), "").count() == 0
+    assert {r.kept for r in corpus_pipeline.mix(spark, docs, "").collect()} == {"x", "y"}
+
+
 def test_pipeline(spark, sf0001):
     import corpus_pipeline
 
