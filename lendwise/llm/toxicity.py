@@ -134,7 +134,8 @@ def _count_terms(texts: DataFrame, wanted: frozenset[str] | None = None) -> Data
                 if len(seen) > MOST_TERMS:
                     yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
                     seen.clear()
-        yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
+        if seen:
+            yield pd.DataFrame({"term": list(seen), "n": list(seen.values())})
 
     return texts.select("text").mapInPandas(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 

@@ -98,13 +98,14 @@ def test_packing_round_trip(spark):
     texts = ["one two three", "", None, "word " * 9000, "one two three", "é\n\n  x", "a <|endoftext|> b", "\x00\xad ½ª"]
     first = 2**62 + 1  # a double can't tell these ids apart
     docs = spark.createDataFrame([(first + i, t) for i, t in enumerate(texts)] + [(None, "no id")], "doc_id long, text string")
-    pieces = pack_documents(docs, tokenizer_file()).toPandas()
+    packed = pack_documents(docs, tokenizer_file()).persist()
+    assert packed.filter("doc_id is null").count() == 1 and pack_documents(docs.limit(0), tokenizer_file()).count() == 0
+    pieces = packed.fillna(0, "doc_id").toPandas()
     tokenizer = Tokenizer.from_file(tokenizer_file())
     for i, text in enumerate(texts):
         own = pieces[pieces.doc_id == first + i].sort_values("start")
         ids = np.frombuffer(b"".join(own.ids), "<u4").tolist()
         assert ids == [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1] and (own.doc_tokens == len(ids)).all()
-    assert pieces.doc_id.isna().sum() == 1 and pack_documents(docs.limit(0), tokenizer_file()).count() == 0
     for _, sequence in pieces.groupby("sequence_id"):
         sequence = sequence.sort_values("offset")
         assert sequence.offset.tolist() == [0, *sequence.length.cumsum()[:-1]] and sequence.length.sum() <= 2048
