@@ -2,10 +2,16 @@
 
 Each stage takes ``(spark, docs, folder)`` and returns a DataFrame. All but the last return the
 columns of ``documents``; the folder holds the labels that the toxicity model learns from.
+
+Null texts count as empty: they aren't toxic, are copies of each other, and are left out of the mix
+with all texts without words. Null and repeated ids stay apart as rows, further columns pass through
+whatever their names, and an empty table gives no sequences.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +21,7 @@ from lendwise.llm.labels import training_texts
 from lendwise.llm.mixing import mix_sources
 from lendwise.llm.packing import pack_documents
 from lendwise.llm.simhash import simhash_duplicates
-from lendwise.llm.tables import stored
+from lendwise.llm.tables import ROW, numbered_by_file, stored
 from lendwise.llm.toxicity import fit_toxicity, toxicity_score
 
 
@@ -25,19 +31,26 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     return docs.filter(toxicity_score(F.col("text"), model) < TOXIC)
 
 
+def _without(docs: DataFrame, find_copies: Callable[[DataFrame], DataFrame], purpose: str) -> DataFrame:
+    """``docs`` less the rows that ``find_copies`` doesn't keep; only row numbers leave the search."""
+    rows = numbered_by_file(docs, purpose)
+    dropped = find_copies(rows.select(ROW, "doc_id", "text")).filter("not kept").select(ROW)
+    return rows.join(dropped, ROW, "left_anti").select(*docs.columns)
+
+
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of equal texts."""
-    return exact_duplicates(docs).filter("kept").select(docs.columns)
+    return _without(docs, exact_duplicates, "exact-dedup")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """One document of each group of texts with close SimHash fingerprints."""
-    return simhash_duplicates(docs).filter("kept").select(docs.columns)
+    return _without(docs, simhash_duplicates, "simhash")
 
 
 def mix(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents as often as the mix of sources to target weights takes them."""
-    return mix_sources(docs)
+    return mix_sources(numbered_by_file(docs, "mix")).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -127,6 +127,13 @@ def _filled(features: Sequence[str]) -> dict[str, Column]:
     return {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_VALUE)) for c in features}
 
 
+def labeled_frame(loans: DataFrame) -> tuple[DataFrame, list[str]]:
+    """Features, label and weight of cleaned, weighted loans, with categories coded by these loans alone."""
+    coded = encode_categories(loans, CATEGORY_COLUMNS)
+    features = feature_columns(coded)
+    return coded.withColumns(_filled(features)).select(F.col("target").cast("double").alias("target"), "sample_weight", *features), features
+
+
 def scoring_frame(loans: DataFrame, features: Sequence[str], fit_categories_on: DataFrame) -> DataFrame:
     """``id`` and features of cleaned loans without a label, coded as in the :func:`model_frame`
     whose categories were fitted on the same rows."""

@@ -31,6 +31,18 @@ def latest_loans(loans: DataFrame, columns: Sequence[str] | None = None) -> Data
     return latest_per_key(loans, ["id"], [F.col("loaded_at").desc()])
 
 
+def yearly_versions(loans: DataFrame) -> DataFrame:
+    """Every row that was its loan's newest at the start of some year, with the years ``known_from`` to ``known_to``.
+
+    ``known_to`` is null for a loan's last row. Years begin at midnight UTC. One pass over the
+    deliveries gives the loan table as it was known at every such date.
+    """
+    year = F.year(F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros("loaded_at") / 86_400_000_000).cast("int")))
+    newest = latest_per_key(loans.withColumn("_year", year), ["id", "_year"], [F.col("loaded_at").desc()])
+    later = F.lead("_year").over(Window.partitionBy("id").orderBy("_year"))
+    return newest.withColumns({"known_from": F.col("_year") + 1, "known_to": later}).drop("_year")
+
+
 def _row_fingerprint(df: DataFrame, exclude: Sequence[str]) -> Column:
     cols = [c for c in df.columns if c not in exclude]
     parts: list[Column] = []

@@ -14,17 +14,21 @@ from multiprocessing.pool import ThreadPool
 from pyspark import inheritable_thread_target
 from pyspark.ml import PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lendwise.operators import cleaning, models, portfolio, recommend, runs, sampling
 from lendwise.operators.categories import CATEGORY_COLUMNS
+from lendwise.operators.ranking import exact_rank
 from lendwise.operators.snapshots import latest_loans
 from lendwise.plans.enrich_jobs import enriched_loans
 from lendwise.session import cut_lineage, new_run_dir, stored_table
 from lendwise.sources.reports import write_report_tables
 from lendwise.sources.tables import read_loans
 
+#: Models whose mean probability is the soft vote.
+VOTERS = ("gbt_large_leaf", "gbt_deep")
 SCORES = "run int, model string, id long, prob double"
 
 
@@ -83,11 +87,11 @@ def scores_of(fitted: Mapping[str, tuple[PipelineModel, list[str]]], rows: DataF
     """``(model, id, prob)`` of every row under every model, stored."""
     path = new_run_dir(rows.sparkSession, "scores")
     for name, (model, _features) in fitted.items():
-        _write_scores(model, rows, name, 0, path)
+        write_scores(model, rows, name, 0, path)
     return _read_scores(rows.sparkSession, path).drop("run")
 
 
-def _write_scores(model: PipelineModel, rows: DataFrame, name: str, run: int, path: str) -> None:
+def write_scores(model: PipelineModel, rows: DataFrame, name: str, run: int, path: str) -> None:
     scored = models.score_loans(model, rows, name).select(F.lit(run).alias("run"), "model", "id", "prob")
     scored.write.parquet(f"{path}/{name}-{run}")
 
@@ -150,6 +154,14 @@ def importance_tables(spark: SparkSession, fitted: Mapping[str, tuple[PipelineMo
     return ranked.select("model", "feature", "importance", "rank", (F.col("rank") <= top_n).alias("in_top"))
 
 
+def importance_reports(spark: SparkSession, fitted: Mapping[str, tuple[PipelineModel, list[str]]],
+                       top_n: int = 30) -> dict[str, DataFrame]:
+    """Per model, its features by importance in full and the first ``top_n``."""
+    full = {name: models.feature_importance(spark, model, chosen) for name, (model, chosen) in fitted.items()}
+    return {f"{name}_feature_importance_full": table for name, table in full.items()} | {
+        f"{name}_feature_importance_top{top_n}": table.limit(top_n) for name, table in full.items()}
+
+
 def select_features_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Features kept per model by the small selector model (all when few)."""
     frame, features = prepared_frame(spark, folder)
@@ -195,7 +207,7 @@ def tune_for_sharpe_job(spark: SparkSession, folder: str, settings: ModelSetting
         sample = bank.filter((F.col("trial") == trial) & (F.col("replicate") == replicate))
         model = models.fit_default_model(models.expand_multiplicity(train, sample), chosen[name],
                                          candidates[name][trial], settings.seed)
-        _write_scores(model, val, name, trial * settings.replicates + replicate, path)
+        write_scores(model, val, name, trial * settings.replicates + replicate, path)
 
     side_by_side(spark, [lambda n=name, t=trial, r=rep: fit(n, t, r) for name in models.MODEL_NAMES
                          for trial in range(settings.tuning_trials) for rep in range(settings.replicates)],
@@ -242,7 +254,7 @@ def repeated_holdout(frame: DataFrame, features: list[str], settings: ModelSetti
     def fit(run: int, name: str) -> None:
         train = pool.filter(~F.coalesce(F.array_contains("held_runs", run), F.lit(False)))
         model = models.fit_default_model(train, chosen[name], models.ROBUSTNESS_PRESETS[name], settings.seed)
-        _write_scores(model, test, name, run, path)
+        write_scores(model, test, name, run, path)
 
     side_by_side(spark, [lambda r=run, n=name: fit(r, n) for run in range(settings.holdout_runs)
                          for name in models.ROBUSTNESS_PRESETS], settings.parallel_fits)
@@ -250,7 +262,7 @@ def repeated_holdout(frame: DataFrame, features: list[str], settings: ModelSetti
     vote = scored_runs.filter(F.col("model").isin("gbt_large_leaf", "gbt_deep")).groupBy("run", "id").agg(
         F.avg("prob").alias("prob"), F.count(F.lit(1)).alias("_n")
     ).filter(F.col("_n") == 2).select("run", F.lit("soft_vote").alias("model"), "id", "prob")
-    rows = _with_returns(scored_runs.unionByName(vote), test).filter(F.col("actual_irr").isNotNull())
+    rows = _with_returns(scored_runs.unionByName(vote), test)
     ranked = portfolio.rank_by_risk(rows, ["run", "model"])
     stats = portfolio.topk_return_stats(ranked, settings.sharpe_k, ["run", "model"])
     bench = portfolio.buy_all_benchmark(test.filter(F.col("actual_irr").isNotNull()))
@@ -288,11 +300,8 @@ def robustness_report_job(spark: SparkSession, folder: str, settings: ModelSetti
     return write_report_tables(spark, tables, new_run_dir(spark, "robustness_report"))
 
 
-def approval_report_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
-    """Score validation loans with three models and a soft vote, sweep approval
-    rates, recommend rates and write the report tables; returns the written tables."""
-    frame, features = prepared_frame(spark, folder)
-    fitted = train_models(frame, features, settings)
+def approval_tables(frame: DataFrame, fitted: Mapping[str, tuple[PipelineModel, list[str]]]) -> dict[str, DataFrame]:
+    """Curves and recommendations of the validation loans under the ``fitted`` models and their soft vote."""
     val = newest_rows(frame, "val")
     scored = scores_of(fitted, val)
     vote = portfolio.soft_vote(scored.withColumn("scored_at", F.lit(0)))
@@ -303,7 +312,7 @@ def approval_report_job(spark: SparkSession, folder: str, settings: ModelSetting
     scored_curve = recommend.composite_score(curve)
     rec = recommend.recommend_per_model(scored_curve, aligned.select("model").distinct())
     cross = recommend.cross_model_curve(scored_curve)
-    tables = {
+    return {
         "approval_sweep": curve,
         "composite_score": scored_curve,
         "recommend_per_model": rec,
@@ -311,6 +320,54 @@ def approval_report_job(spark: SparkSession, folder: str, settings: ModelSetting
         "recommend_global": recommend.recommend_global(cross),
         "curve_peaks": recommend.curve_peaks(curve, rec),
         "curve_snapshots": recommend.curve_snapshots(curve, scored_curve),
-        "feature_importance": importance_tables(spark, fitted),
     }
+
+
+def approval_report_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
+    """Score validation loans with three models and a soft vote, sweep approval
+    rates, recommend rates and write the report tables; returns the written tables."""
+    frame, features = prepared_frame(spark, folder)
+    fitted = train_models(frame, features, settings)
+    tables = approval_tables(frame, fitted) | {"feature_importance": importance_tables(spark, fitted)}
     return write_report_tables(spark, tables, new_run_dir(spark, "approval_report"))
+
+
+def save_models(fitted: Mapping[str, tuple[PipelineModel, list[str]]], path: str) -> None:
+    """Save each model under ``path`` by its name; an existing one is an error."""
+    for name, (model, _features) in fitted.items():
+        model.save(f"{path}/{name}")
+
+
+def fund_open_loans(loans: DataFrame, names: Sequence[str], path: str, approval_rate: float | None) -> DataFrame:
+    """``(id, prob, risk_rank, approval_rate, funded)``: the safest share of ``loans`` (``id`` and features) is funded.
+
+    ``prob`` is the mean default probability of the models ``names`` saved under ``path``. Loans rank by it, ties by
+    id, and the first ``floor(N * approval_rate)`` are funded; none without a rate.
+    """
+    scored = loans
+    for name in names:
+        scored = PipelineModel.load(f"{path}/{name}").transform(scored).withColumn(
+            name, vector_to_array("probability")[1]).drop("features", "rawPrediction", "probability", "prediction")
+    mean = sum((F.col(name) for name in names), F.lit(0.0)) / len(names)
+    ranked = exact_rank(stored_table(scored.select("id", mean.alias("prob")), "open_loan_scores"), ["prob", "id"], rank_col="place")
+    rate = F.lit(approval_rate).cast("double")
+    return ranked.select("id", "prob", (F.col("place") + 1).alias("risk_rank"), rate.alias("approval_rate"),
+                         F.coalesce(F.col("place") < F.floor(F.col("place_n") * rate), F.lit(False)).alias("funded"))
+
+
+def fund_open_loans_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
+    """Score the loans that are still open and choose which to fund.
+
+    The models learn from finished loans only and are saved; the rate is the one recommended for all
+    models on the validation loans. Open loans are prepared like the training table, from what was
+    known when they were issued, and scored by the saved models.
+    """
+    frame, features = prepared_frame(spark, folder)
+    fitted = train_models(frame, features, settings)
+    path = new_run_dir(spark, "models")
+    save_models({name: fitted[name] for name in VOTERS}, path)
+    best = approval_tables(frame, fitted)["recommend_global"].first()
+    loans = read_loans(spark, folder)
+    still_open = latest_loans(loans).filter(F.col("loan_status") == "Current")
+    rows = models.scoring_frame(cleaning.preprocess(still_open, is_train=False), features, loans.select(*CATEGORY_COLUMNS))
+    return fund_open_loans(stored_table(rows, "open_loans"), VOTERS, path, best and best["global_k_input"])

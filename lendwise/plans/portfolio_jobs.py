@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lendwise.operators import monitoring, portfolio, recommend, runs
+from lendwise.plans import model_jobs
 from lendwise.plans.return_jobs import current_loans, loan_returns
 from lendwise.plans.split_jobs import labeled_loans
 from lendwise.session import cut_lineage
@@ -128,8 +129,12 @@ def reshape_runs_wide_job(spark: SparkSession, folder: str) -> DataFrame:
     return runs.reshape_runs_wide(eval_runs(spark, folder))
 
 
+#: Run-by-model tables beside the one of Sharpe ratios, and the column that each shows.
+RUN_TABLES = {"excess_mean_runs": "mean_excess", "excess_std_runs": "std_excess", "irr_mean_runs": "mean_irr", "irr_std_runs": "std_irr"}
+
+
 def write_report_tables_job(spark: SparkSession, folder: str, run_dir: str | None = None) -> DataFrame:
-    """Write the curve, recommendation and run tables as CSV under a new run folder.
+    """Write the curve, recommendation, run and importance tables as CSV under a new run folder.
 
     Returns one row per written table with its row count, read back from the
     files.
@@ -142,6 +147,10 @@ def write_report_tables_job(spark: SparkSession, folder: str, run_dir: str | Non
     tables["stability_leaderboard"] = runs.stability_leaderboard(runs_table)
     tables["run_summaries"] = runs.run_summaries(runs_table)
     tables["reshape_runs_wide"] = runs.reshape_runs_wide(runs_table)
+    for name, column in RUN_TABLES.items():
+        tables[name] = runs.reshape_runs_wide(runs_table, column)
+    frame, features = model_jobs.prepared_frame(spark, folder)
+    tables |= model_jobs.importance_reports(spark, model_jobs.train_models(frame, features, model_jobs.STUDY))
     return write_report_tables(spark, tables, run_dir or new_run_dir(spark, "report_tables"))
 
 

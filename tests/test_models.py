@@ -3,7 +3,9 @@
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from lendwise.operators import models
+from lendwise.operators import cleaning, models
+from lendwise.operators.categories import CATEGORY_COLUMNS
+from lendwise.operators.snapshots import latest_loans
 from lendwise.plans import model_jobs
 from lendwise.plans.model_jobs import ModelSettings
 from lendwise.sources.tables import read_loans
@@ -68,3 +70,33 @@ def test_trained_models_beat_chance_on_held_out_loans(spark, sf001):
     assert set(aucs) == {(m, s) for m in models.SWEEP_PRESETS for s in ("val", "test")}
     assert all(auc > 0.5 for auc in aucs.values()), aucs
     assert sum(aucs.values()) / len(aucs) > 0.55, aucs
+
+
+def test_open_loans_are_funded_from_the_safest_on(spark, sf0001):
+    rows = model_jobs.fund_open_loans_job(spark, sf0001).orderBy("risk_rank").collect()
+    loans = latest_loans(read_loans(spark, sf0001)).filter("loan_status = 'Current'")
+    assert sorted(r.id for r in rows) == sorted(r.id for r in loans.select("id").collect())
+    assert [r.risk_rank for r in rows] == list(range(1, len(rows) + 1))
+    assert [(r.prob, r.id) for r in rows] == sorted((r.prob, r.id) for r in rows)
+    rate = rows[0].approval_rate
+    funded = int(len(rows) * rate) if rate is not None else 0
+    assert [r.funded for r in rows] == [True] * funded + [False] * (len(rows) - funded)
+
+
+def test_later_payments_do_not_reach_the_features_of_an_open_loan(spark, sf0001):
+    loans = latest_loans(read_loans(spark, sf0001)).filter("loan_status = 'Current'")
+    later = loans.withColumns({"total_pymnt": F.lit(1.0), "last_pymnt_d": F.lit("Dec-2020"), "last_fico_range_low": F.lit(500.0)})
+    _frame, features = model_jobs.prepared_frame(spark, sf0001)
+    rows = [models.scoring_frame(cleaning.preprocess(x, is_train=False), features, loans.select(*CATEGORY_COLUMNS)) for x in (loans, later)]
+    assert rows[0].exceptAll(rows[1]).count() == 0 and rows[0].count() == loans.count()
+
+
+def test_nothing_is_funded_without_a_rate(spark, sf0001, tmp_path):
+    frame, features = model_jobs.prepared_frame(spark, sf0001)
+    small = models.TreePreset(2, 2, 0.3)
+    path = str(tmp_path / "models")
+    model_jobs.save_models({"one": (models.fit_default_model(frame, features, small), features)}, path)
+    rows = frame.select("id", *features).dropDuplicates(["id"])
+    out = model_jobs.fund_open_loans(rows, ["one"], path, None)
+    assert out.filter("funded or approval_rate is not null or prob is null").count() == 0 and out.count() == rows.count()
+    assert model_jobs.fund_open_loans(rows.limit(0), ["one"], path, 0.5).count() == 0
