@@ -27,6 +27,8 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lendwise.session import cut_lineage
+
 _POS = "_rank_pos"
 _PART = "_rank_part"
 
@@ -82,3 +84,19 @@ def exact_rank(df: DataFrame, order: Sequence[str | Column], groups: Sequence[st
         rank_col, F.col("_seg_before") + F.col(_POS) - F.col("_seg_first")
     ).drop(_POS, _PART, "_seg_part", "_seg_first", "_seg_before",
            *[f"_seg_g{i}" for i in range(len(groups))])
+
+
+def running_sums(df: DataFrame, groups: Sequence[str], order: Sequence[str], values: Sequence[str]) -> DataFrame:
+    """Add ``<value>_until`` for each of ``values``: its sum over the group up to and including this row in ``order``.
+
+    ``groups`` and ``order`` together must tell all rows apart; nulls come first. Ranges of the composite
+    key are written once, and one row of sums per range and group carries totals across them, so a large
+    group is spread over many tasks.
+    """
+    ranged = cut_lineage(df.repartitionByRange(*groups, *order).withColumn(_PART, F.spark_partition_id()))
+    before = Window.partitionBy(*groups).orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(_PART, *groups).agg(*[F.sum(v).alias(f"_sum_{v}") for v in values]).select(
+        _PART, *groups, *[F.coalesce(F.sum(f"_sum_{v}").over(before), F.lit(0)).alias(f"_before_{v}") for v in values])
+    here = Window.partitionBy(_PART, *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.join(sums, [_PART, *groups]).withColumns(
+        {f"{v}_until": F.col(f"_before_{v}") + F.sum(v).over(here) for v in values}).select(*df.columns, *[f"{v}_until" for v in values])

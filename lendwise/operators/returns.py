@@ -190,6 +190,28 @@ def irr_with_store(loans: DataFrame, store: DataFrame, force_recompute: bool = F
     return per_loan, new_store
 
 
+STALE_DIFFERENCE = 1e-6
+
+
+def audit_irr_store(store: DataFrame, loans: DataFrame) -> DataFrame:
+    """Every id of the store with its stored and its fresh return, a ``verdict`` and the ``corrected_irr``.
+
+    The verdict is the first that holds: ``unusable`` (no finite value is stored), ``orphan`` (not among ``loans``, which
+    have one row per id), ``unconfirmed`` (the loan has no return), ``stale`` (the two differ by more than 1e-6), ``valid``.
+    Orphans keep their stored value; all others take the fresh one.
+    """
+    fresh = realized_irr(loans).select("id", F.col("actual_irr").alias("fresh_irr"), F.lit(True).alias("_known"))
+    stored = latest_irr_per_key(store).select("id", F.col("actual_irr").alias("stored_irr"))
+    verdict = (
+        F.when(F.col("stored_irr").isNull(), "unusable").when(F.col("_known").isNull(), "orphan")
+        .when(F.col("fresh_irr").isNull(), "unconfirmed")
+        .when(F.abs(F.col("stored_irr") - F.col("fresh_irr")) > STALE_DIFFERENCE, "stale").otherwise("valid")
+    )
+    return store.select("id").distinct().join(stored, "id", "left").join(fresh, "id", "left").select(
+        "id", "stored_irr", "fresh_irr", verdict.alias("verdict"),
+        F.when(F.col("_known").isNull(), F.col("stored_irr")).otherwise(F.col("fresh_irr")).alias("corrected_irr"))
+
+
 SURROGATE_KEY_FIELDS = ["issue_d", "last_pymnt_d", "funded_amnt", "installment", "loan_status", "total_pymnt"]
 
 

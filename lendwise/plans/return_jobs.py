@@ -10,8 +10,9 @@ from lendwise.functions.parsing import parse_month, parse_percent, parse_term
 from lendwise.operators import monitoring, rates, returns
 from lendwise.operators.portfolio import excess_return_by_group, return_profile
 from lendwise.operators.snapshots import latest_loans
-from lendwise.session import cut_lineage, new_run_dir
+from lendwise.session import cut_lineage, new_run_dir, stored_table
 from lendwise.sources.tables import IRR_CACHE, RATE_OBSERVATIONS, read_loans, read_table
+from lendwise.sources.versions import read_current, write_version
 
 IRR_INPUTS = ["loan_status", "issue_d", "last_pymnt_d", "funded_amnt", "installment", "total_pymnt"]
 
@@ -53,35 +54,48 @@ def latest_irr_per_key_job(spark: SparkSession, folder: str) -> DataFrame:
     return returns.latest_irr_per_key(read_table(spark, folder, IRR_CACHE))
 
 
+def current_store(spark: SparkSession, folder: str, store: str) -> DataFrame:
+    """The current version of the return store, or the delivered table before the first."""
+    current = read_current(spark, store)
+    return read_table(spark, folder, IRR_CACHE) if current is None else current
+
+
 def refresh_store(spark: SparkSession, folder: str, force_recompute: bool = False,
-                  store_path: str | None = None) -> tuple[DataFrame, str]:
-    """Compute per-loan IRRs with the store and write the new store version.
+                  store: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Compute per-loan IRRs with the store and write its next version.
 
-    Returns ``(per_loan, new_store_path)``. The store is read from the folder's
-    table and the new version goes to a new path, never the one being read.
+    Returns ``(per_loan, new_version)``. ``store`` is the folder of the versions; a later refresh of the same
+    store starts from this one's result. By default it is new, and the delivered table is read.
     """
-    loans = current_loans(spark, folder, IRR_INPUTS)
-    store = spark.read.parquet(store_path) if store_path else read_table(spark, folder, IRR_CACHE)
-    if "written_at" not in store.columns:
-        store = store.withColumn("written_at", F.current_timestamp())
-    per_loan, new_store = returns.irr_with_store(loans, store, force_recompute)
-    out = new_run_dir(spark, "irr_store")
+    store = store or new_run_dir(spark, "irr_store")
+    per_loan, new_store = returns.irr_with_store(
+        current_loans(spark, folder, IRR_INPUTS), current_store(spark, folder, store), force_recompute)
     # The store keeps only non-null values, and Catalyst would push that filter
     # below the projection, running the root search once in the filter and again
     # in the projection. Reading the per-loan values from a persisted copy runs
     # it once; a lost block is recomputed from lineage.
     per_loan.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        new_store.withColumn("written_at", F.current_timestamp()).write.mode("errorifexists").parquet(out)
+        written = write_version(new_store.withColumn("written_at", F.current_timestamp()), store)
     finally:
         per_loan.unpersist()
-    return per_loan, out
+    return per_loan, written
 
 
-def irr_store_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
+def irr_store_refresh_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
     """Fill IRRs from the store, compute the rest, write the new store and return it."""
-    _per_loan, path = refresh_store(spark, folder)
-    return spark.read.parquet(path).select("id", "actual_irr")
+    _per_loan, written = refresh_store(spark, folder, store=store)
+    return written.select("id", "actual_irr")
+
+
+def audit_irr_store_job(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+    """Check every stored return against a fresh computation and write the corrected store as its next version."""
+    store = store or new_run_dir(spark, "irr_store")
+    loans = current_loans(spark, folder, IRR_INPUTS)
+    audit = stored_table(returns.audit_irr_store(current_store(spark, folder, store), loans), "irr_audit")
+    corrected = audit.filter("corrected_irr is not null").select("id", F.col("corrected_irr").alias("actual_irr"))
+    write_version(corrected.withColumn("written_at", F.current_timestamp()), store)
+    return audit
 
 
 def load_rate_series_job(spark: SparkSession, folder: str) -> DataFrame:

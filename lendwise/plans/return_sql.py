@@ -241,3 +241,17 @@ SELECT month, term_months, n_paid, n_prepaid,
   mean_months_on_book
 FROM groups
 """
+
+
+# Stored returns against fresh ones; the fold of ``irr`` decides what is fresh.
+AUDIT_IRR_STORE_SQL = "WITH" + LATEST_CTE + "," + TERMS_CTE + "," + SOLVE_CTE + """,
+stored AS (
+  SELECT id, actual_irr FROM irr_cache WHERE actual_irr IS NOT NULL AND isfinite(actual_irr)
+  QUALIFY row_number() OVER (PARTITION BY id ORDER BY written_at DESC, actual_irr DESC) = 1
+)
+SELECT c.id, s.actual_irr AS stored_irr, i.actual_irr AS fresh_irr,
+  CASE WHEN s.actual_irr IS NULL THEN 'unusable' WHEN i.id IS NULL THEN 'orphan' WHEN i.actual_irr IS NULL THEN 'unconfirmed'
+       WHEN abs(s.actual_irr - i.actual_irr) > 1e-6 THEN 'stale' ELSE 'valid' END AS verdict,
+  CASE WHEN i.id IS NULL THEN s.actual_irr ELSE i.actual_irr END AS corrected_irr
+FROM (SELECT DISTINCT id FROM irr_cache) c LEFT JOIN stored s USING (id) LEFT JOIN irr i USING (id)
+"""

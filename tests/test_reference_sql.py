@@ -36,6 +36,7 @@ CASES = {
     "irr_distinct_terms": (return_jobs.irr_distinct_terms_job, return_sql.IRR_DISTINCT_TERMS_SQL),
     "latest_irr_per_key": (return_jobs.latest_irr_per_key_job, return_sql.LATEST_IRR_PER_KEY_SQL),
     "irr_store_refresh": (return_jobs.irr_store_refresh_job, return_sql.IRR_STORE_REFRESH_SQL),
+    "audit_irr_store": (return_jobs.audit_irr_store_job, return_sql.AUDIT_IRR_STORE_SQL),
     "load_rate_series": (return_jobs.load_rate_series_job, return_sql.LOAD_RATE_SERIES_SQL),
     "daily_rate_grid": (return_jobs.daily_rate_grid_job, return_sql.DAILY_RATE_GRID_SQL),
     "asof_risk_free_rate": (return_jobs.asof_risk_free_rate_job, return_sql.ASOF_RISK_FREE_RATE_SQL),
