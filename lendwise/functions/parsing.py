@@ -24,6 +24,15 @@ def parse_month(c: str | Column) -> Column:
     return F.when(x.rlike(MONTH_TEXT_PATTERN), F.try_to_date(x, "MMM-yyyy"))
 
 
+ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+
+
+def parse_iso_date(c: str | Column) -> Column:
+    """'2015-12-01' -> 2015-12-01; anything else -> null."""
+    x = col(c)
+    return F.when(x.rlike(ISO_DATE_PATTERN), F.try_to_date(x, "yyyy-MM-dd"))
+
+
 def strip_chars(c: str | Column, chars: str) -> Column:
     """Remove any of ``chars`` from both ends (a character set, not a word)."""
     return F.btrim(col(c), F.lit(chars))

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import as_flag
-from lendwise.functions.parsing import parse_emp_length, parse_month, parse_percent, parse_term
+from lendwise.functions.parsing import parse_emp_length, parse_iso_date, parse_month, parse_percent, parse_term
 
 GOOD_STATUS = "Fully Paid"
 BAD_STATUS = "Charged Off"
@@ -92,6 +92,16 @@ def parse_months(loans: DataFrame) -> DataFrame:
     })
 
 
+def with_issue_date(loans: DataFrame, source: str = "issue_d") -> DataFrame:
+    """Add ``issue_date`` by the one form of date that holds for the whole table.
+
+    Month text ('Dec-2015') holds if at least one value reads so, else ISO dates do; values in the
+    other form are no dates. One aggregate decides before anything is parsed.
+    """
+    by_month = loans.select(F.max(parse_month(source).isNotNull())).first()[0]
+    return loans.withColumn("issue_date", parse_month(source) if by_month else parse_iso_date(source))
+
+
 def parse_units(loans: DataFrame) -> DataFrame:
     """Replace ``term``, ``int_rate`` and ``revol_util`` text by numbers in place."""
     return loans.withColumns({

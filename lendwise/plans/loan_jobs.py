@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lendwise.operators import cleaning
 from lendwise.operators.snapshots import latest_loan_snapshot, upsert_latest
-from lendwise.session import new_run_dir
-from lendwise.sources.tables import read_loans, read_processed, write_processed
+from lendwise.session import new_run_dir, stored_table
+from lendwise.sources.tables import read_loans, read_loans_csv, read_processed, typed_undeclared, write_processed
 
 ROW_KEY = ["id", "loaded_at"]
 
@@ -135,3 +136,22 @@ def preprocess_loans_job(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "processed")
     write_processed(processed, path)
     return read_processed(spark, path)
+
+
+def import_loans(spark: SparkSession, path: str, processed_path: str | None = None) -> DataFrame:
+    """A raw CSV delivery of loans, finished or not, as the processed loan table: one row per record.
+
+    Undeclared number columns are kept, and those of months since an event are treated like the declared
+    ones. Finished loans are written as the training table and the others, whose ``target`` is null, as the table to
+    score, both as ZSTD Parquet under ``processed_path`` (by default a new folder). Returns both.
+    """
+    loans = typed_undeclared(read_loans_csv(spark, path, multi_line=True))
+    status = F.col("loan_status")
+    target = F.when(status == cleaning.BAD_STATUS, 1).when(status == cleaning.GOOD_STATUS, 0).cast("byte")
+    processed = processed_columns(cleaning.preprocess(loans, is_train=False).withColumn("target", target))
+    out = processed_path or new_run_dir(spark, "imported")
+    # The texts are parsed once, into a compact table that both parts are cut from.
+    parsed = stored_table(processed, "imported_rows")
+    write_processed(parsed.filter("target is not null"), f"{out}/training")
+    write_processed(parsed.filter("target is null"), f"{out}/scoring")
+    return read_processed(spark, f"{out}/training").unionByName(read_processed(spark, f"{out}/scoring"))

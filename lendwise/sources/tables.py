@@ -108,10 +108,9 @@ _ALL_DECLARED = set(LOAN_STRING_COLUMNS + LOAN_LONG_COLUMNS + LOAN_DOUBLE_COLUMN
 def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Lenient CSV scan of raw loans.
 
-    Every cell is read as text. ``multi_line`` allows quoted line breaks, but then each file is one
-    task. Text is kept as it is read,
-    then known columns are cast by name with ``try_cast``, so a cell that does not
-    parse becomes null instead of failing the job.
+    Every cell is read as text, and empty ones are null whether quoted or not. ``multi_line`` allows quoted
+    line breaks, but then each file is one task. Known columns are then cast by name with ``try_cast``, so a
+    cell that does not parse becomes null instead of failing the job. Unknown columns stay text.
     """
     raw = (
         spark.read.option("header", True)
@@ -120,7 +119,25 @@ def read_loans_csv(spark: SparkSession, path: str, multi_line: bool = False) ->
         .option("inferSchema", False)
         .csv(path)
     )
-    return apply_declared_types(raw)
+    return apply_declared_types(raw.select(*[F.nullif(F.col(c), F.lit("")).alias(c) for c in raw.columns]))
+
+
+#: Share of an undeclared column's filled cells that must be numbers for the column to be one.
+NUMERIC_SHARE = 0.5
+
+
+def typed_undeclared(df: DataFrame) -> DataFrame:
+    """Undeclared text columns that hold numbers as double, the others dropped.
+
+    One aggregate over all of them decides. A cell of a number column that doesn't parse becomes null,
+    and a column without any filled cell is dropped.
+    """
+    unknown = [c for c in df.columns if c not in _ALL_DECLARED]
+    if not unknown:
+        return df
+    shares = df.agg(*[F.try_divide(F.count(F.col(c).try_cast("double")), F.count(c)).alias(c) for c in unknown]).first()
+    numeric = [c for c in unknown if (shares[c] or 0) >= NUMERIC_SHARE]
+    return df.drop(*set(unknown).difference(numeric)).withColumns({c: F.col(c).try_cast("double") for c in numeric})
 
 
 def write_processed(df: DataFrame, path: str) -> None:
