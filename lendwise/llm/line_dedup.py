@@ -91,17 +91,25 @@ def line_duplicates(docs: DataFrame, text_col: str = "text", id_col: str = "doc_
     with one id all are treated alike. Null and empty texts are one empty line.
     """
     texts = keyed_texts(docs, text_col, id_col)
+    lines, until = F.split("text", "\n"), F.col("line") + F.col("lines")
+    here = Window.partitionBy("id", "print").orderBy("line", "until")
+    # Runs that touch or overlap become one span, so a document's spans never outnumber its lines.
+    spans = repeated_runs(texts, least_chars).withColumn("until", until).select("id", "print", "line", "until").withColumn(
+        "reached", F.max("until").over(here.rowsBetween(Window.unboundedPreceding, -1)))
+    spans = spans.withColumn("span", F.count_if(F.col("reached").isNull() | (F.col("line") > F.col("reached"))).over(
+        here.rowsBetween(Window.unboundedPreceding, 0)))
     removed = (
-        repeated_runs(texts, least_chars)
-        .select("id", "print", F.explode(F.sequence(F.col("line"), F.col("line") + F.col("lines") - 1)).alias("line"))
-        .groupBy("id", "print").agg(F.collect_set("line").alias("removed"))
+        spans.groupBy("id", "print", "span").agg(F.min("line").alias("line"), F.max("until").alias("until"))
+        .groupBy("id", "print").agg(F.array_sort(F.collect_list(F.struct("line", "until"))).alias("removed"))
     )
-    lines = F.split("text", "\n")
-    gone = F.coalesce("removed", F.array().cast("array<int>"))
-    left = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), gone)
+    # What stays lies between the end of one span and the start of the next.
+    ends = F.concat(F.array(F.lit(0)), F.col("removed.until"))
+    starts = F.concat(F.col("removed.line"), F.array(F.size(lines)))
+    kept = F.flatten(F.zip_with(ends, starts, lambda end, start: F.slice(lines, end + 1, start - end)))
+    gone = F.aggregate("removed", F.lit(0), lambda n, span: n + span["until"] - span["line"])
     return texts.join(removed, ["id", "print"], "left").select(
         F.when(F.col("id") != LAST_ID, F.col("id")).alias("doc_id"),
-        F.when(F.size(gone) == 0, F.col("text")).otherwise(F.array_join(F.transform(left, lambda n: F.get(lines, n)), "\n")).alias("text"),
+        F.when(F.col("removed").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")).alias("text"),
         F.size(lines).cast("long").alias("n_lines"),
-        F.size(gone).cast("long").alias("n_removed"),
+        F.coalesce(gone, F.lit(0)).cast("long").alias("n_removed"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lendwise.llm.components import connected_components
-from lendwise.llm.tables import ROW, numbered, stored
+from lendwise.llm.tables import ROW, looked_up, numbered, stored
 
 THRESHOLD = 0.98
 NEIGHBORS = 10
@@ -59,6 +59,20 @@ def _vectors(column: pa.Array) -> np.ndarray:
     return np.frombuffer(joined, np.float64).reshape(len(column), -1)
 
 
+def distinct_vectors(vectors: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The distinct vectors of each space with their number of ``copies``, and ``(copy, node)`` for every row.
+
+    Copies link alike, so the search takes each once, however many there are. They are counted
+    before the shuffle.
+    """
+    same = ["space", "vector"]
+    distinct = stored(vectors.groupBy(*same).agg(
+        F.min("node").alias("node"), F.count(F.lit(1)).alias("copies"), F.first("sides").alias("sides")), "distinct-vectors")
+    repeated = distinct.filter("copies > 1").select(*same, F.col("node").alias("first"))
+    rows = looked_up(vectors.select("node", *same), repeated, same, ["node"], "left")
+    return distinct, rows.select(F.col("node").alias("copy"), F.coalesce("first", "node").alias("node"))
+
+
 def _closest(groups: DataFrame, vectors: DataFrame, keep: int) -> DataFrame:
     """``(node, other, cosine)``: the ``keep`` closest members of each node within its groups.
 
@@ -126,7 +140,7 @@ def _block_pairs(members: DataFrame, keys: list[str], block: int) -> DataFrame:
     pairs = dealt.withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     return pairs.groupBy(*keys, F.least("own", "with").alias("a"), F.greatest("own", "with").alias("b")).agg(
         F.collect_list("node").alias("nodes"), F.collect_list("own").alias("owns"),
-        F.collect_list("component").alias("components"), F.collect_list("vector").alias("vectors"))
+        F.collect_list("component").alias("components"), F.collect_list("copies").alias("copies"), F.collect_list("vector").alias("vectors"))
 
 
 @lru_cache
@@ -172,7 +186,7 @@ def _bridges(vectors: DataFrame, components: DataFrame, threshold: float) -> Dat
 
     sizes = vectors.groupBy("space").agg(F.count(F.lit(1)).alias("size"))
     placed = vectors.select("node", "space", "vector").join(components, "node", "left").join(sizes, "space").select(
-        "node", "space", F.coalesce("component", "node").alias("component"), "vector", F.posexplode(buckets("vector", "size")).alias("table", "side"))
+        "node", "space", F.coalesce("component", "node").alias("component"), F.lit(1).alias("copies"), "vector", F.posexplode(buckets("vector", "size")).alias("table", "side"))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -201,7 +215,7 @@ def _bridges(vectors: DataFrame, components: DataFrame, threshold: float) -> Dat
 
 
 def _counts_within(members: DataFrame, threshold: float) -> DataFrame:
-    """``(node, n)``: how many other members of its component each node links with.
+    """``(node, n)``: how many vectors of its component each node links with, copies of others included.
 
     Components are cut into blocks; each pair of blocks is compared on its own and returns one count
     per vector, never the pairs.
@@ -211,18 +225,18 @@ def _counts_within(members: DataFrame, threshold: float) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             node, n = [], []
-            for nodes, owns, column, a, b in zip(batch["nodes"], batch["owns"], batch["vectors"], batch["a"], batch["b"]):
+            for nodes, owns, copies, column, a, b in zip(*(batch[c] for c in ("nodes", "owns", "copies", "vectors", "a", "b"))):
                 x, own = _vectors(column.values), np.asarray(owns.values)
                 linked = x @ x.T >= threshold
                 np.fill_diagonal(linked, False)
                 if a.as_py() != b.as_py():
                     linked &= own[:, None] != own
                 node.append(np.asarray(nodes.values))
-                n.append(linked.sum(1))
+                n.append(linked @ np.asarray(copies.values))
             if node:
                 yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(node)), pa.array(np.concatenate(n))], ["node", "n"])
 
-    return groups.select("nodes", "owns", "vectors", "a", "b").mapInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
+    return groups.select("nodes", "owns", "copies", "vectors", "a", "b").mapInArrow(count, "node long, n long").groupBy("node").agg(F.sum("n").alias("n"))
 
 
 def vector_duplicates(rows: DataFrame, vector_col: str = "embedding", label_col: str = "label", id_col: str = "vec_id",
@@ -237,19 +251,22 @@ def vector_duplicates(rows: DataFrame, vector_col: str = "embedding", label_col:
     and non-finite vectors and vectors without a label link with nothing.
     """
     base = numbered(rows.select(F.col(id_col), F.col(label_col), F.col(vector_col)), "vectors")
-    vectors = stored(usable_vectors(base, vector_col, label_col), "unit-vectors")
+    vectors, copies = distinct_vectors(stored(usable_vectors(base, vector_col, label_col), "unit-vectors"))
     graph = neighbor_graph(vectors, keep, threshold)
     links = graph.filter(F.col("cosine") >= threshold)
     near = stored(connected_components(links.select(F.col("node").alias("src"), F.col("other").alias("dst"))), "vector-components")
     bridges = near.select(F.col("node").alias("src"), F.col("component").alias("dst")).unionByName(_bridges(vectors, near, threshold))
     components = stored(connected_components(bridges), "vector-components")
-    counts = _counts_within(components.join(vectors.select("node", "vector"), "node"), threshold).withColumnRenamed("n", "n_links")
+    counts = _counts_within(components.join(vectors.select("node", "vector", "copies"), "node"), threshold)
+    found = vectors.select("node", "copies").join(components, "node", "left").join(counts, "node", "left").select(
+        "node", F.coalesce("component", "node").alias("component"), (F.coalesce("n", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
+    placed = looked_up(copies, found, ["node"], ["copy"]).select(F.col("copy").alias(ROW), "component", "n_links")
 
     def first(row: Column) -> Column:
         return F.struct(F.col(id_col).isNull().alias("none"), F.col(id_col).alias("id"), row.alias("row"))
 
-    placed = base.select(id_col, ROW).join(components.withColumnRenamed("node", ROW), ROW, "left").withColumn("component", F.coalesce("component", ROW))
+    placed = base.select(id_col, ROW).join(placed, ROW, "left").withColumn("component", F.coalesce("component", ROW))
     heads = placed.groupBy("component").agg(F.min(first(F.col(ROW))).alias("head"))
-    return placed.join(heads, "component").join(counts.withColumnRenamed("node", ROW), ROW, "left").select(
+    return looked_up(placed, heads, ["component"], [ROW]).select(
         F.col(id_col), F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),
         F.col("head.id").alias("component_id"), (F.col("head.row") == F.col(ROW)).alias("kept"))

@@ -116,6 +116,12 @@ def test_line_runs(spark):
     assert found[5].count("short line") < 9
 
 
+def test_many_blank_lines_before_a_repeated_line(spark):
+    text = "\n" * 100_000 + prose(3, 20)
+    found = {r.doc_id: r for r in line_duplicates(spark.createDataFrame([(1, text), (2, text)], "doc_id long, text string")).collect()}
+    assert found[1].text == text and (found[2].text, found[2].n_removed, found[2].n_lines) == ("", 100_001, 100_001)
+
+
 def test_line_runs_of_every_length(spark):
     rng = random.Random(4)
     parts = ["", "a", "bc", "eleven char", "nineteen characters", "a line of thirty-one characters", prose(3, 12)]
@@ -185,5 +191,15 @@ def test_an_empty_table_stays_empty(spark, remove):
     assert remove(spark.createDataFrame([], SCHEMA)).count() == 0
 
 
+def test_equal_vectors_count_as_copies(spark):
+    rng = np.random.default_rng(9)
+    one, other = rng.standard_normal((2, 8))
+    x = [one] * 3000 + [2 * one, one + 1e-3 * other, other]
+    found = {r.vec_id: r for r in vector_duplicates(spark.createDataFrame(
+        [(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")).collect()}
+    assert all((found[i].n_links, found[i].component_id, found[i].kept) == (3001, 0, i == 0) for i in range(3002))
+    assert (found[3002].n_links, found[3002].component_id) == (0, 3002)
+
+
 def test_no_vectors(spark):
     assert vector_duplicates(spark.createDataFrame([], "vec_id long, embedding array<float>, label int")).filter(F.lit(True)).count() == 0
