@@ -201,28 +201,20 @@ def bootstrap_bank(rows: DataFrame, trials: int = 10, replicates: int = 1, seed_
             F.pmod(F.xxhash64(F.col("_seed"), F.col("_j")), F.lit(n_rows)).alias("_r"),
         ).groupBy("trial", "replicate", "_r").agg(F.count(F.lit(1)).alias("multiplicity"))
         return idx.join(ranked.select("_r", "id"), "_r").select("trial", "replicate", "id", "multiplicity")
-    plan_rows, partial_rows = [], []
+    plan_rows, cut_months = [], set()
     for t, b, s in seeds:
         times, partial = _draw_plan(sizes, goal, block, s)
-        plan_rows.extend((t, b, o, c, None) for o, c in enumerate(times) if c > 0)
-        if partial is not None:
-            partial_rows.append((t, b, partial[0], 0, partial[1]))
-    plan = spark.createDataFrame(plan_rows, PLAN_SCHEMA)
-    whole = with_ord.join(F.broadcast(plan.select("trial", "replicate", "ordinal", "times")), "ordinal").select(
-        "trial", "replicate", "id", F.col("times").alias("multiplicity")
-    )
-    if not partial_rows:
-        return whole
-    parts = spark.createDataFrame(partial_rows, PLAN_SCHEMA).select("trial", "replicate", "ordinal", "partial_rows")
-    cut_months = [r[2] for r in partial_rows]
-    in_cut = with_ord.filter(F.col("ordinal").isin(*sorted(set(cut_months))))
-    ranked_cut = exact_rank(in_cut, ["id"], groups=["ordinal"], rank_col="_r")
-    cut = ranked_cut.join(F.broadcast(parts), "ordinal").filter(F.col("_r") < F.col("partial_rows")).select(
-        "trial", "replicate", "id", F.lit(1).cast("long").alias("multiplicity")
-    )
-    return whole.unionByName(cut).groupBy("trial", "replicate", "id").agg(
-        F.sum("multiplicity").alias("multiplicity")
-    )
+        month, rest = partial or (None, 0)
+        cut_months |= {month} - {None}
+        plan_rows.extend((t, b, o, c, rest if o == month else 0) for o, c in enumerate(times) if c > 0 or o == month)
+    # Only rows of a month that some resample cuts need their place in it; no drawn row is shuffled.
+    in_cut = F.col("ordinal").isin(*sorted(cut_months)) if cut_months else F.lit(False)
+    placed = with_ord.filter(~in_cut).select("id", "ordinal", F.lit(None).cast("long").alias("_r"))
+    if cut_months:
+        placed = placed.unionByName(exact_rank(with_ord.filter(in_cut), ["id"], groups=["ordinal"], rank_col="_r").select("id", "ordinal", "_r"))
+    drawn = F.col("times") + F.coalesce(F.col("_r") < F.col("partial_rows"), F.lit(False)).cast("long")
+    return placed.join(F.broadcast(spark.createDataFrame(plan_rows, PLAN_SCHEMA)), "ordinal").select(
+        "trial", "replicate", "id", drawn.alias("multiplicity")).filter("multiplicity > 0")
 
 
 def block_bootstrap(rows: DataFrame, seed: int = 42, target: int | None = None, block: int = BLOCK_MONTHS,

@@ -10,7 +10,7 @@ from lendwise.operators.categories import CATEGORY_COLUMNS, encode_categories
 from lendwise.operators.portfolio import return_profile
 from lendwise.operators.weights import cost_weights
 from lendwise.plans.return_jobs import rate_series, refresh_store
-from lendwise.session import cut_lineage
+from lendwise.session import stored_table
 from lendwise.sources.tables import IRR_CACHE, read_loans, read_table
 
 
@@ -19,15 +19,15 @@ def enrich(processed: DataFrame, series: DataFrame, store: DataFrame) -> DataFra
 
     ``actual_irr`` is the stored value for the id when the store has a usable
     one, else the row's own realized IRR. No row is dropped. The rows with
-    rates and returns are checkpointed to the shared folder before the
-    table-wide scalars (mean rate, median amount, mean weight) are taken, so
-    the costly return expression runs once.
+    rates and returns are written once, as Parquet, before the table-wide
+    scalars (mean rate, median amount, mean weight) are taken, so the costly
+    return expression runs once and later reads take only their columns.
     """
     with_rf = rates.asof_risk_free_rate(processed, series)
     stored = returns.latest_irr_per_key(store).select("id", F.col("actual_irr").alias("_stored_irr"))
     # The stored value wins, so the root search runs only on rows without one.
     with_irr = returns.realized_irr(with_rf.join(stored, "id", "left"), prefer="_stored_irr").drop("_stored_irr")
-    base = cut_lineage(with_irr)
+    base = stored_table(with_irr, "enriched")
     spread = rates.rate_spread(base)
     return cost_weights(spread)
 
@@ -35,15 +35,12 @@ def enrich(processed: DataFrame, series: DataFrame, store: DataFrame) -> DataFra
 def enriched_loans(spark: SparkSession, folder: str, write_store: bool = True) -> DataFrame:
     """Preprocessed labeled loans, enriched and stored once in the shared folder.
 
-    With ``write_store`` the IRR store is refreshed first (a new version is
-    written; the store being read is never overwritten).
+    With ``write_store`` the IRR store is refreshed first, and its new version gives the returns, so
+    none is solved twice.
     """
-    if write_store:
-        refresh_store(spark, folder)
+    store = refresh_store(spark, folder)[1] if write_store else read_table(spark, folder, IRR_CACHE)
     processed = cleaning.preprocess(read_loans(spark, folder))
-    out = enrich(processed, rate_series(spark, folder), read_table(spark, folder, IRR_CACHE))
-    return cut_lineage(out)
-
+    return enrich(processed, rate_series(spark, folder), store)
 
 
 def enrich_loans_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,7 @@ from lendwise.operators import categories
 def test_codes_follow_text_order(spark):
     values = ["b", "B", "a", "a ", None, "MORTGAGE", "rent", "b", "Z"] + [f"v{i:03d}" for i in range(150)]
     rows = spark.createDataFrame([(i, v) for i, v in enumerate(values)], "id long, home_ownership string")
-    codes = categories.category_codes(rows.repartition(5), "home_ownership")
+    codes = categories.category_codes(rows.repartition(5), ["home_ownership"])
     expected = sorted({v for v in values if v is not None}, key=lambda s: s.encode())
     got = sorted((r["code"], r["value"]) for r in codes.collect())
     assert got == list(enumerate(expected))
