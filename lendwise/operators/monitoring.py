@@ -116,3 +116,32 @@ def prepayment_profile(terms: DataFrame) -> DataFrame:
         F.when(F.col("_known") > 0, F.col("n_prepaid") / F.col("_known")).alias("prepaid_share"),
         "mean_months_on_book",
     )
+
+
+#: How a loan has ended, by its status; loans of other statuses take no part.
+ENDED_AS = {"Charged Off": "defaulted", "Default": "defaulted", "Fully Paid": "paid", "Current": "open", "In Grace Period": "open",
+            "Late (16-30 days)": "open", "Late (31-120 days)": "open"}
+
+
+def default_timing(terms: DataFrame) -> DataFrame:
+    """How the loans of each grade and term end, month by month on book.
+
+    ``terms`` has ``grade``, ``term``, ``loan_status`` and ``n_months``. ``cum_default`` and ``cum_paid`` are the shares that have defaulted
+    or paid off by a month when both compete: each month's endings are set against the loans still observed then, so
+    open loans count for as long as they were seen. Loans are counted per group and month first; what
+    follows runs over one row per month.
+    """
+    ended = F.element_at(F.create_map(*[F.lit(x) for pair in ENDED_AS.items() for x in pair]), F.col("loan_status"))
+    key = F.struct(F.col("grade"), F.col("term"))
+    counts = terms.withColumn("_ended", ended).filter("_ended is not null").groupBy(key.alias("_key"), F.col("n_months").alias("month")).agg(
+        F.count(F.lit(1)).alias("_n"), F.count_if(F.col("_ended") == "defaulted").alias("defaults"), F.count_if(F.col("_ended") == "paid").alias("payoffs"))
+    gaps = counts.groupBy("_key").agg(F.max("month").alias("_last")).select("_key", F.explode(F.sequence(F.lit(0), "_last")).alias("month"))
+    every = gaps.unionByName(counts, allowMissingColumns=True).groupBy("_key", "month").agg(
+        *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("_n", "defaults", "payoffs")])
+    months = Window.partitionBy("_key").orderBy("month")
+    so_far, before = months.rowsBetween(Window.unboundedPreceding, 0), months.rowsBetween(Window.unboundedPreceding, -1)
+    rows = every.withColumn("at_risk", F.sum("_n").over(months.rowsBetween(0, Window.unboundedFollowing)))
+    rows = rows.withColumn("_left", F.coalesce(F.product(1 - (F.col("defaults") + F.col("payoffs")) / F.col("at_risk")).over(before), F.lit(1.0)))
+    return rows.select(
+        "_key.grade", "_key.term", "month", "at_risk", "defaults", "payoffs",
+        *[F.sum(F.col("_left") * F.col(c) / F.col("at_risk")).over(so_far).alias(name) for c, name in (("defaults", "cum_default"), ("payoffs", "cum_paid"))])

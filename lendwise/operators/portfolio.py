@@ -9,12 +9,13 @@ ranked rows, so each model gets a row even when nothing is selected.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lendwise.operators.ranking import exact_rank
+from lendwise.operators.ranking import exact_rank, running_sums
 from lendwise.session import cut_lineage
 from lendwise.operators.snapshots import latest_per_key
 
@@ -292,6 +293,28 @@ def soft_vote(scores: DataFrame, members: Sequence[str] = ("gbt_large_leaf", "gb
     return voted.filter(F.col("_n") == len(members)).select(F.lit(name).alias("model"), "id", "prob")
 
 
+def fund_within_limits(candidates: DataFrame, group_col: str = "addr_state", budget_share: float = 0.15,
+                       group_share: float = 0.1) -> DataFrame:
+    """Add ``invested``: what each loan gets when the safest are served first within a budget and a limit per group.
+
+    ``candidates`` has one row per ``id`` with ``prob`` and ``amount``. The budget is ``floor(budget_share * all amounts)``, each
+    group's limit ``floor(group_share * budget)``; null is a group of its own. A loan gets as much as its amount, the rest of its
+    group's limit and the rest of the budget allow. Limits bind before the budget runs out, and nothing
+    is spent after, so one running sum per group and one over all loans settle every share.
+    """
+    total = candidates.agg(F.sum("amount")).first()[0] or 0.0
+    budget = float(math.floor(total * budget_share))
+    limit = float(math.floor(budget * group_share))
+    key = F.concat(F.when(F.col(group_col).isNull(), "null").otherwise("="), F.coalesce(group_col, F.lit("")))
+
+    def within(most: float, value: str) -> Column:
+        return F.greatest(F.lit(0.0), F.least(F.col(value), F.lit(most) - F.col(f"{value}_until") + F.col(value)))
+
+    grouped = running_sums(candidates.withColumn("_group", key), ["_group"], ["prob", "id"], ["amount"])
+    allowed = grouped.withColumn("_allowed", within(limit, "amount")).drop("amount_until", "_group")
+    return running_sums(allowed, [], ["prob", "id"], ["_allowed"]).withColumn("invested", within(budget, "_allowed")).drop("_allowed", "_allowed_until")
+
+
 RETURN_PERCENTILES = (0.01, 0.05, 0.25, 0.50, 0.75, 0.95, 0.99)
 
 

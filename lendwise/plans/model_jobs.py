@@ -7,7 +7,7 @@ hundred hold-out runs. Independent fits run side by side, and each writes its sc
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 from multiprocessing.pool import ThreadPool
 
@@ -162,6 +162,44 @@ def importance_reports(spark: SparkSession, fitted: Mapping[str, tuple[PipelineM
         f"{name}_feature_importance_top{top_n}": table.limit(top_n) for name, table in full.items()}
 
 
+def validation_losses(model: PipelineModel, rows: DataFrame) -> list[float]:
+    """Mean log loss of ``rows`` after each tree of the model, from one pass; every loan counts alike."""
+    assembler, trees = model.stages
+    # The loss that trees report is twice the negative logarithm of the true class's probability.
+    return [loss / 2 for loss in trees.evaluateEachIteration(assembler.transform(rows.withColumn("sample_weight", F.lit(1.0))))]
+
+
+def choose_tree_count(frame: DataFrame, features: list[str], path: str, settings: ModelSettings = STUDY,
+                      presets: Mapping[str, models.TreePreset] = models.SWEEP_PRESETS, stopped: Sequence[str] = ("gbt_deep",)) -> DataFrame:
+    """``(model, n_trees, val_loss, is_kept)`` for every number of trees of every model.
+
+    Models named in ``stopped`` keep the number with the least loss on the validation loans, on ties the
+    fewest; the others keep all their trees. Each model is saved under ``path`` with the trees that it keeps.
+    """
+    val, train = newest_rows(frame, "val"), frame.filter(F.col("split") == "train")
+    schema = "model string, n_trees int, val_loss double, is_kept boolean"
+    least, most = train.agg(F.min("target"), F.max("target")).first()
+    if val.isEmpty() or least == most:
+        return frame.sparkSession.createDataFrame([], schema)
+    rows, kept = [], {}
+    for name, (model, chosen) in train_models(frame, features, settings, presets).items():
+        losses = validation_losses(model, val)
+        best = losses.index(min(losses)) + 1 if name in stopped else len(losses)
+        if best < len(losses):
+            # Trees are grown one after another from the seed, so a shorter fit gives the same first ones.
+            model = models.fit_default_model(train, chosen, replace(presets[name], max_iter=best), settings.seed)
+        kept[name] = model, chosen
+        rows += [(name, n, loss, n == best) for n, loss in enumerate(losses, 1)]
+    save_models(kept, path)
+    return frame.sparkSession.createDataFrame(rows, schema)
+
+
+def choose_tree_count_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
+    """Follow each model's validation loss tree by tree, and stop ``gbt_deep`` where it is best."""
+    frame, features = prepared_frame(spark, folder)
+    return choose_tree_count(frame, features, new_run_dir(spark, "models"), settings)
+
+
 def select_features_job(spark: SparkSession, folder: str, settings: ModelSettings = STUDY) -> DataFrame:
     """Features kept per model by the small selector model (all when few)."""
     frame, features = prepared_frame(spark, folder)

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from lendwise.functions.columns import finite_or_null
 from lendwise.operators import monitoring, portfolio, recommend, runs
 from lendwise.plans import model_jobs
 from lendwise.plans.return_jobs import current_loans, loan_returns
@@ -169,3 +171,12 @@ def grade_baseline_sweep_job(spark: SparkSession, folder: str) -> DataFrame:
     loans = current_loans(spark, folder, ["sub_grade"])
     rows = portfolio.grade_baseline_rows(aligned_predictions(spark, folder), loans)
     return portfolio.approval_sweep(portfolio.rank_by_risk(rows))
+
+
+def fund_within_limits_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Spend a fixed budget on the safest loans by soft vote while no state takes more than a tenth of it."""
+    votes = portfolio.soft_vote(read_table(spark, folder, RISK_SCORES)).select("id", "prob")
+    loans = current_loans(spark, folder, ["addr_state", "loan_amnt", "funded_amnt"]).select(
+        "id", "addr_state", F.coalesce(finite_or_null("loan_amnt"), finite_or_null("funded_amnt")).alias("amount"))
+    chosen = votes.filter(~F.isnan("prob")).join(loans, "id").filter("amount > 0")
+    return portfolio.fund_within_limits(cut_lineage(chosen)).select("id", "prob", "addr_state", "amount", "invested")

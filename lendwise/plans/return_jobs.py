@@ -192,3 +192,10 @@ def prepayment_profile_job(spark: SparkSession, folder: str) -> DataFrame:
         "term_months": parse_term("term"),
     })
     return monitoring.prepayment_profile(terms)
+
+
+def default_timing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the current loans of each grade and term default or pay off month by month, open loans included."""
+    terms = returns.cashflow_terms(current_loans(spark, folder, [*IRR_INPUTS, "grade", "term"]))
+    dated = terms.filter(parse_month("issue_d").isNotNull()).withColumn("term", parse_term("term"))
+    return monitoring.default_timing(dated)
