@@ -51,22 +51,23 @@ def _row_fingerprint(df: DataFrame, exclude: Sequence[str]) -> Column:
     return F.xxhash64(*parts)
 
 
-def latest_loan_snapshot(loans: DataFrame) -> DataFrame:
+def latest_loan_snapshot(loans: DataFrame, uncompared: Sequence[str] = ()) -> DataFrame:
     """One current row per loan id, all columns unchanged; fails on conflicting copies.
 
     Different rows with the same id and time contradict each other, whether they are the newest or
     not, and the job raises. They show as two row fingerprints in one hash aggregate per id and
     time. The newest row comes from the window of :func:`latest_per_key`, which reduces an id with
     any number of deliveries before the shuffle; rows without a time come last, ties among them in
-    the order of their fingerprints.
+    the order of their fingerprints. Columns named in ``uncompared`` may differ between copies; the copy with
+    the greatest values of them is taken.
     """
-    tagged = loans.withColumn("_fp", _row_fingerprint(loans, exclude=[]))
+    tagged = loans.withColumn("_fp", _row_fingerprint(loans, exclude=uncompared))
     conflicts = (
         tagged.filter(F.col("loaded_at").isNotNull()).groupBy("id", "loaded_at")
         .agg((F.min("_fp") != F.max("_fp")).alias("_differs"))
         .groupBy(F.col("id").alias("_id")).agg(F.max("_differs").alias("_conflict"))
     )
-    newest = latest_per_key(tagged, ["id"], [F.col("loaded_at").desc_nulls_last(), F.col("_fp")])
+    newest = latest_per_key(tagged, ["id"], [F.col("loaded_at").desc_nulls_last(), F.col("_fp"), *[F.col(c).desc_nulls_last() for c in uncompared]])
     message = F.concat(F.lit("conflicting snapshots for loan id "), F.coalesce(F.col("id").cast("string"), F.lit("null")))
     checked = newest.join(conflicts, F.col("id").eqNullSafe(F.col("_id")), "left").withColumn(
         "_ok", F.when(F.col("_conflict"), F.raise_error(message)).otherwise(F.lit(True)))
@@ -75,6 +76,11 @@ def latest_loan_snapshot(loans: DataFrame) -> DataFrame:
 
 def upsert_latest(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Merge ``updates`` into ``current`` by id: a newer ``loaded_at`` replaces an
-    older one, an older late arrival never does, and repeats change nothing."""
-    cols = current.columns
-    return latest_per_key(current.unionByName(updates.select(*cols)), ["id"], [F.col("loaded_at").desc()])
+    older one, an older late arrival never does, and repeats change nothing.
+
+    Columns that only one side has are kept, null in the other's rows. Rows of one id and time that
+    differ in a shared column contradict each other, and the job fails.
+    """
+    shared = set(current.columns) & set(updates.columns)
+    both = current.unionByName(updates, allowMissingColumns=True)
+    return latest_loan_snapshot(both, uncompared=[c for c in both.columns if c not in shared])
