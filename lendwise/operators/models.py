@@ -16,6 +16,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -74,6 +75,8 @@ ROBUSTNESS_PRESETS: Mapping[str, TreePreset] = {
     "gbt_large_leaf": TreePreset(10, 5, 0.3, min_instances=98),
     "gbt_deep": TreePreset(10, 6, 0.2, min_instances=20),
 }
+# Trees that predict a loan's return instead of its default.
+RETURN_PRESET = TreePreset(20, 5, 0.2, min_instances=50)
 # Small models used only to rank features.
 SELECTOR_PRESETS: Mapping[str, TreePreset] = {
     "gbt_subsampled": TreePreset(10, 4, 0.3),
@@ -127,11 +130,12 @@ def _filled(features: Sequence[str]) -> dict[str, Column]:
     return {c: F.coalesce(F.col(c).cast("double"), F.lit(MISSING_VALUE)) for c in features}
 
 
-def labeled_frame(loans: DataFrame) -> tuple[DataFrame, list[str]]:
-    """Features, label and weight of cleaned, weighted loans, with categories coded by these loans alone."""
+def labeled_frame(loans: DataFrame, keep: Sequence[str] = ()) -> tuple[DataFrame, list[str]]:
+    """Features, label, weight and the columns ``keep`` of cleaned, weighted loans, with categories coded by these loans alone."""
     coded = encode_categories(loans, CATEGORY_COLUMNS)
     features = feature_columns(coded)
-    return coded.withColumns(_filled(features)).select(F.col("target").cast("double").alias("target"), "sample_weight", *features), features
+    return coded.withColumns(_filled(features)).select(
+        F.col("target").cast("double").alias("target"), "sample_weight", *keep, *features), features
 
 
 def scoring_frame(loans: DataFrame, features: Sequence[str], fit_categories_on: DataFrame) -> DataFrame:
@@ -147,6 +151,15 @@ def fit_default_model(train: DataFrame, features: Sequence[str], preset: TreePre
     return Pipeline(stages=[assembler, preset.estimator(seed)]).fit(train)
 
 
+def fit_return_model(train: DataFrame, features: Sequence[str], label: str, preset: TreePreset, seed: int = 42) -> PipelineModel:
+    """Fit boosted regression trees that predict the column ``label``, such as a return, from the features."""
+    trees = GBTRegressor(
+        featuresCol="features", labelCol=label, maxIter=preset.max_iter, maxDepth=preset.max_depth, stepSize=preset.step_size,
+        subsamplingRate=preset.subsampling_rate, featureSubsetStrategy=preset.feature_subset, minInstancesPerNode=preset.min_instances, seed=seed)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="keep")
+    return Pipeline(stages=[assembler, trees]).fit(train)
+
+
 def score_loans(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
     """``(model, id, prob)``: the default probability of every row."""
     scored = model.transform(rows)
