@@ -328,3 +328,19 @@ ranked_baseline AS (
 ),""" + sweep_ctes("ranked_baseline") + """
 SELECT model, step, k_input, approval_rate, n_selected, invested_amount, sharpe, total_profit, roi FROM curve
 """
+
+
+# A loan gets what its amount, the rest of its state's limit and the rest of the budget allow, safest first.
+FUND_WITHIN_LIMITS_SQL = "WITH" + LATEST_CTE + ", votes AS (" + SOFT_VOTE_SQL + """),
+candidates AS (
+  SELECT v.id, v.prob, l.addr_state,
+    coalesce(CASE WHEN isfinite(l.loan_amnt) THEN l.loan_amnt END, CASE WHEN isfinite(l.funded_amnt) THEN l.funded_amnt END) AS amount
+  FROM votes v JOIN latest l USING (id) WHERE NOT isnan(v.prob)
+),
+limits AS (SELECT floor(sum(amount) * 0.15) AS budget, floor(floor(sum(amount) * 0.15) * 0.1) AS state_limit FROM candidates WHERE amount > 0),
+allowed AS (
+  SELECT c.*, budget, greatest(0, least(amount, state_limit - sum(amount) OVER (PARTITION BY addr_state ORDER BY prob, id) + amount)) AS allowed
+  FROM candidates c, limits WHERE amount > 0
+)
+SELECT id, prob, addr_state, amount, greatest(0, least(allowed, budget - sum(allowed) OVER (ORDER BY prob, id) + allowed)) AS invested FROM allowed
+"""

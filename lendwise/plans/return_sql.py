@@ -255,3 +255,33 @@ SELECT c.id, s.actual_irr AS stored_irr, i.actual_irr AS fresh_irr,
   CASE WHEN i.id IS NULL THEN s.actual_irr ELSE i.actual_irr END AS corrected_irr
 FROM (SELECT DISTINCT id FROM irr_cache) c LEFT JOIN stored s USING (id) LEFT JOIN irr i USING (id)
 """
+
+
+# One row per group and month up to the group's last; competing endings as running sums and products.
+DEFAULT_TIMING_SQL = "WITH" + LATEST_CTE + "," + TERMS_CTE + """,
+ended AS (
+  SELECT d.grade, TRY_CAST(trim(d.term, ' months') AS INTEGER) AS term, t.n_months AS month,
+    CASE WHEN d.loan_status IN ('Charged Off', 'Default') THEN 'defaulted' WHEN d.loan_status = 'Fully Paid' THEN 'paid' ELSE 'open' END AS kind
+  FROM dated d JOIN terms t USING (id)
+  WHERE d.issue_date IS NOT NULL AND d.loan_status IN ('Charged Off', 'Default', 'Fully Paid', 'Current', 'In Grace Period',
+                                                       'Late (16-30 days)', 'Late (31-120 days)')
+),
+months AS (SELECT grade, term, unnest(range(0, max(month) + 1)) AS month FROM ended GROUP BY grade, term),
+counts AS (
+  SELECT m.grade, m.term, m.month, count(e.kind) AS n, count(*) FILTER (WHERE e.kind = 'defaulted') AS defaults,
+    count(*) FILTER (WHERE e.kind = 'paid') AS payoffs
+  FROM months m LEFT JOIN ended e ON m.grade = e.grade AND m.term IS NOT DISTINCT FROM e.term AND m.month = e.month
+  GROUP BY ALL
+),
+risk AS (
+  SELECT *, sum(n) OVER (PARTITION BY grade, term ORDER BY month DESC) AS at_risk FROM counts
+),
+lasting AS (
+  SELECT *, coalesce(product(1 - (defaults + payoffs) / at_risk) OVER (
+    PARTITION BY grade, term ORDER BY month ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 1) AS remaining
+  FROM risk
+)
+SELECT grade, term, month::INTEGER AS month, at_risk::BIGINT AS at_risk, defaults::BIGINT AS defaults, payoffs::BIGINT AS payoffs,
+  sum(remaining * defaults / at_risk) OVER w AS cum_default, sum(remaining * payoffs / at_risk) OVER w AS cum_paid
+FROM lasting WINDOW w AS (PARTITION BY grade, term ORDER BY month)
+"""

@@ -36,6 +36,7 @@ CASES = {
     "irr_distinct_terms": (return_jobs.irr_distinct_terms_job, return_sql.IRR_DISTINCT_TERMS_SQL),
     "latest_irr_per_key": (return_jobs.latest_irr_per_key_job, return_sql.LATEST_IRR_PER_KEY_SQL),
     "irr_store_refresh": (return_jobs.irr_store_refresh_job, return_sql.IRR_STORE_REFRESH_SQL),
+    "default_timing": (return_jobs.default_timing_job, return_sql.DEFAULT_TIMING_SQL),
     "audit_irr_store": (return_jobs.audit_irr_store_job, return_sql.AUDIT_IRR_STORE_SQL),
     "load_rate_series": (return_jobs.load_rate_series_job, return_sql.LOAD_RATE_SERIES_SQL),
     "daily_rate_grid": (return_jobs.daily_rate_grid_job, return_sql.DAILY_RATE_GRID_SQL),
@@ -55,6 +56,7 @@ CASES = {
     "topk_portfolio": (portfolio_jobs.topk_portfolio_job, portfolio_sql.TOPK_PORTFOLIO_SQL),
     "topk_return_stats": (portfolio_jobs.topk_return_stats_job, portfolio_sql.TOPK_RETURN_STATS_SQL),
     "approval_sweep": (portfolio_jobs.approval_sweep_job, portfolio_sql.APPROVAL_SWEEP_SQL),
+    "fund_within_limits": (portfolio_jobs.fund_within_limits_job, portfolio_sql.FUND_WITHIN_LIMITS_SQL),
     "composite_score": (portfolio_jobs.composite_score_job, portfolio_sql.COMPOSITE_SCORE_SQL),
     "recommend_per_model": (portfolio_jobs.recommend_per_model_job, portfolio_sql.RECOMMEND_PER_MODEL_SQL),
     "cross_model_curve": (portfolio_jobs.cross_model_curve_job, portfolio_sql.CROSS_MODEL_CURVE_SQL),
