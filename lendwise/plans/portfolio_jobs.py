@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lendwise.functions.columns import finite_or_null
-from lendwise.operators import monitoring, portfolio, recommend, runs
+from lendwise.operators import cleaning, monitoring, portfolio, recommend, runs
+from lendwise.operators.calibration import calibrate_scores
 from lendwise.plans import model_jobs
 from lendwise.plans.return_jobs import current_loans, loan_returns
 from lendwise.plans.split_jobs import labeled_loans
@@ -180,3 +181,11 @@ def fund_within_limits_job(spark: SparkSession, folder: str) -> DataFrame:
         "id", "addr_state", F.coalesce(finite_or_null("loan_amnt"), finite_or_null("funded_amnt")).alias("amount"))
     chosen = votes.filter(~F.isnan("prob")).join(loans, "id").filter("amount > 0")
     return portfolio.fund_within_limits(cut_lineage(chosen)).select("id", "prob", "addr_state", "amount", "invested")
+
+
+def calibrate_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each model's newest scores with the default rate that finished loans with such scores had."""
+    newest = portfolio.latest_scores(read_table(spark, folder, RISK_SCORES)).filter(finite_or_null("prob").isNotNull())
+    ended = cleaning.label_outcome(current_loans(spark, folder, ["loan_status"])).select("id", "target")
+    scores = cut_lineage(newest.select("model", "id", "prob").join(ended, "id", "left"))
+    return calibrate_scores(scores).select("model", "id", "prob", "default_rate")
