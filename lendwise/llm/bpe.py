@@ -15,10 +15,11 @@ from pyspark.sql import functions as F
 
 #: How text is split before merging; merges never cross a match.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: Bytes that a stored transition looks ahead. Only what is left of a match when it is this short is stored.
-LOOKAHEAD = 24
-#: Transitions in each of two generations that a machine keeps. They are a cache: results never depend on it.
-MOST_TRANSITIONS = 300_000
+#: Longest split match whose transition is stored, in characters.
+LOOKAHEAD = 48
+#: Transitions in each of two generations that a machine keeps, and pairs of tokens that it knows to join
+#: or not. Both are caches: results never depend on them.
+MOST_TRANSITIONS, MOST_PAIRS = 150_000, 200_000
 
 
 class Transducer:
@@ -26,21 +27,22 @@ class Transducer:
 
     A token sequence is the result of the merges exactly when no merge would join any two of its
     neighbors. So the machine's state is the last token emitted, and an arc emits a next token that
-    stays apart from it. Several arcs may fit the bytes ahead, and one leads to the end. The machine is made
-    deterministic where the input needs it: the first time that a state meets some bytes ahead, it
-    follows the longest arcs and turns back from dead ends; the transition that it finds, from this
-    state and these bytes to the tokens due, is kept. Each position is given up at most once, as only one
-    last token can lead to it, so long matches take linear time.
+    stays apart from it. Several arcs may fit the bytes ahead, and one leads to the end. The machine is
+    made deterministic where the input needs it: the first time that it meets a match, it follows the
+    longest arcs and turns back from dead ends; the transition that it finds over the whole match is
+    kept. Each position is given up at most once, as only one last token can lead to it, so long
+    matches take linear time.
     """
 
     def __init__(self, ranks: dict[bytes, int]) -> None:
         self.ranks = ranks
         self.tokens = {i: token for token, i in ranks.items()}
-        self.beginnings = {token[:n] for token in ranks for n in range(1, len(token) + 1)}
         self.growth: dict[int, tuple[list, list]] = {}
         self.split = regex.compile(SPLIT)
-        self.transitions: dict[tuple[int | None, bytes], tuple[int, ...]] = {}
-        self.older: dict[tuple[int | None, bytes], tuple[int, ...]] = {}
+        self.longest = max(map(len, ranks))
+        self.pairs: dict[tuple[int | None, int], bool] = {}
+        self.transitions: dict[str, tuple[int, ...]] = {}
+        self.older: dict[str, tuple[int, ...]] = {}
 
     def _grown(self, token: int) -> tuple[list, list]:
         """How the merges build a token: its first and its last part after each merge that changes
@@ -81,72 +83,56 @@ class Transducer:
             else:
                 j += 1
 
-    def _arcs(self, data: bytes, at: int) -> list[int]:
-        """Ends of the tokens that begin at ``at``, shortest first."""
-        ends, end, size = [], at + 1, len(data)
-        while end <= size:
-            part = data[at:end]
-            if part not in self.beginnings:
-                break
-            if part in self.ranks:
-                ends.append(end)
-            end += 1
-        return ends
-
     def encode_match(self, data: bytes) -> tuple[int, ...]:
         """Token ids of one split match."""
-        whole = self.ranks.get(data)
+        ranks, pairs, size = self.ranks, self.pairs, len(data)
+        whole = ranks.get(data)
         if whole is not None:
-            self.transitions[None, data] = (whole,)
             return (whole,)
-        ranks, apart, size = self.ranks, self.apart, len(data)
         dead: set[int] = set()
-        path, open_arcs, known = [None], [self._arcs(data, 0)], ()
-        starts = [0]
-        while starts[-1] < size:
-            ends, at = open_arcs[-1], starts[-1]
-            while ends:
-                end = ends.pop()
-                token = ranks[data[at:end]]
-                if end not in dead and apart(path[-1], token):
-                    break
+        # Per open position: the token that led there, where it lies, and the end of the next arc to try.
+        path, starts, ends = [None], [0], [min(size, self.longest)]
+        at = 0
+        while at < size:
+            end, last = ends[-1], path[-1]
+            while end > at:
+                token = ranks.get(data[at:end])
+                if token is not None and end not in dead:
+                    free = pairs.get((last, token))
+                    if free is None:
+                        free = pairs[last, token] = self.apart(last, token)
+                    if free:
+                        break
+                end -= 1
             else:
                 dead.add(at)
-                path.pop(), open_arcs.pop(), starts.pop()
+                path.pop(), starts.pop(), ends.pop()
+                at = starts[-1]
                 continue
+            ends[-1] = end - 1
             path.append(token)
             starts.append(end)
-            if size - end <= LOOKAHEAD:
-                known = self._transition(token, data[end:])
-                if known is not None:
-                    break
-            open_arcs.append(self._arcs(data, end))
-        out = (*path[1:], *(known or ()))
-        for n, at in enumerate(starts):
-            if size - at <= LOOKAHEAD and at < size:
-                self.transitions[path[n], data[at:]] = out[n:]
-        return out
-
-    def _transition(self, state: int | None, ahead: bytes) -> tuple[int, ...] | None:
-        """The stored tokens due from ``state`` over all bytes ahead, if it has met them."""
-        key = state, ahead
-        known = self.transitions.get(key)
-        if known is None:
-            known = self.older.get(key)
-            if known is not None:
-                self.transitions[key] = known
-        return known
+            ends.append(min(size, end + self.longest))
+            at = end
+        return tuple(path[1:])
+
+    def _learned(self, match: str) -> tuple[int, ...]:
+        """The transition over a match that this generation hasn't met."""
+        ids = self.older.get(match) or self.encode_match(match.encode())
+        if len(match) <= LOOKAHEAD:
+            self.transitions[match] = ids
+        if len(self.pairs) > MOST_PAIRS:
+            self.pairs.clear()
+        return ids
 
     def encode(self, text: str) -> list[int]:
         """Token ids of a text, each of its split matches on its own."""
         out: list[int] = []
-        transitions = self.transitions
-        for found in self.split.finditer(text):
-            match = found[0].encode()
-            out += transitions.get((None, match)) or self._transition(None, match) or self.encode_match(match)
-            if len(self.transitions) > MOST_TRANSITIONS:
-                transitions = {}
-                self.transitions, self.older = transitions, self.transitions
+        if len(self.transitions) > MOST_TRANSITIONS:
+            self.transitions, self.older = {}, self.transitions
+        known, learned = self.transitions.get, self._learned
+        for match in self.split.findall(text):
+            out += known(match) or learned(match)
         return out
 
 
@@ -231,7 +217,7 @@ def encode_documents(docs: DataFrame, ranks_path: str, text_col: str = "text", i
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = load_machines(ranks_path)[0]
         for batch in batches:
-            ids = [np.array(machine.encode(text or ""), np.int32) for text in batch.column(1).to_pylist()]
+            ids = [np.array(machine.encode(text.as_py() or ""), np.int32) for text in batch.column(1)]
             ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
             tokens = pa.ListArray.from_arrays(ends, np.concatenate([np.empty(0, np.int32), *ids]))
             yield pa.RecordBatch.from_arrays([batch.column(0), tokens], ["doc_id", "tokens"])
