@@ -164,7 +164,9 @@ def test_approximate_quantiles_are_within_one_percent_of_rank(spark, sf001):
 def test_write_report_tables_job(spark, sf001, tmp_path):
     out = portfolio_jobs.write_report_tables_job(spark, sf001, str(tmp_path / "reports"))
     names = {r["table_name"]: r["n_rows"] for r in out.collect()}
-    assert len(names) == 10 and names["approval_sweep"] == 240
+    assert len(names) == 20 and names["approval_sweep"] == 240
+    assert names["irr_std_runs"] == names["reshape_runs_wide"]
+    assert names["gbt_deep_feature_importance_full"] == names["gbt_deep_feature_importance_top30"] == 30
 
 
 def test_replayed_batch_and_batch_after_compaction_change_nothing(spark, tmp_path):
