@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -91,38 +95,78 @@ def return_with_total_losses(irr: str = "actual_irr") -> Column:
     return F.coalesce(F.col(irr), F.when(lost, F.lit(-1.0)))
 
 
-def vintage_pooled_return(loans: DataFrame) -> DataFrame:
-    """Money-weighted return of each issue month's whole book.
+def pooled_payments(loans: DataFrame, *groups: str) -> DataFrame:
+    """Payments of whole books: sums per ``groups``, issue ``month`` and months on book ``n``.
 
     ``loans`` has one row per loan with ``loan_status``, ``issue_d``, ``last_pymnt_d``, ``funded_amnt``, ``installment``,
     ``total_pymnt`` and ``out_prncp``. Every loan takes its principal in month 0, pays what it paid by the
-    schedule of its realized return, and is worth its outstanding principal in its last month on book. So loans that never
-    paid count as losses and open loans count at what is still owed. Loans without an issue date or
-    a principal, or with a missing or negative amount, are left out.
-
-    Payments are summed per issue month and months on book before anything is gathered, so a month
-    holds at most one row per month since its issue.
+    schedule of its realized return, and is worth its outstanding principal in its last month on book: ``installments`` in
+    months 1 to n-1, ``balloons`` and ``worth`` in month n, ``levels`` in each of n months. Loans without an issue date or
+    a principal, or with a missing or negative amount, are left out. The table has at most one row per group and pair of months.
     """
     amounts = {c: finite_or_null(c) for c in ("funded_amnt", "installment", "total_pymnt", "out_prncp")}
     terms = cashflow_terms(loans.withColumns(amounts)).select(
-        F.trunc(parse_month("issue_d"), "month").alias("month"), F.greatest("n_months", F.lit(1)).alias("n"),
+        *groups, F.trunc(parse_month("issue_d"), "month").alias("month"), F.greatest("n_months", F.lit(1)).alias("n"),
         "principal", "installment", "total_paid", F.col("out_prncp").alias("worth"),
     ).filter("month is not null and principal > 0 and installment >= 0 and total_paid >= 0 and worth >= 0")
     balloon = F.col("total_paid") - F.col("installment") * (F.col("n") - 1)
-    sums = terms.groupBy("month", "n").agg(
+    return terms.groupBy(*groups, "month", "n").agg(
         F.count(F.lit(1)).alias("n_loans"), F.count_if((F.col("total_paid") == 0) & (F.col("worth") == 0)).alias("n_total_loss"),
         F.sum("principal").alias("invested"), F.sum("total_paid").alias("received"), F.sum("worth").alias("worth"),
         F.sum(F.when(balloon > 0, F.col("installment")).otherwise(0.0)).alias("installments"),
         F.sum(F.when(balloon > 0, balloon).otherwise(0.0)).alias("balloons"),
         F.sum(F.when(balloon > 0, 0.0).otherwise(F.col("total_paid") / F.col("n"))).alias("levels"),
     )
+
+
+def vintage_pooled_return(loans: DataFrame) -> DataFrame:
+    """Money-weighted return of each issue month's whole book, from the payments of :func:`pooled_payments`.
+
+    Loans that never paid count as losses, and open loans count at what is still owed.
+    """
     payments = F.array_sort(F.collect_list(F.struct("n", "installments", "balloons", "levels", "worth")))
-    months = sums.groupBy("month").agg(
+    months = pooled_payments(loans).groupBy("month").agg(
         F.sum("n_loans").alias("n_loans"), F.sum("n_total_loss").alias("n_total_loss"), F.sum("invested").alias("invested"),
         F.sum("received").alias("received"), F.sum("worth").alias("outstanding"), payments.alias("payments"))
     return months.withColumn("pooled_irr", pooled_irr(F.col("invested"), F.col("payments"))).drop("payments")
 
 
+def reinvest_account(loans: DataFrame, start: float = 1000.0, every: str = "buy_all") -> DataFrame:
+    """Month by month, an account per grade that puts every payment into new loans of its grade, and one for all loans.
+
+    An account starts with ``start`` dollars in the month of its first loan. Each month it receives its share of
+    what its loans pay, then spends all its cash on the loans issued that month in proportion to their principal; without
+    any the cash waits. Returns ``account``, ``month``, ``received``, ``invested`` and ``cash`` at the month's end, without gaps.
+
+    Payments are summed per grade, issue month and month of payment first, so an account is replayed
+    from one row per pair of months, however many loans there are.
+    """
+    sums = pooled_payments(loans, "grade").withColumn("account", F.explode(F.array("grade", F.lit(every))))
+    month = F.year("month") * 12 + F.month("month") - 1
+    last = F.col("after") == F.col("n")
+    paid = F.col("levels") + F.when(last, F.col("balloons") + F.col("worth")).otherwise(F.col("installments"))
+    due = sums.select("account", month.alias("issued"), "n", "levels", "balloons", "worth", "installments", F.explode(F.sequence(F.lit(1), "n")).alias("after"))
+    flows = due.groupBy("account", "issued", "after").agg(F.sum(paid).alias("amount")).unionByName(
+        sums.groupBy("account", month.alias("issued")).agg(F.sum("invested").alias("amount")).withColumn("after", F.lit(0)))
+
+    def replay(rows: pd.DataFrame) -> pd.DataFrame:
+        first, end = rows["issued"].min(), (rows["issued"] + rows["after"]).max()
+        received, cash, out = np.zeros(end - first + 1), start, []
+        issued = dict(iter(rows.groupby("issued")))
+        for at in range(first, end + 1):
+            cash += received[at - first]
+            spent = 0.0
+            if at in issued:
+                after, amount = issued[at]["after"].to_numpy(), issued[at]["amount"].to_numpy()
+                spent, cash = cash, 0.0
+                later = after > 0
+                received[at - first + after[later]] += spent / amount[~later][0] * amount[later]
+            out.append((rows["account"].iloc[0], dt.date(at // 12, at % 12 + 1, 1), received[at - first], spent, cash))
+        return pd.DataFrame(out, columns=["account", "month", "received", "invested", "cash"])
+
+    return flows.groupBy("account").applyInPandas(replay, "account string, month date, received double, invested double, cash double")
+
+
 def irr_distinct_terms(terms: DataFrame) -> DataFrame:
     """Solve once per distinct (principal, installment, months, total paid) of
     eligible rows. ``terms`` is the output of :func:`cashflow_terms`."""

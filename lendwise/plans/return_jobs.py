@@ -199,3 +199,8 @@ def default_timing_job(spark: SparkSession, folder: str) -> DataFrame:
     terms = returns.cashflow_terms(current_loans(spark, folder, [*IRR_INPUTS, "grade", "term"]))
     dated = terms.filter(parse_month("issue_d").isNotNull()).withColumn("term", parse_term("term"))
     return monitoring.default_timing(dated)
+
+
+def reinvest_account_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Month by month, an account per grade that reinvests every payment in new loans of its grade."""
+    return returns.reinvest_account(current_loans(spark, folder, [*IRR_INPUTS, "out_prncp", "grade"]))

@@ -68,6 +68,27 @@ def test_book_against_a_root_search(spark):
     assert returns.vintage_pooled_return(loans.limit(0)).count() == 0
 
 
+def test_accounts_reinvest_what_their_loans_pay(spark):
+    book = [("A", *BOOK[0]), ("A", *BOOK[1]), ("A", *BOOK[3][:1], "Apr-2015", *BOOK[3][2:]), ("B", *BOOK[1][:1], "Mar-2015", *BOOK[1][2:]), ("B", *BOOK[4])]
+    frame = spark.createDataFrame(book, "grade string, " + SCHEMA)
+    found = {(r.account, str(r.month)[:7]): r for r in returns.reinvest_account(frame).collect()}
+    for account in ("A", "B", "buy_all"):
+        own = [r[1:] for r in book if account in (r[0], "buy_all")]
+        issued = [dt.datetime.strptime(r[1], "%b-%Y") for r in own]
+        at = [d.year * 12 + d.month - 1 for d in issued]
+        cash, shares = 1000.0, {}
+        last = max(m + len(flows(r)) for m, r in zip(at, own))
+        for month in range(min(at), last + 1):
+            received = sum(shares[m] * flows(r)[month - m - 1] for m, r in zip(at, own) if m < month <= m + len(flows(r)))
+            cash += received
+            new = sum(r[3] for m, r in zip(at, own) if m == month)
+            spent = cash if new else 0.0
+            shares[month], cash = spent / new if new else 0.0, cash - spent
+            row = found.pop((account, f"{month // 12}-{month % 12 + 1:02d}"))
+            assert (row.received, row.invested, row.cash) == pytest.approx((received, spent, cash))
+    assert not found and returns.reinvest_account(frame.limit(0)).count() == 0
+
+
 def test_months_of_the_loan_table(spark, sf0001):
     found = {str(r.month): r for r in vintage_pooled_return_job(spark, sf0001).collect()}
     columns = SCHEMA.replace(" double", "").replace(" string", "").split(", ")
