@@ -21,7 +21,7 @@ def feature_drift(rows: DataFrame, features: Sequence[str], side_col: str = "spl
     value that most loans share is one row per task, and running counts over ranges of values give
     the distance without gathering a feature.
     """
-    names = [f"{side}_{part}" for side in sides for part in ("missing", "mean")]
+    names = [f"{side}_{part}" for part in ("missing", "mean") for side in sides]
     if not features:
         return rows.sparkSession.createDataFrame([], "feature string, " + ", ".join(f"{n} double" for n in [*names, "ks"]))
     value = F.col("pair.value")
@@ -41,7 +41,6 @@ def feature_drift(rows: DataFrame, features: Sequence[str], side_col: str = "spl
     distance = known.join(F.broadcast(totals), "feature").groupBy("feature").agg(
         F.max(F.when(ends, F.abs(shares[0] - shares[1]))).alias("ks"))
     totals = totals.fillna(0, [f"n_{side}" for side in sides])
-    out = []
-    for side in sides:
-        out += [(1 - F.try_divide(f"n_{side}", f"all_{side}")).alias(f"{side}_missing"), F.try_divide(f"sum_{side}", f"n_{side}").alias(f"{side}_mean")]
+    out = [(1 - F.try_divide(f"n_{side}", f"all_{side}")).alias(f"{side}_missing") for side in sides]
+    out += [F.try_divide(f"sum_{side}", f"n_{side}").alias(f"{side}_mean") for side in sides]
     return totals.join(distance, "feature").select("feature", *out, "ks")
