@@ -14,17 +14,6 @@ from lendwise.session import cut_lineage
 BLOCKS = "model string, low double, high double, n long, total double"
 
 
-def _pooled(rows: Iterator[tuple]) -> list[list]:
-    """Blocks ``[low, high, n, total]`` in order, neighbors joined until the mean rises from each to the next."""
-    blocks: list[list] = []
-    for low, high, n, total in rows:
-        blocks.append([low, high, n, total])
-        while len(blocks) > 1 and blocks[-2][3] * blocks[-1][2] >= blocks[-1][3] * blocks[-2][2]:
-            _, high, n, total = blocks.pop()
-            blocks[-1] = [blocks[-1][0], high, blocks[-1][2] + n, blocks[-1][3] + total]
-    return blocks
-
-
 def rising_rates(finished: DataFrame) -> DataFrame:
     """The never-falling function of ``prob`` closest to ``target`` in squares, per model, as blocks of one rate.
 
@@ -36,13 +25,23 @@ def rising_rates(finished: DataFrame) -> DataFrame:
     """
     columns = ["low", "high", "n", "total"]
 
+    def pooled(rows: Iterator[tuple]) -> list[list]:
+        """Blocks ``[low, high, n, total]`` in order, neighbors joined until the mean rises from each to the next."""
+        blocks: list[list] = []
+        for low, high, n, total in rows:
+            blocks.append([low, high, n, total])
+            while len(blocks) > 1 and blocks[-2][3] * blocks[-1][2] >= blocks[-1][3] * blocks[-2][2]:
+                _, high, n, total = blocks.pop()
+                blocks[-1] = [blocks[-1][0], high, blocks[-1][2] + n, blocks[-1][3] + total]
+        return blocks
+
     def within_ranges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for model, part in batch.groupby("model", sort=False):
-                yield pd.DataFrame(_pooled(part[columns].itertuples(index=False, name=None)), columns=columns).assign(model=model)[["model", *columns]]
+                yield pd.DataFrame(pooled(part[columns].itertuples(index=False, name=None)), columns=columns).assign(model=model)[["model", *columns]]
 
     def over_ranges(blocks: pd.DataFrame) -> pd.DataFrame:
-        out = pd.DataFrame(_pooled(blocks.sort_values("low")[columns].itertuples(index=False, name=None)), columns=columns)
+        out = pd.DataFrame(pooled(blocks.sort_values("low")[columns].itertuples(index=False, name=None)), columns=columns)
         out["rate"] = out["total"] / out["n"]
         return out.assign(model=blocks["model"].iloc[0], place=range(1, len(out) + 1), next_low=out["low"].shift(-1), next_rate=out["rate"].shift(-1))[
             ["model", "place", "low", "high", "rate", "next_low", "next_rate"]]
