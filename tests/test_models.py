@@ -100,3 +100,22 @@ def test_nothing_is_funded_without_a_rate(spark, sf0001, tmp_path):
     out = model_jobs.fund_open_loans(rows, ["one"], path, None)
     assert out.filter("funded or approval_rate is not null or prob is null").count() == 0 and out.count() == rows.count()
     assert model_jobs.fund_open_loans(rows.limit(0), ["one"], path, 0.5).count() == 0
+
+
+def test_small_fits_take_few_tasks_and_all_rows(spark):
+    rows = model_jobs.packed_for_fits(spark.range(1000, numPartitions=40), 8)
+    assert rows.rdd.getNumPartitions() == 1 and rows.count() == 1000
+    assert model_jobs.packed_for_fits(spark.range(1000, numPartitions=40), 2).rdd.getNumPartitions() == 2
+
+
+def test_rows_repeat_as_often_as_drawn(spark):
+    # Draws made up for the test; loan 3 is in no resample.
+    rows = spark.createDataFrame([(1, {0: 2, 1: 1}), (2, {1: 3}), (3, None)], "id long, draws map<int,long>")
+    drawn = [sorted(r.id for r in models.repeat_rows(rows, F.col("draws")[run]).collect()) for run in (0, 1)]
+    assert drawn == [[1, 1], [1, 2, 2, 2]]
+
+
+def test_every_candidate_of_the_search_is_judged(spark, sf0001):
+    tuned = model_jobs.tune_for_sharpe_job(spark, sf0001, ModelSettings(tuning_trials=1, replicates=2)).collect()
+    assert sorted(r.model for r in tuned) == sorted(models.MODEL_NAMES)
+    assert all(r.is_best and r.objective > -999 for r in tuned)
