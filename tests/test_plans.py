@@ -27,6 +27,19 @@ def test_snapshot_merge_aggregates_before_the_shuffle(spark, sf001):
     assert "partial_min" in plan and plan.count("WindowGroupLimit") >= 2
 
 
+def test_snapshot_merge_moves_each_loan_once(spark, sf001):
+    from lendwise.operators.snapshots import latest_loan_snapshot
+    from lendwise.sources.tables import read_loans
+
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = plan_text(latest_loan_snapshot(read_loans(spark, sf001)))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "SortMergeJoin" not in plan and "ShuffledHashJoin" not in plan
+
+
 def test_rate_grid_is_broadcast_and_scan_is_pruned(spark, sf001):
     plan = plan_text(return_jobs.asof_risk_free_rate_job(spark, sf001))
     assert "BroadcastHashJoin" in plan
