@@ -4,9 +4,11 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from lendwise.operators import sampling
+from lendwise.operators.ranking import exact_rank
 
 
 def dated_loans(spark, n, months=12, defaults_every=4):
@@ -91,3 +93,18 @@ def test_repeated_splits_equal_single_ones(spark):
         alone = sampling.stratified_split(pool, seed=42 + run)
         of_run = together.filter(F.col("run") == run)
         assert sorted((r["id"], r["split"]) for r in of_run.collect()) == sorted((r["id"], r["split"]) for r in alone.collect())
+
+
+def test_stratified_splits_rank_only_the_rows_near_the_cut(spark, monkeypatch):
+    ranked = []
+    monkeypatch.setattr(sampling, "exact_rank", lambda df, *args, **kwargs: ranked.append(df.count()) or exact_rank(df, *args, **kwargs))
+    # Made-up loans; the second pool has few distinct ids, so its hashes are uneven.
+    for ids, most in ((40_000, 20_000), (9, 80_000)):
+        pool = spark.range(40_000).select((F.col("id") % ids).alias("id"), (F.col("id") % 5 == 0).cast("int").alias("target"))
+        held = sampling.stratified_split(pool, seed=7, repeats=2).filter("split = 'val'")
+        place = Window.partitionBy("run", "target").orderBy(F.xxhash64(F.lit(7).cast("long") + F.col("run"), F.col("id")), "id")
+        plain = pool.withColumn("run", F.explode(F.array(F.lit(0), F.lit(1)))).withColumn("place", F.row_number().over(place))
+        want = plain.filter("place <= if(target = 1, 2000, 8000)")
+        columns = ["run", "id", "target"]
+        assert held.count() == 20_000 and held.select(*columns).exceptAll(want.select(*columns)).isEmpty()
+        assert ranked.pop() <= most
