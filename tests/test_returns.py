@@ -8,7 +8,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from lendwise.functions.irr import annualized_irr, monthly_irr
+from lendwise.functions.irr import NEWTON_STEPS, annualized_irr, monthly_irr, newton_rate
 from lendwise.operators import returns
 
 
@@ -55,6 +55,21 @@ def test_discounting_at_the_result_returns_the_principal(spark, p, n, ratio, lev
     assert present_value(i, n, t, r) == pytest.approx(round(p, 2), rel=1e-6)
 
 
+def test_a_few_steps_solve_ordinary_loans(spark):
+    # Loans made up for the test: from nearly nothing paid back to half as much again, over 1 to 180 months.
+    loans = spark.range(2000).selectExpr(
+        "1000.0 + id p", "cast(1 + id % 180 as int) n", "(1000.0 + id) * (0.01 + id % 150 / 100) t").selectExpr("*", "if(p % 3 = 0, 0, t / n * 0.9) i")
+    rates = loans.select(newton_rate(*[F.col(c) for c in "pint"]).alias("quick"), monthly_irr("p", "i", "n", "t").alias("r"))
+    assert NEWTON_STEPS <= 10
+    assert rates.filter("r is null or quick is null or abs(quick - r) > 1e-9").count() < 20
+
+
+def test_loans_without_a_usable_slope_are_still_judged(spark):
+    nan = float("nan")
+    got = irr_of(spark, [(nan, 10.0, 12, 100.0), (1000.0, nan, 12, 100.0), (1000.0, 10.0, 12, nan), (1000.0, 0.0, 1, 0.001), (0.0, 10.0, 12, 100.0)])
+    assert [r for _, r in got] == [None] * 5
+
+
 def test_cashflow_terms_worked_example(spark):
     rows = [
         (1, "Fully Paid", "Jan-2015", "Jan-2015", 1000.0, 30.0, 1100.0),
