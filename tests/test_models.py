@@ -108,6 +108,16 @@ def test_small_fits_take_few_tasks_and_all_rows(spark):
     assert model_jobs.packed_for_fits(spark.range(1000, numPartitions=40), 2).rdd.getNumPartitions() == 2
 
 
+def test_a_task_of_a_fit_takes_a_bounded_number_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(model_jobs, "ROWS_PER_TASK", 100)
+    rows = model_jobs.packed_for_fits(spark.range(3000, numPartitions=2), 3)
+    sizes = [r["count"] for r in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 3000 and max(sizes) <= 110
+    # So many tasks keep the cores busy with one fit; small fits run side by side.
+    assert model_jobs.fits_at_once(rows, FEW_RUNS) == 1
+    assert model_jobs.fits_at_once(spark.range(10, numPartitions=1), FEW_RUNS) == 8
+
+
 def test_rows_repeat_as_often_as_drawn(spark):
     # Draws made up for the test; loan 3 is in no resample.
     rows = spark.createDataFrame([(1, {0: 2, 1: 1}), (2, {1: 3}), (3, None)], "id long, draws map<int,long>")
