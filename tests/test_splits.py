@@ -40,7 +40,7 @@ def test_only_loans_of_the_date_that_is_cut_move(spark):
     place = F.col("id") * 37 % 100
     date = F.when(place < 50, "2015-01-01").when(place < 95, "2016-01-01").otherwise("2017-01-01").cast("date")
     loans = spark.range(4000, numPartitions=8).select("id", date.alias("issue_date"), F.spark_partition_id().alias("before"))
-    out = sampling.out_of_time_split(loans)
+    out = sampling.cut_latest(loans)
     n_test = math.floor(4000 * sampling.test_share())
     assert counts(out) == {"test": n_test, "pool": 4000 - n_test}
     assert out.filter("issue_date != '2016-01-01'").filter(F.spark_partition_id() != F.col("before")).isEmpty()
@@ -50,7 +50,7 @@ def test_the_cut_counts_repeated_ids_and_missing_dates(spark):
     rows = [(i // 2, None if i < 70 else dt.date(2015, 1 + i // 90, 1)) for i in range(100)]
     for kept in (rows, rows[:70], rows[:1], []):
         loans = spark.createDataFrame(kept, "id long, issue_date date")
-        got = [(r.id, r.issue_date, r.split) for r in sampling.out_of_time_split(loans).collect()]
+        got = [(r.id, r.issue_date, r.split) for r in sampling.cut_latest(loans).collect()]
         ordered = sorted(kept, key=lambda r: (r[1] is not None, r[1] or dt.date.min, r[0]))
         n_test = max(1, math.floor(len(kept) * sampling.test_share()))
         first = len(kept) - (n_test if n_test < len(kept) else max(1, len(kept) - 1))
