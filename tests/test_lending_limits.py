@@ -82,3 +82,21 @@ def test_a_saved_model_has_the_loss_of_its_kept_row(spark, sf001, tmp_path):
         chance = F.when(F.col("target") == 1, F.col("prob")).otherwise(1 - F.col("prob"))
         assert scored.agg(F.avg(-F.log(chance))).first()[0] == pytest.approx(kept[0].val_loss)
     assert model_jobs.choose_tree_count(frame.filter("split <> 'val'"), features, str(tmp_path / "none"), presets=presets).count() == 0
+
+
+def test_a_shorter_fit_takes_as_few_loans_a_task_as_the_first(spark, tmp_path, monkeypatch):
+    # Rows made up for the test: labels are noise, so more trees only overfit.
+    frame = spark.range(900, numPartitions=1).select(
+        "id", F.timestamp_seconds("id").alias("loaded_at"), F.when(F.col("id") % 3 == 0, "val").otherwise("train").alias("split"),
+        (F.abs(F.xxhash64("id")) % 2).cast("double").alias("target"), F.lit(1.0).alias("sample_weight"), F.xxhash64("id", "id").cast("double").alias("x"))
+    fit, fitted = models.fit_default_model, []
+
+    def watched(train, features, preset, seed):
+        fitted.append((preset.max_iter, max(r["count"] for r in train.groupBy(F.spark_partition_id()).count().collect())))
+        return fit(train, features, preset, seed)
+
+    monkeypatch.setattr(models, "fit_default_model", watched)
+    monkeypatch.setattr(model_jobs, "ROWS_PER_TASK", 100)
+    model_jobs.choose_tree_count(frame, ["x"], str(tmp_path / "models"), presets={"gbt_deep": models.TreePreset(4, 5, 0.9)}).collect()
+    assert len(fitted) == 2 and fitted[1][0] < fitted[0][0] == 4
+    assert max(most for _, most in fitted) <= 110
