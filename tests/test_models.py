@@ -1,5 +1,7 @@
 """Model frame and fitted presets: no leaking feature, sane probabilities, held-out accuracy."""
 
+from threading import Barrier
+
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
@@ -118,6 +120,20 @@ def test_a_task_of_a_fit_takes_a_bounded_number_of_rows(spark, monkeypatch):
     assert model_jobs.fits_at_once(spark.range(10, numPartitions=1), FEW_RUNS) == 8
 
 
+def test_models_score_the_loans_at_the_same_time(spark, monkeypatch):
+    rows = spark.range(40).select("id", (F.col("id") % 2).cast("double").alias("target"), F.lit(1.0).alias("sample_weight"), F.col("id").cast("double").alias("x"))
+    model = models.fit_default_model(rows, ["x"], models.TreePreset(1, 1, 0.3))
+    write, all_there = model_jobs.write_scores, Barrier(2, timeout=60)
+
+    def together(*args):
+        all_there.wait()
+        write(*args)
+
+    monkeypatch.setattr(model_jobs, "write_scores", together)
+    scored = model_jobs.scores_of({"one": (model, ["x"]), "two": (model, ["x"])}, rows)
+    assert {r["model"]: r["count"] for r in scored.groupBy("model").count().collect()} == {"one": 40, "two": 40}
+
+
 def test_rows_repeat_as_often_as_drawn(spark):
     # Draws made up for the test; loan 3 is in no resample.
     rows = spark.createDataFrame([(1, {0: 2, 1: 1}), (2, {1: 3}), (3, None)], "id long, draws map<int,long>")
