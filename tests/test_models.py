@@ -120,6 +120,12 @@ def test_a_task_of_a_fit_takes_a_bounded_number_of_rows(spark, monkeypatch):
     assert model_jobs.fits_at_once(spark.range(10, numPartitions=1), FEW_RUNS) == 8
 
 
+def test_fits_share_the_cores_while_their_rows_fit_in_memory(spark):
+    per_core = model_jobs.HELD_TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    assert model_jobs.fits_at_once(spark.range(100, numPartitions=per_core // 3), FEW_RUNS) == 3
+    assert model_jobs.fits_at_once(spark.range(100, numPartitions=per_core), FEW_RUNS) == 1
+
+
 def test_models_score_the_loans_at_the_same_time(spark, monkeypatch):
     rows = spark.range(40).select("id", (F.col("id") % 2).cast("double").alias("target"), F.lit(1.0).alias("sample_weight"), F.col("id").cast("double").alias("x"))
     model = models.fit_default_model(rows, ["x"], models.TreePreset(1, 1, 0.3))
